@@ -9,6 +9,8 @@ k x k cluster/label contingency counts are ever gathered in one place.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -105,12 +107,14 @@ def kmeans_cluster_assign(vectors: DataFrame) -> DataFrame:
     """k-means with k = number of classes on raw and on standardised vectors."""
     vectors = vectors.cache()
     k = class_count(vectors)
-    parts = []
-    for scaling, data in scaled_vectors(vectors).items():
-        _, assigned = fit_kmeans(data, k)
-        parts.append(assigned.select(F.lit(scaling).alias("scaling"), "vec_id", "cluster"))
-    out = parts[0].unionByName(parts[1])
-    return out.checkpoint(eager=True)
+
+    def fit(scaling: str, data: DataFrame):
+        return lambda: fit_kmeans(data, k)[1].select(
+            F.lit(scaling).alias("scaling"), "vec_id", "cluster").checkpoint(eager=True)
+
+    parts = _parallel([fit(s, d) for s, d in scaled_vectors(vectors).items()],
+                      vectors.sparkSession)
+    return parts[0].unionByName(parts[1])
 
 
 def total_sum_of_squares(vectors: DataFrame) -> float:
@@ -121,18 +125,26 @@ def total_sum_of_squares(vectors: DataFrame) -> float:
     return float(per_pos.agg(F.sum("ss")).first()[0] or 0.0)
 
 
+def _parallel(tasks, spark) -> list:
+    """Run independent fits concurrently: each fit is a chain of small distributed jobs, so
+    several can share the cluster (as model-selection tools do with a parallelism setting)."""
+    workers = max(1, min(len(tasks), spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def elbow_sweep(vectors: DataFrame, k_values: range = range(1, 11)) -> DataFrame:
     """Score (minus within-cluster sum of squares) for each k, and the gain over k - 1."""
     vectors = vectors.cache()
-    rows = []
-    for k in k_values:
-        if k == 1:
-            score = -total_sum_of_squares(vectors)
-        else:
-            model, _ = fit_kmeans(vectors, k)
-            score = -float(model.summary.trainingCost)
-        rows.append((k, score))
     spark = vectors.sparkSession
+
+    def score(k: int):
+        if k == 1:
+            return lambda: -total_sum_of_squares(vectors)
+        return lambda: -float(fit_kmeans(vectors, k)[0].summary.trainingCost)
+
+    scores = _parallel([score(k) for k in k_values], spark)
+    rows = list(zip(k_values, scores))
     out = [(k, s, (s - rows[i - 1][1]) if i > 0 and rows[i - 1][0] == k - 1 else None)
            for i, (k, s) in enumerate(rows)]
     return spark.createDataFrame(out, "k int, score double, gain_from_previous double")
@@ -142,13 +154,22 @@ def seeding_comparison(vectors: DataFrame, k_values: range = range(2, 11),
                        starts: int = 10) -> DataFrame:
     """Per k: best score of ``starts`` random-start fits against one spread-out-seeded fit."""
     vectors = vectors.cache()
+    spark = vectors.sparkSession
+
+    def cost(k: int, seed: int, init: str):
+        return lambda: -float(fit_kmeans(vectors, k, seed=seed, init=init)[0]
+                              .summary.trainingCost)
+
+    plan = [(k, i) for k in k_values for i in range(starts + 1)]
+    tasks = [cost(k, SEED + i, "random") if i < starts else cost(k, SEED, "k-means||")
+             for k, i in plan]
+    results = _parallel(tasks, spark)
     rows = []
     for k in k_values:
-        random_best = max(-float(fit_kmeans(vectors, k, seed=SEED + i, init="random")[0]
-                                 .summary.trainingCost) for i in range(starts))
-        spread = -float(fit_kmeans(vectors, k)[0].summary.trainingCost)
+        mine = [r for (kk, i), r in zip(plan, results) if kk == k]
+        random_best, spread = max(mine[:starts]), mine[starts]
         rows.append((k, random_best, spread, spread - random_best))
-    return vectors.sparkSession.createDataFrame(
+    return spark.createDataFrame(
         rows, "k int, random_best_score double, spread_score double, difference double")
 
 

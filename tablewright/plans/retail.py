@@ -46,12 +46,16 @@ def _arrival() -> Column:
 
 def _master_flags(feed: DataFrame, states: DataFrame, zips: DataFrame,
                   products: DataFrame) -> DataFrame:
-    """Left-join the three masters and keep one flag column per check."""
-    st = small_side(states.select(F.col("state_id").alias("_m_state")).distinct())
-    zp = small_side(zips.select(F.col("zip").alias("_m_zip")).distinct())
+    """Left-join the three masters and keep one flag column per check.
+
+    Each master holds its key once (state id, zip, product id), so the left joins never repeat a
+    feed row.
+    """
+    st = small_side(states.select(F.col("state_id").alias("_m_state")))
+    zp = small_side(zips.select(F.col("zip").alias("_m_zip")))
     pr = small_side(products.select(F.col("prod_id").alias("_m_pid"),
                                     F.col("prod_desc").alias("_m_desc"),
-                                    F.col("unit_price").alias("_m_price")).distinct())
+                                    F.col("unit_price").alias("_m_price")))
     out = feed.join(st, F.col("state_id") == F.col("_m_state"), "left")
     out = out.join(zp, F.col("zip") == F.col("_m_zip"), "left")
     out = out.join(pr, (F.col("prod_id") == F.col("_m_pid"))
@@ -394,10 +398,10 @@ def normalize_sales(feed: DataFrame, states: DataFrame, zips: DataFrame, product
 # ---------------------------------------------------------------------------------------------
 
 def _inputs(spark, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    from tablewright.sources.tables import read_tables
+    from tablewright.sources.tables import read_tables, spread_narrow
     feed, states, zips, products = read_tables(
         spark, folder, "store_feed", "store_states", "store_zips", "store_products")
-    return feed, states, zips, products
+    return spread_narrow(feed), states, zips, products
 
 
 def _classified(spark, folder: str) -> tuple[DataFrame, DataFrame]:

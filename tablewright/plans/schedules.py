@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import count_from_text
 from tablewright.sources.html_tables import cell_after, extract_tables
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, spread_narrow
 
 # Table id of the game table on a team page, per league; 'attendance' on season-wide pages.
 GAME_TABLE = {"MLB": "team_schedule", "NBA": "games", "NHL": "games", "NFL": "games"}
@@ -29,9 +29,13 @@ GAME_CELLS = {
 PAGE_COLUMNS = ["league", "team", "season"]
 
 
-def unique_pages(pages: DataFrame) -> DataFrame:
-    """A page stored twice counts once (copies share their page id)."""
-    return pages.dropDuplicates(["page_id"])
+def once_per_page(rows: DataFrame) -> DataFrame:
+    """A page stored twice counts once: copies share their page id and give identical rows.
+
+    Pages are parsed where they are read (no shuffle of raw HTML) and the extracted rows of
+    copies are dropped afterwards.
+    """
+    return rows.dropDuplicates(["page_id", "table_id", "row_no"])
 
 
 def _game_table_id() -> Column:
@@ -47,7 +51,7 @@ def raw_schedule_rows(pages: DataFrame) -> DataFrame:
     Team pages give their game table, season pages (no team) their attendance table.
     """
     chosen = F.when(F.col("team").isNull(), F.lit(ATTENDANCE_TABLE)).otherwise(_game_table_id())
-    rows = extract_tables(unique_pages(pages), F.array(chosen), keep=PAGE_COLUMNS)
+    rows = once_per_page(extract_tables(spread_narrow(pages), F.array(chosen), keep=PAGE_COLUMNS))
     return rows.select("page_id", "league", "team", "season", "row_no", "cells", "error")
 
 
@@ -59,10 +63,10 @@ def save_raw_rows(rows: DataFrame, path: str) -> None:
 
 def _team_tables(pages: DataFrame) -> DataFrame:
     """Game-table and venue-table rows of every status-200 team page, parsed in one pass."""
-    team_pages = unique_pages(pages).where(F.col("team").isNotNull()
-                                           & (F.col("http_status") == 200))
+    team_pages = pages.where(F.col("team").isNotNull() & (F.col("http_status") == 200))
     wanted = F.array(_game_table_id(), F.lit(VENUE_TABLE))
-    return extract_tables(team_pages, wanted, keep=PAGE_COLUMNS).where(F.col("error").isNull())
+    rows = extract_tables(spread_narrow(team_pages), wanted, keep=PAGE_COLUMNS)
+    return once_per_page(rows.where(F.col("error").isNull()))
 
 
 def _cell(i: int | None) -> Column:
@@ -212,10 +216,11 @@ def weekly_attendance(pages: DataFrame) -> DataFrame:
 
     Row 0 names the columns; 'Bye' counts as 0 and a blank cell as null.
     """
-    season_pages = unique_pages(pages).where(
+    season_pages = pages.where(
         (F.col("league") == "NFL") & F.col("team").isNull() & (F.col("http_status") == 200))
-    rows = extract_tables(season_pages, F.array(F.lit(ATTENDANCE_TABLE)),
-                          keep=["season"]).where(F.col("error").isNull())
+    rows = once_per_page(extract_tables(spread_narrow(season_pages),
+                                        F.array(F.lit(ATTENDANCE_TABLE)), keep=["season"])
+                         .where(F.col("error").isNull()))
     header = rows.where(F.col("row_no") == 0).select("page_id", F.col("cells").alias("names"))
     body = rows.where(F.col("row_no") > 0).join(header, "page_id")
     name_pos = F.array_position(F.col("names"), F.lit("Tm"))
@@ -253,7 +258,8 @@ def _pages(spark, folder: str) -> DataFrame:
 
 
 def _games_and_venues(spark, folder: str) -> tuple[DataFrame, DataFrame]:
-    tables = _team_tables(_pages(spark, folder))
+    # Games and venue facts both come from one parse of the team pages; keep it for both.
+    tables = _team_tables(_pages(spark, folder)).persist()
     return clean_games(tables), venue_facts(tables)
 
 
@@ -296,6 +302,6 @@ def advantage_by_elevation_job(spark, folder: str) -> DataFrame:
 
 def nfl_games_with_attendance_job(spark, folder: str) -> DataFrame:
     pages = _pages(spark, folder)
-    tables = _team_tables(pages)
+    tables = _team_tables(pages).persist()
     return nfl_games_with_attendance(clean_games(tables), venue_facts(tables),
                                      weekly_attendance(pages))
