@@ -53,8 +53,14 @@ def emissions_merge_check(before: DataFrame, after: DataFrame,
     b = describe_long(before, columns).withColumnRenamed("value", "before")
     a = describe_long(after, columns).withColumnRenamed("value", "after")
     both = b.join(a, ["column_name", "statistic"])
-    return both.select("column_name", "statistic", "before", "after",
-                       F.col("before").eqNullSafe(F.col("after")).alias("equal"))
+    # Sums of doubles depend on the order rows are added in, which follows partitioning; values
+    # that differ only in the last bits (relative 1e-9) agree.
+    before, after = F.col("before"), F.col("after")
+    close = F.abs(before - after) <= F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(before),
+                                                               F.abs(after))
+    agree = F.when(before.isNull() | after.isNull(), before.isNull() & after.isNull()).otherwise(
+        before.eqNullSafe(after) | close)
+    return both.select("column_name", "statistic", "before", "after", agree.alias("equal"))
 
 
 def units_per_state(located: DataFrame, month: str = "2022-08",
