@@ -163,7 +163,7 @@ def home_advantage_by_team(games: DataFrame) -> DataFrame:
     """Team records ranked by advantage within league and season (nulls last, ties by team)."""
     w = Window.partitionBy("league", "season").orderBy(
         F.col("advantage").desc_nulls_last(), F.col("team"))
-    return team_records(games).withColumn("rank", F.row_number().over(w))
+    return team_records(games).withColumn("rank", F.row_number().over(w).cast("bigint"))
 
 
 def league_home_win_summary(games: DataFrame) -> DataFrame:
