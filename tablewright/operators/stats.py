@@ -1,8 +1,9 @@
 """Statistics and profiling: summaries, exact quantiles, box statistics, null profiles, shares.
 
-All statistics are single aggregations (map-side combined where Spark allows it). Exact quantiles
-use ``percentile`` (linear interpolation between order statistics, so 1, 2, 4, 9 give quartiles
-1.75, 3 and 5.25); ``percentile_approx`` is the opt-in for very large groups.
+All statistics are single aggregations (map-side combined). Exact quantiles interpolate linearly
+between order statistics (1, 2, 4, 9 give quartiles 1.75, 3 and 5.25) and come from
+:mod:`tablewright.operators.quantiles`, which sorts across the cluster when a column has too many
+distinct values for an in-memory aggregate; ``percentile_approx`` is the opt-in for sketches.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import attach_single_row
+from tablewright.operators.quantiles import quantiles
 
 SUMMARY_STATS = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
@@ -21,25 +23,22 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def summary_aggs(column: str) -> list[Column]:
-    """count, mean, sample std, min, quartiles and max of one column, ignoring nulls."""
-    c = F.col(_q(column)).cast("double")
-    return [F.count(c).cast("double").alias(f"{column}__count"),
-            F.avg(c).alias(f"{column}__mean"),
-            F.stddev_samp(c).alias(f"{column}__std"),
-            F.min(c).alias(f"{column}__min"),
-            F.percentile(c, 0.25).alias(f"{column}__p25"),
-            F.percentile(c, 0.5).alias(f"{column}__p50"),
-            F.percentile(c, 0.75).alias(f"{column}__p75"),
-            F.max(c).alias(f"{column}__max")]
-
-
 def describe_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per (column_name, statistic) with a double ``value`` (one aggregation pass)."""
-    aggs = [a for c in columns for a in summary_aggs(c)]
-    wide = df.agg(*aggs)
-    pairs = ", ".join(f"'{c}', '{s}', `{c}__{s}`" for c in columns for s in SUMMARY_STATS)
-    n = len(columns) * len(SUMMARY_STATS)
+    """One row per (column_name, statistic) with a double ``value``: count, mean, sample std,
+    min, exact quartiles and max of each column, ignoring nulls."""
+    cols = list(columns)
+    qs = quantiles(df, cols, [0.25, 0.5, 0.75])
+    aggs = []
+    for c in cols:
+        x = F.col(_q(c)).cast("double")
+        aggs += [F.count(x).cast("double").alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
+                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
+                 F.max(x).alias(f"{c}__max")]
+    wide = df.agg(*aggs).select(
+        "*", *[F.lit(qs[c][i]).cast("double").alias(f"{c}__{name}")
+               for c in cols for i, name in enumerate(("p25", "p50", "p75"))])
+    pairs = ", ".join(f"'{c}', '{s}', `{c}__{s}`" for c in cols for s in SUMMARY_STATS)
+    n = len(cols) * len(SUMMARY_STATS)
     return wide.select(F.expr(f"stack({n}, {pairs}) as (column_name, statistic, value)"))
 
 
@@ -86,21 +85,24 @@ def shares(df: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def box_stats(df: DataFrame, column: str, whisker: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers (extreme values within ``whisker`` x IQR of the box), outlier count,
-    mean and count of one column, in two aggregation passes."""
-    c = F.col(_q(column)).cast("double")
-    quart = df.agg(F.percentile(c, 0.25).alias("q1"), F.percentile(c, 0.5).alias("median"),
-                   F.percentile(c, 0.75).alias("q3"), F.avg(c).alias("mean"),
-                   F.count(c).alias("count"))
-    fences = quart.select("*", (F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).alias("_lo"),
-                          (F.col("q3") + whisker * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    marked = attach_single_row(df.select(c.alias("_x")).where(F.col("_x").isNotNull()), fences)
-    inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
-    outer = marked.agg(F.min(F.when(inside, F.col("_x"))).alias("lower_whisker"),
-                       F.max(F.when(inside, F.col("_x"))).alias("upper_whisker"),
-                       F.count_if(~inside).alias("outliers"))
-    return attach_single_row(quart, outer).select(
-        "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers", "mean", "count")
+    """Exact quartiles, whiskers (extreme values within ``whisker`` x IQR of the box), outlier
+    count, mean and count of one column."""
+    q1, median, q3 = quantiles(df, [column], [0.25, 0.5, 0.75])[column]
+    x = F.col(_q(column)).cast("double")
+    if q1 is None:
+        inside = F.lit(False)
+    else:
+        lo, hi = q1 - whisker * (q3 - q1), q3 + whisker * (q3 - q1)
+        inside = (x >= F.lit(lo)) & (x <= F.lit(hi))
+    present = df.where(x.isNotNull())
+    out = present.agg(F.min(F.when(inside, x)).alias("lower_whisker"),
+                      F.max(F.when(inside, x)).alias("upper_whisker"),
+                      F.count_if(~inside).alias("outliers"), F.avg(x).alias("mean"),
+                      F.count(x).alias("count"))
+    return out.select(F.lit(q1).cast("double").alias("q1"),
+                      F.lit(median).cast("double").alias("median"),
+                      F.lit(q3).cast("double").alias("q3"), "lower_whisker", "upper_whisker",
+                      "outliers", "mean", "count")
 
 
 def interval_bins(col: Column, low: float, high: float, width: float) -> tuple[Column, Column]:

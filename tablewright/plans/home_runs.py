@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import attach_single_row
 from tablewright.operators.ordering import rank_rows
+from tablewright.operators.quantiles import quantiles
 from tablewright.operators.stats import box_stats, centred_bins, interval_bins, shares
 from tablewright.sources.tables import read_table
 
@@ -51,14 +51,12 @@ def park_friendliness(hr: DataFrame, min_home_runs: int = 10, k: int = 5) -> Dat
     """Tier parks by the quartiles of their home-run counts, then list the ``k`` most and ``k``
     least productive parks with more than ``min_home_runs`` home runs."""
     counts = park_counts(hr)
-    cuts = counts.agg(F.percentile("total_home_runs", 0.25).alias("q25"),
-                      F.percentile("total_home_runs", 0.5).alias("q50"),
-                      F.percentile("total_home_runs", 0.75).alias("q75"))
+    q25, q50, q75 = quantiles(counts, ["total_home_runs"], [0.25, 0.5, 0.75])["total_home_runs"]
     n = F.col("total_home_runs")
-    tiered = attach_single_row(counts, cuts).withColumn(
+    tiered = counts.withColumn(
         "friendliness",
-        F.when(n > F.col("q75"), "Very Friendly").when(n > F.col("q50"), "Friendly")
-        .when(n > F.col("q25"), "Not Friendly").otherwise("Unfriendly"))
+        F.when(n > F.lit(q75), "Very Friendly").when(n > F.lit(q50), "Friendly")
+        .when(n > F.lit(q25), "Not Friendly").otherwise("Unfriendly"))
     busy = tiered.where(n > min_home_runs).select("ballpark", "total_home_runs", "friendliness")
     top = busy.orderBy(n.desc(), F.col("ballpark")).limit(k)
     bottom = busy.orderBy(n.asc(), F.col("ballpark").desc()).limit(k)
@@ -83,9 +81,10 @@ def distance_by_velocity(hr: DataFrame, low: float = 60, high: float = 150,
     binned = hr.withColumns({"bin": label, "bin_low": lo})
     per_bin = binned.groupBy("bin", "bin_low").agg(
         F.count(F.lit(1)).alias("home_runs"), F.avg("true_distance").alias("mean_distance"))
-    p90 = hr.agg(F.percentile("exit_velocity", 0.9).alias("velocity_p90"),
-                 F.percentile("true_distance", 0.9).alias("distance_p90"))
-    return attach_single_row(per_bin, p90)
+    p90 = quantiles(hr, ["exit_velocity", "true_distance"], [0.9])
+    return per_bin.withColumns({
+        "velocity_p90": F.lit(p90["exit_velocity"][0]).cast("double"),
+        "distance_p90": F.lit(p90["true_distance"][0]).cast("double")})
 
 
 def launch_angle_histogram(hr: DataFrame, width: float = 5) -> DataFrame:
@@ -99,9 +98,11 @@ def parks_reached_box_stats(hr: DataFrame) -> DataFrame:
 
 def exit_velocity_summary(hr: DataFrame) -> DataFrame:
     v = F.col("exit_velocity")
+    q1, median, q3 = quantiles(hr, ["exit_velocity"], [0.25, 0.5, 0.75])["exit_velocity"]
     return hr.agg(F.count(v).alias("count"), F.min(v).alias("min"),
-                  F.percentile(v, 0.25).alias("q1"), F.percentile(v, 0.5).alias("median"),
-                  F.avg(v).alias("mean"), F.percentile(v, 0.75).alias("q3"),
+                  F.lit(q1).cast("double").alias("q1"),
+                  F.lit(median).cast("double").alias("median"),
+                  F.avg(v).alias("mean"), F.lit(q3).cast("double").alias("q3"),
                   F.max(v).alias("max"))
 
 
