@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import count_from_text
+from tablewright.sources.csv_files import write_csv
 from tablewright.sources.html_tables import cell_after, extract_tables
 from tablewright.sources.tables import read_table, spread_narrow
 
@@ -57,8 +58,7 @@ def raw_schedule_rows(pages: DataFrame) -> DataFrame:
 
 def save_raw_rows(rows: DataFrame, path: str) -> None:
     """Save extracted rows as CSV with a header; cells are written as a JSON array."""
-    (rows.withColumn("cells", F.to_json("cells"))
-     .write.mode("overwrite").option("header", True).csv(path))
+    write_csv(rows.withColumn("cells", F.to_json("cells")), path)
 
 
 def _team_tables(pages: DataFrame) -> DataFrame:
@@ -275,8 +275,7 @@ def schedule_games_clean_job(spark, folder: str) -> DataFrame:
     from tablewright.session import scratch_path
     games, _ = _games_and_venues(spark, folder)
     out = games.drop("page_id")
-    out.write.mode("overwrite").partitionBy("league").option("header", True).csv(
-        scratch_path(spark, "schedule_games"))
+    write_csv(out, scratch_path(spark, "schedule_games"), partition_by=["league"])
     return out
 
 
