@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import attach_single_row, count_within, join_with_indicator
@@ -18,8 +18,25 @@ CHECKED_COLUMNS = ["facility_id", "year", "so2_mass_short_tons", "co2_mass_short
 
 
 def emission_rows(emissions: DataFrame) -> DataFrame:
-    """Monthly rows with exact repeats counted once (repeats agree on unit, year and month)."""
-    return emissions.dropDuplicates(["facility_id", "unit_id", "year", "month"])
+    """Monthly rows with exact repeats counted once (repeats agree on unit, year and month).
+
+    State is part of the key too (copies agree on it), so filters on state, year and month pass
+    below the de-duplication and reach the Parquet scan.
+    """
+    return emissions.dropDuplicates(["facility_id", "unit_id", "year", "month", "state"])
+
+
+def in_months(months: Sequence[str]) -> Column:
+    """Rows of the given ``YYYY-MM`` months, as a predicate on year and month columns."""
+    cond = F.lit(False)
+    for m in months:
+        y, mo = (int(x) for x in m.split("-"))
+        cond = cond | ((F.col("year") == y) & (F.col("month") == mo))
+    return cond
+
+
+def in_years(months: Sequence[str]) -> Column:
+    return F.col("year").isin(*sorted({int(m.split("-")[0]) for m in months}))
 
 
 def locate_emissions(emissions: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -115,9 +132,18 @@ def facility_profile(facilities: DataFrame,
 # Jobs over a folder of stored tables (unit_emissions, facility_years)
 # ---------------------------------------------------------------------------------------------
 
-def _located(spark, folder: str) -> DataFrame:
-    return locate_emissions(read_table(spark, folder, "unit_emissions"),
-                            read_table(spark, folder, "facility_years"))
+def _located(spark, folder: str, months: Sequence[str] | None = None,
+             states: Sequence[str] | None = None) -> DataFrame:
+    """Located rows; restricting months or states up front lets the scans skip other rows."""
+    emissions = read_table(spark, folder, "unit_emissions")
+    facilities = read_table(spark, folder, "facility_years")
+    if months is not None:
+        emissions = emissions.where(in_months(months))
+        facilities = facilities.where(in_years(months))
+    if states is not None:
+        emissions = emissions.where(F.col("state").isin(*states))
+        facilities = facilities.where(F.col("state").isin(*states))
+    return locate_emissions(emissions, facilities)
 
 
 def emissions_locate_job(spark, folder: str) -> DataFrame:
@@ -134,15 +160,17 @@ def emissions_merge_check_job(spark, folder: str) -> DataFrame:
 
 
 def units_per_state_job(spark, folder: str) -> DataFrame:
-    return units_per_state(_located(spark, folder))
+    return units_per_state(_located(spark, folder, months=["2022-08"]))
 
 
 def regional_snapshot_job(spark, folder: str) -> DataFrame:
-    return regional_snapshot(_located(spark, folder))
+    states = ["PA", "DE", "MD", "VA", "WV", "NJ", "NY"]
+    return regional_snapshot(_located(spark, folder, months=["2000-08", "2022-08"],
+                                      states=states))
 
 
 def facility_fuel_mix_job(spark, folder: str) -> DataFrame:
-    return facility_fuel_mix(_located(spark, folder))
+    return facility_fuel_mix(_located(spark, folder, months=["2022-08", "2000-08"]))
 
 
 def facility_profile_job(spark, folder: str) -> DataFrame:

@@ -24,8 +24,12 @@ def _pct(num, den):
 
 
 def typed_cases(cases: DataFrame) -> DataFrame:
-    """Case reports with repeats removed and text counts as integers."""
-    deduped = cases.dropDuplicates(["location", "date"])
+    """Case reports with repeats removed and text counts as integers.
+
+    Repeats are whole-row copies, so the continent can join the de-duplication key; filters on
+    location, date and continent then reach the Parquet scan.
+    """
+    deduped = cases.dropDuplicates(["location", "date", "continent"])
     return deduped.withColumns({c: int_from_text(c) for c in TEXT_COUNTS})
 
 

@@ -11,8 +11,6 @@ from tablewright.operators.quantiles import quantiles
 from tablewright.operators.stats import box_stats, centred_bins, interval_bins, shares
 from tablewright.sources.tables import read_table
 
-# Five measures where zero marks a failed measurement.
-MEASURES = ["exit_velocity", "launch_angle", "apex", "true_distance", "horizontal_angle"]
 CLEAN_COLUMNS = ["game_date", "batter", "ballpark", "true_distance", "exit_velocity",
                  "launch_angle", "horizontal_angle", "apex", "num_of_parks", "contact_type"]
 
@@ -27,13 +25,16 @@ def contact_type(angle):
 
 def clean_home_runs(raw: DataFrame) -> DataFrame:
     """One row per record: tidy lower-case names, contact type, failed measurements dropped."""
-    deduped = raw.dropDuplicates(["RECORDID"]).drop("RECORDID", "VIDEO", "PATH")
-    renamed = deduped.toDF(*[c.lower() for c in deduped.columns]).withColumnRenamed(
-        "elevation_angle", "launch_angle")
+    # Copies of a record are identical, so failed measurements can be dropped before copies are
+    # collapsed: the checks then reach the Parquet scan, and the trajectory text is never read.
     valid = F.lit(True)
-    for m in MEASURES:
+    for m in ["EXIT_VELOCITY", "ELEVATION_ANGLE", "APEX", "TRUE_DISTANCE", "HORIZONTAL_ANGLE"]:
         valid = valid & F.col(m).isNotNull() & (F.col(m) != 0)
-    return (renamed.where(valid).withColumn("contact_type", contact_type(F.col("launch_angle")))
+    kept = [c for c in raw.columns if c not in ("VIDEO", "PATH")]
+    deduped = raw.select(*kept).where(valid).dropDuplicates(["RECORDID"]).drop("RECORDID")
+    renamed = deduped.toDF(*[c.lower() for c in deduped.columns]).withColumnRenamed(
+        "elevation_angle", "launch_angle")
+    return (renamed.withColumn("contact_type", contact_type(F.col("launch_angle")))
             .select(*CLEAN_COLUMNS))
 
 

@@ -342,6 +342,15 @@ def feed_constraint_counts(feed: DataFrame, states: DataFrame, zips: DataFrame,
     return both.select(F.expr(f"stack({len(names)}, {stack}) as (constraint_name, violations)"))
 
 
+def rejects_by_reason(classified: DataFrame) -> DataFrame:
+    """Quarantine audit: rejected feed rows per source file and reason, with the file's rows."""
+    per_file = classified.groupBy("source_file").agg(F.count(F.lit(1)).alias("file_rows"))
+    rejected = classified.where(F.col("reason").isNotNull()).groupBy(
+        "source_file", "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    return rejected.join(per_file, "source_file").select(
+        "source_file", "reason", "rejected_rows", "file_rows")
+
+
 # ---------------------------------------------------------------------------------------------
 # Batch normalisation into store tables
 # ---------------------------------------------------------------------------------------------
@@ -468,6 +477,10 @@ def feed_constraint_counts_job(spark, folder: str) -> DataFrame:
     return feed_constraint_counts(*_inputs(spark, folder))
 
 
+def feed_rejects_by_reason_job(spark, folder: str) -> DataFrame:
+    return rejects_by_reason(validate_feed(*_inputs(spark, folder)))
+
+
 def normalize_sales_job(spark, folder: str) -> DataFrame:
     """Normalise the stored feed into a fresh store under the shared checkpoint folder."""
     from tablewright.session import scratch_path
@@ -611,3 +624,9 @@ WITH f AS (
     FROM f)
 UNPIVOT c ON COLUMNS(*) INTO NAME constraint_name VALUE violations
 """
+
+FEED_REJECTS_BY_REASON_SQL = STORE_LINES_SQL + """
+SELECT c.source_file, c.reason, count(*) AS rejected_rows,
+       (SELECT count(*) FROM store_feed f WHERE f.source_file = c.source_file) AS file_rows
+FROM checked c WHERE c.reason IS NOT NULL GROUP BY c.source_file, c.reason
+"""

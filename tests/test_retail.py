@@ -144,6 +144,13 @@ def test_report_matches_reference_sql(spark, sf001, name, build, sql):
     assert_same_as_sql(build(classified, products), sf001, sql)
 
 
+def test_rejects_by_reason_match_reference_sql(spark, sf001):
+    tables = read_tables(spark, sf001, "store_feed", "store_states", "store_zips",
+                         "store_products")
+    assert_same_as_sql(retail.rejects_by_reason(retail.validate_feed(*tables)), sf001,
+                       retail.FEED_REJECTS_BY_REASON_SQL)
+
+
 def test_constraint_counts_match_reference_sql(spark, sf001):
     tables = read_tables(spark, sf001, "store_feed", "store_states", "store_zips",
                          "store_products")
