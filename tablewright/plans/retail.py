@@ -307,15 +307,21 @@ def unsold_in_weakest_state(lines: DataFrame, homes: DataFrame,
     return catalogue.join(sold_there, "prod_id", "left_anti")
 
 
-def approx_monthly_distinct_counts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct invoices and customers per month.
-
-    One pass with fixed-size sketches per month, so it scales to stores where exact distinct
-    counts would need a shuffle of every key. ``rsd`` is the sketch's relative standard deviation.
+def approx_monthly_distinct_counts(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Sketched distinct invoices and customers per month, for stores too large for exact counts.
+
+    Each month keeps two HyperLogLog sketches (``2**lg_config_k`` buckets, relative standard error
+    about ``1.04 / sqrt(2**lg_config_k)``, 0.8% at the default; small months are counted exactly
+    because the sketch keeps a plain list until it fills). Sketches are built map-side and merged,
+    so no key set is ever shuffled or held in one task. Keys enter as 64-bit hashes of their
+    columns.
     """
+    def sketch(cols: list[str]) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*cols), lg_config_k))
+
     return lines.groupBy("year", "month").agg(
-        F.approx_count_distinct(F.struct(*INVOICE_KEY), rsd).alias("approx_invoices"),
-        F.approx_count_distinct(F.struct(*CUSTOMER_KEY), rsd).alias("approx_customers"))
+        sketch(INVOICE_KEY).alias("approx_invoices"),
+        sketch(CUSTOMER_KEY).alias("approx_customers"))
 
 
 def feed_constraint_counts(feed: DataFrame, states: DataFrame, zips: DataFrame,
