@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,8 +86,12 @@ def validate_feed(feed: DataFrame, states: DataFrame, zips: DataFrame,
 
 def classify_feed(feed: DataFrame, states: DataFrame, zips: DataFrame,
                   products: DataFrame) -> DataFrame:
-    """Every feed row with ``status``: a reject reason, 'ignored_repeat' or 'loaded'."""
-    checked = validate_feed(feed, states, zips, products)
+    """Every feed row with ``status``: a reject reason, 'ignored_repeat' or 'loaded'.
+
+    The validated feed is read twice (for the first rows and to mark them), so it is persisted:
+    the feed is scanned and validated once, and a lost block is rebuilt from its lineage.
+    """
+    checked = validate_feed(feed, states, zips, products).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = checked.where(F.col("reason").isNull())
     # First accepted row of each (invoice, product): a partial aggregate, joined back on the
     # arrival position, which identifies one feed row.
@@ -420,8 +425,10 @@ def _inputs(spark, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFr
 
 
 def _classified(spark, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The classified feed, persisted because every report reads it more than once."""
     feed, states, zips, products = _inputs(spark, folder)
-    return classify_feed(feed, states, zips, products), products
+    classified = classify_feed(feed, states, zips, products)
+    return classified.persist(StorageLevel.MEMORY_AND_DISK), products
 
 
 def monthly_kpis_job(spark, folder: str) -> DataFrame:
