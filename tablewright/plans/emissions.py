@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,8 +156,11 @@ def facility_match_audit_job(spark, folder: str) -> DataFrame:
 
 
 def emissions_merge_check_job(spark, folder: str) -> DataFrame:
-    before = emission_rows(read_table(spark, folder, "unit_emissions"))
-    return emissions_merge_check(before, _located(spark, folder))
+    # Each side is summarised in several passes (distinct estimate, quantiles, moments).
+    before = emission_rows(read_table(spark, folder, "unit_emissions")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    after = _located(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    return emissions_merge_check(before, after)
 
 
 def units_per_state_job(spark, folder: str) -> DataFrame:
@@ -174,7 +178,8 @@ def facility_fuel_mix_job(spark, folder: str) -> DataFrame:
 
 
 def facility_profile_job(spark, folder: str) -> DataFrame:
-    return facility_profile(read_table(spark, folder, "facility_years"))
+    facilities = read_table(spark, folder, "facility_years").persist(StorageLevel.MEMORY_AND_DISK)
+    return facility_profile(facilities)
 
 
 def emissions_null_profile_job(spark, folder: str) -> DataFrame:

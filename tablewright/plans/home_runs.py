@@ -3,6 +3,7 @@ home-run days with that of all games."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -177,7 +178,9 @@ def sky_condition_shares(merged: DataFrame, games: DataFrame, k: int = 11) -> Da
 # ---------------------------------------------------------------------------------------------
 
 def _hr(spark, folder: str) -> DataFrame:
-    return clean_home_runs(read_table(spark, folder, "batted_balls"))
+    """Cleaned home runs, persisted: most reports read them in more than one pass."""
+    return clean_home_runs(read_table(spark, folder, "batted_balls")).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def home_runs_clean_job(spark, folder: str) -> DataFrame:
