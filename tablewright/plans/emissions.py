@@ -231,3 +231,17 @@ SELECT date, facility_id, unit_id, primary_fuel_type,
        gross_load_mwh * 0.001 AS load_thousands, longitude, latitude
 FROM m WHERE state = 'VA'
 """
+
+EMISSIONS_LOCATE_SQL = LOCATED_SQL + """
+SELECT *, CASE WHEN longitude IS NOT NULL AND latitude IS NOT NULL
+               THEN {'x': longitude, 'y': latitude} END AS point
+FROM located
+"""
+
+FACILITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,
+       stddev_samp({c}) AS std, min({c})::DOUBLE AS min, quantile_cont({c}, 0.25) AS p25,
+       quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, max({c})::DOUBLE AS max,
+       (SELECT count(DISTINCT state) FROM facility_years) AS distinct_states
+FROM facility_years"""
+    for c in ("facility_id", "year", "latitude", "longitude"))

@@ -262,3 +262,20 @@ SELECT *, CASE WHEN population <> 0 THEN rolling_doses::DOUBLE / population * 10
               AS percent_vaccinated
 FROM j
 """
+
+ROLLING_DOSES_ALL_LOCATIONS_SQL = TYPED_CASES_SQL + """
+, d AS (SELECT DISTINCT ON (location, date) location, date,
+               TRY_CAST(trim(new_vaccinations) AS BIGINT) AS new_vaccinations
+        FROM dose_reports),
+  j AS (SELECT c.continent, c.location, c.date, round(c.population)::DECIMAL(18, 0) AS population,
+               d.new_vaccinations,
+               sum(d.new_vaccinations) OVER (PARTITION BY c.location ORDER BY c.date)
+                   AS rolling_doses
+        FROM typed c JOIN d ON c.location = d.location AND c.date = d.date)
+SELECT continent, location, date::TIMESTAMP AS date, population,
+       new_vaccinations::DECIMAL(18, 0) AS new_vaccinations,
+       rolling_doses::DECIMAL(18, 0) AS rolling_doses,
+       CASE WHEN population <> 0 THEN rolling_doses::DOUBLE / population::DOUBLE * 100 END
+           AS percent_vaccinated
+FROM j
+"""

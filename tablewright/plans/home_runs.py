@@ -303,7 +303,7 @@ SELECT q1, median, q3,
 FROM f
 """
 
-HOME_RUNS_WITH_WEATHER_SQL = HOME_RUNS_SQL + """
+MERGED_SQL = HOME_RUNS_SQL + """
 , m AS (
     SELECT TRY_STRPTIME(h.game_date, '%Y-%m-%d')::DATE AS game_date, h.ballpark, h.batter,
            h.true_distance, h.exit_velocity, h.launch_angle, h.horizontal_angle, h.apex,
@@ -311,6 +311,45 @@ HOME_RUNS_WITH_WEATHER_SQL = HOME_RUNS_SQL + """
            g.other_weather, g.wind, g.attendance
     FROM hr h JOIN park_games g
       ON TRY_STRPTIME(h.game_date, '%Y-%m-%d')::DATE = TRY_STRPTIME(g.game_date, '%Y-%m-%d')::DATE
-     AND lower(h.ballpark) = lower(g.venue_name))
-SELECT * FROM m WHERE COLUMNS(*) IS NOT NULL
+     AND lower(h.ballpark) = lower(g.venue_name)),
+merged AS (SELECT * FROM m WHERE COLUMNS(*) IS NOT NULL)
+"""
+
+HOME_RUNS_WITH_WEATHER_SQL = MERGED_SQL + "SELECT * FROM merged"
+
+TEMPERATURE_SHARES_SQL = MERGED_SQL + """
+, h AS (SELECT temperature, count(*)::DOUBLE * 100 / (SELECT count(*) FROM merged) AS hr_pct
+        FROM merged GROUP BY temperature),
+  g AS (SELECT temperature,
+               count(*)::DOUBLE * 100 / (SELECT count(temperature) FROM park_games) AS games_pct
+        FROM park_games WHERE temperature IS NOT NULL GROUP BY temperature)
+SELECT temperature, hr_pct, games_pct, hr_pct - games_pct AS difference
+FROM h FULL JOIN g USING (temperature) WHERE temperature BETWEEN 65 AND 75
+"""
+
+SKY_CONDITION_SHARES_SQL = MERGED_SQL + """
+, h AS (SELECT other_weather, count(*)::DOUBLE * 100 / (SELECT count(*) FROM merged) AS hr_pct
+        FROM merged GROUP BY other_weather ORDER BY hr_pct DESC, other_weather LIMIT 11),
+  g AS (SELECT other_weather,
+               count(*)::DOUBLE * 100 / (SELECT count(other_weather) FROM park_games) AS games_pct
+        FROM park_games WHERE other_weather IS NOT NULL GROUP BY other_weather
+        ORDER BY games_pct DESC, other_weather LIMIT 11)
+SELECT other_weather, hr_pct, games_pct, hr_pct - games_pct AS difference
+FROM h FULL JOIN g USING (other_weather)
+"""
+
+PARK_FRIENDLINESS_SQL = HOME_RUNS_SQL + """
+, c AS (SELECT ballpark, count(*) AS n FROM hr GROUP BY ballpark),
+  q AS (SELECT quantile_cont(n, 0.25) AS q25, quantile_cont(n, 0.5) AS q50,
+               quantile_cont(n, 0.75) AS q75 FROM c),
+  t AS (SELECT c.*, CASE WHEN n > q75 THEN 'Very Friendly' WHEN n > q50 THEN 'Friendly'
+                         WHEN n > q25 THEN 'Not Friendly' ELSE 'Unfriendly' END AS friendliness
+        FROM c, q),
+  b AS (SELECT *, row_number() OVER (ORDER BY n DESC, ballpark) AS pos, count(*) OVER () AS total
+        FROM t WHERE n > 10)
+SELECT 'top' AS section, pos::INTEGER AS place, ballpark, n AS total_home_runs, friendliness
+FROM b WHERE pos <= 5
+UNION ALL
+SELECT 'bottom', (pos - greatest(total - 5, 0))::INTEGER, ballpark, n, friendliness
+FROM b WHERE pos > total - 5
 """

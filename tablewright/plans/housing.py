@@ -168,3 +168,34 @@ SELECT row_number() OVER (ORDER BY count(sold_as_vacant), sold_as_vacant NULLS F
        sold_as_vacant, count(sold_as_vacant) AS sales
 FROM parcel_sales GROUP BY sold_as_vacant
 """
+
+HOUSING_CLEAN_SQL = """
+WITH donors AS (
+    SELECT parcel_id, arg_min(property_address, unique_id) AS donor
+    FROM parcel_sales WHERE property_address IS NOT NULL GROUP BY parcel_id),
+filled AS (
+    SELECT s.*, coalesce(s.property_address, d.donor) AS filled_address
+    FROM parcel_sales s LEFT JOIN donors d USING (parcel_id)),
+kept AS (
+    SELECT *, row_number() OVER (PARTITION BY parcel_id, filled_address, sale_price, sale_date,
+                                              legal_reference ORDER BY unique_id) AS rn
+    FROM filled),
+parts AS (SELECT *, string_split_regex(owner_address, '[,.]') AS op FROM kept WHERE rn = 1)
+SELECT unique_id, parcel_id, land_use, sale_price, legal_reference,
+       CASE sold_as_vacant WHEN 'Y' THEN 'Yes' WHEN 'N' THEN 'No' ELSE sold_as_vacant END
+           AS sold_as_vacant,
+       owner_name, acreage, land_value, building_value, total_value, year_built, bedrooms,
+       full_bath, half_bath, CAST(sale_date AS DATE) AS sale_date_converted,
+       CASE WHEN strpos(filled_address, ',') > 0
+            THEN substr(filled_address, 1, strpos(filled_address, ',') - 1)
+            ELSE filled_address END AS property_split_address,
+       CASE WHEN strpos(filled_address, ',') > 0
+            THEN substr(filled_address, strpos(filled_address, ',') + 1) END
+           AS property_split_city,
+       CASE WHEN len(op) <= 4 AND len(op) >= 3 AND op[len(op) - 2] <> ''
+            THEN op[len(op) - 2] END AS owner_split_address,
+       CASE WHEN len(op) <= 4 AND len(op) >= 2 AND op[len(op) - 1] <> ''
+            THEN op[len(op) - 1] END AS owner_split_city,
+       CASE WHEN len(op) <= 4 AND op[len(op)] <> '' THEN op[len(op)] END AS owner_split_state
+FROM parts
+"""

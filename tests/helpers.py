@@ -14,7 +14,7 @@ def normalise(value):
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalise(v)) for k, v in value.items()))
+        return tuple(normalise(v) for v in value.values())
     if hasattr(value, "asDict"):
         return normalise(tuple(value))
     return value

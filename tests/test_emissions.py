@@ -72,3 +72,11 @@ def test_facility_profile(spark, odd_dir):
     assert prof["latitude"].max == max(lat)
     states = {r.state for r in fac.collect() if r.state is not None}
     assert prof["year"].distinct_states == len(states)
+
+
+def test_locate_and_profile_match_reference_sql(spark, sf001):
+    located = emissions.locate_emissions(read_table(spark, sf001, "unit_emissions"),
+                                         read_table(spark, sf001, "facility_years"))
+    assert_same_as_sql(located, sf001, emissions.EMISSIONS_LOCATE_SQL)
+    assert_same_as_sql(emissions.facility_profile(read_table(spark, sf001, "facility_years")),
+                       sf001, emissions.FACILITY_PROFILE_SQL)

@@ -83,3 +83,10 @@ def test_typed_table_is_stored_with_decimal_columns(spark, sf001, tmp_path):
     assert types["population"] == "decimal(18,0)"
     assert types["rolling_doses"] == "decimal(18,0)"
     assert types["date"] == "timestamp_ntz"
+
+
+def test_typed_table_matches_reference_sql(spark, sf001, tmp_path):
+    out = epidemic.rolling_doses_table(read_table(spark, sf001, "case_reports"),
+                                       read_table(spark, sf001, "dose_reports"),
+                                       str(tmp_path / "doses_sql"))
+    assert_same_as_sql(out, sf001, epidemic.ROLLING_DOSES_ALL_LOCATIONS_SQL)

@@ -121,3 +121,18 @@ def test_shares_compare_both_sides(spark, sf001):
     sky = home_runs.sky_condition_shares(merged, games).collect()
     assert sum(r.hr_pct is not None for r in sky) <= 11
     assert sum(r.games_pct is not None for r in sky) <= 11
+
+
+@pytest.mark.parametrize("job,sql", [
+    (home_runs.temperature_shares, home_runs.TEMPERATURE_SHARES_SQL),
+    (home_runs.sky_condition_shares, home_runs.SKY_CONDITION_SHARES_SQL),
+], ids=["temperature", "sky"])
+def test_shares_match_reference_sql(spark, sf001, job, sql):
+    hr = home_runs.clean_home_runs(read_table(spark, sf001, "batted_balls"))
+    games = read_table(spark, sf001, "park_games")
+    assert_same_as_sql(job(home_runs.attach_weather(hr, games), games), sf001, sql)
+
+
+def test_park_friendliness_matches_reference_sql(spark, sf001):
+    hr = home_runs.clean_home_runs(read_table(spark, sf001, "batted_balls"))
+    assert_same_as_sql(home_runs.park_friendliness(hr), sf001, home_runs.PARK_FRIENDLINESS_SQL)

@@ -68,3 +68,8 @@ def test_clean_keeps_one_row_per_group(spark, sf001, tmp_path):
     removed = housing.duplicate_sales(sales).count()
     assert out.count() == sales.count() - removed
     assert out.select("unique_id").distinct().count() == out.count()
+
+
+def test_clean_matches_reference_sql(spark, sf001):
+    assert_same_as_sql(housing.clean_housing(read_table(spark, sf001, "parcel_sales")), sf001,
+                       housing.HOUSING_CLEAN_SQL)
