@@ -85,3 +85,24 @@ def test_alignment_outputs_add_up(spark, sf001):
     for r in comp:
         assert 0.0 <= r.recall <= 1.0
         assert r.errors == round((1 - r.accuracy) * n)
+
+
+def test_standardise_and_centroids_match_numpy(spark, sf001):
+    import numpy as np
+
+    v = clustering.usable_vectors(read_table(spark, sf001, "embeddings")).cache()
+    rows = sorted(v.collect(), key=lambda r: r.vec_id)
+    x = np.array([r.features for r in rows])
+    mean, std = x.mean(axis=0), x.std(axis=0)
+    want = np.where(std == 0, 0.0, (x - mean) / np.where(std == 0, 1.0, std))
+    got = {r.vec_id: r.features for r in clustering.standardize(v).collect()}
+    assert np.allclose(np.array([got[r.vec_id] for r in rows]), want)
+    labels = np.array([r.label if r.label is not None else -1 for r in rows])
+    classes = sorted(set(labels) - {-1})
+    cents = np.array([x[labels == c].mean(axis=0) for c in classes])
+    d = ((x[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
+    nearest = {r.vec_id: r for r in clustering.class_centroid_assign(v).collect()}
+    for i, r in enumerate(rows):
+        assert nearest[r.vec_id].nearest_label == classes[int(np.argmin(d[i]))]
+        assert nearest[r.vec_id].sq_distance == pytest.approx(d[i].min())
+    assert nearest[rows[0].vec_id].score == pytest.approx(-d.min(axis=1).sum())

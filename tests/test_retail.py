@@ -180,3 +180,20 @@ def test_status_counts_add_up_on_odd_rows(spark, odd_dir):
     classified = retail.classify_feed(*tables)
     assert classified.count() == tables[0].count()
     assert classified.where(F.col("status").isNull()).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001, tmp_path):
+    tables = read_tables(spark, sf001, "store_feed", "store_states", "store_zips",
+                         "store_products")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    outs = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            feed = tables[0].repartition(int(n))
+            status = retail.normalize_sales(feed, *tables[1:], out_path=str(tmp_path / n))
+            kpis = retail.monthly_kpis(retail.build_lines(feed, *tables[1:]))
+            outs.append((sorted(map(tuple, status.collect())), sorted(map(tuple, kpis.collect()))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert outs[0] == outs[1]
