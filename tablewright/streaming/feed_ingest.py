@@ -165,8 +165,8 @@ def normalize_batch(batch: DataFrame, batch_id: int, store: str, states: DataFra
             "source_file", "line_no", "reason"),
     }
     for table, df in outputs.items():
-        (df.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{store}/{table}/batch_id={batch_id}"))
+        # The batch id lives in the folder name only; readers see it as a partition column.
+        df.write.mode("overwrite").parquet(f"{store}/{table}/batch_id={batch_id}")
     spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("overwrite").parquet(
         f"{store}/_commits/batch_id={batch_id}")
 
