@@ -8,28 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Master and lookup tables at or under this many rows are broadcast; anything larger is left to
-# the planner (sort-merge or an adaptive broadcast once the real size is known).
+# the planner (sort-merge, or an adaptive broadcast once the real size is known).
 BROADCAST_ROW_LIMIT = 2_000_000
-# A side whose planned size (from file sizes and catalogue statistics) is at most this many bytes
-# is broadcast without running a counting job.
-BROADCAST_BYTE_LIMIT = 16 * 1024 * 1024
 
 
-def planned_size_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate for ``df`` (what it compares with its broadcast threshold)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Return ``broadcast(df)`` only when ``df`` is proven to hold at most ``max_rows`` rows.
 
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-               max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Return ``broadcast(df)`` only when ``df`` is proven small, else ``df`` unhinted.
-
-    Small means a planned size of at most ``max_bytes`` (estimated from the stored files, so a
-    plain scan of a small file passes without a job), or, failing that, at most ``max_rows`` rows
-    by a count that reads no more than ``max_rows + 1`` rows. A large side joins by shuffle.
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when the table turns
+    out to be large; a large table comes back unhinted and joins by shuffle.
     """
-    if planned_size_bytes(df) <= max_bytes:
-        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
