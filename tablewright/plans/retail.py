@@ -312,6 +312,21 @@ def unsold_in_weakest_state(lines: DataFrame, homes: DataFrame,
     return catalogue.join(sold_there, "prod_id", "left_anti")
 
 
+def state_month_sales(lines: DataFrame, homes: DataFrame) -> DataFrame:
+    """Whole-dollar sales, invoices and customers per state and month, a sale's state being that
+    of its customer's zip (the zip's first accepted row)."""
+    located = lines.join(homes.select("zip", F.col("state_id").alias("home_state")), "zip", "left")
+    per_invoice = located.groupBy("home_state", "year", "month", *INVOICE_KEY).agg(
+        F.sum("cents").alias("cents"))
+    per_customer = per_invoice.groupBy("home_state", "year", "month", *CUSTOMER_KEY).agg(
+        F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("invoices"))
+    per_state = per_customer.groupBy("home_state", "year", "month").agg(
+        F.sum("cents").alias("cents"), F.sum("invoices").alias("invoices"),
+        F.count(F.lit(1)).alias("customers"))
+    return per_state.select(F.col("home_state").alias("state_id"), "year", "month",
+                            _whole_dollars("cents").alias("sales"), "invoices", "customers")
+
+
 def approx_monthly_distinct_counts(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Sketched distinct invoices and customers per month, for stores too large for exact counts.
 
@@ -490,6 +505,11 @@ def feed_constraint_counts_job(spark, folder: str) -> DataFrame:
     return feed_constraint_counts(*_inputs(spark, folder))
 
 
+def state_month_sales_job(spark, folder: str) -> DataFrame:
+    classified, _ = _classified(spark, folder)
+    return state_month_sales(loaded_lines(classified), zip_homes(classified))
+
+
 def feed_rejects_by_reason_job(spark, folder: str) -> DataFrame:
     return rejects_by_reason(validate_feed(*_inputs(spark, folder)))
 
@@ -643,3 +663,11 @@ SELECT c.source_file, c.reason, count(*) AS rejected_rows,
        (SELECT count(*) FROM store_feed f WHERE f.source_file = c.source_file) AS file_rows
 FROM checked c WHERE c.reason IS NOT NULL GROUP BY c.source_file, c.reason
 """
+
+STATE_MONTH_SALES_SQL = STORE_LINES_SQL + _LAST_MONTH_SQL + """
+SELECT h.state_id, l.year, l.month, CAST(sum(l.cents) AS BIGINT) // 100 AS sales,
+       count(DISTINCT (l.first, l.last, l.address, l.zip, l.invoice_ts)) AS invoices,
+       count(DISTINCT (l.first, l.last, l.address, l.zip)) AS customers
+FROM lines l LEFT JOIN homes h USING (zip)
+GROUP BY h.state_id, l.year, l.month
+"""

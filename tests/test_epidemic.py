@@ -17,6 +17,7 @@ def d(day):
 
 
 def test_fatality_rate_and_repeats(spark):
+    # Made-up counts for the test; the place names only exercise the name pattern.
     rows = [("USA", "North America", "United States", d(1), 1000.0, "200", 5.0, " 5 ", "1"),
             ("USA", "North America", "United States", d(1), 1000.0, "200", 5.0, " 5 ", "1"),
             ("USA", "North America", "United States", d(2), 1000.0, "0", None, "0", ""),

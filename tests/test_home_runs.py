@@ -15,6 +15,7 @@ RAW = ("RECORDID bigint, GAME_DATE string, BATTER string, BALLPARK string, "
        "HORIZONTAL_ANGLE double, APEX double, NUM_OF_PARKS int, VIDEO string, PATH string")
 
 
+# Invented batters, parks and measurements for the tests.
 def hr_row(rid, angle, velocity=100.0, distance=400.0, park="Park A", batter="Doe, Jo",
            date="2016-05-01", parks=10):
     return (rid, date, batter, park, distance, velocity, angle, 45.0, 90.0, parks, None, None)

@@ -133,6 +133,9 @@ REPORTS = [
     ("unsold_in_weakest_state",
      lambda c, p: retail.unsold_in_weakest_state(retail.loaded_lines(c), retail.zip_homes(c), p),
      retail.UNSOLD_IN_WEAKEST_STATE_SQL),
+    ("state_month_sales",
+     lambda c, p: retail.state_month_sales(retail.loaded_lines(c), retail.zip_homes(c)),
+     retail.STATE_MONTH_SALES_SQL),
 ]
 
 
