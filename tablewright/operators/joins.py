@@ -23,15 +23,6 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return df
 
 
-def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Put the columns of a one-row frame (global statistics, a chosen winner) on every row.
-
-    The right side is an aggregate with no grouping key, so it holds exactly one row and is
-    broadcast; no pairs are formed beyond one per input row.
-    """
-    return df.join(F.broadcast(one_row), how="cross")
-
-
 def join_with_indicator(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left",
                         indicator: str = "merge") -> DataFrame:
     """Join and add ``indicator`` = 'both', 'left_only' or 'right_only' for each output row."""

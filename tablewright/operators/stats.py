@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import attach_single_row
 from tablewright.operators.quantiles import quantiles
 
 SUMMARY_STATS = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
@@ -79,9 +78,8 @@ def shares(df: DataFrame, column: str, name: str) -> DataFrame:
     """Percentage of the rows holding each non-null value of ``column`` (nulls left out)."""
     present = df.where(F.col(_q(column)).isNotNull())
     counts = present.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    total = present.agg(F.count(F.lit(1)).alias("_total"))
-    return attach_single_row(counts, total).select(
-        column, (F.col("_n") * 100.0 / F.col("_total")).alias(name))
+    total = present.count()
+    return counts.select(column, (F.col("_n") * 100.0 / F.lit(total)).alias(name))
 
 
 def box_stats(df: DataFrame, column: str, whisker: float = 1.5) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import attach_single_row
 
 SEED = 146
 MAX_ROUNDS = 300
@@ -32,31 +31,35 @@ def usable_vectors(embeddings: DataFrame, vector: str = "embedding") -> DataFram
         & F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x)))
     sized = clean.withColumn("_len", F.size("features"))
     lengths = sized.groupBy("_len").agg(F.count(F.lit(1)).alias("_n"))
-    common = lengths.agg(F.max_by("_len", F.struct(F.col("_n"), -F.col("_len"))).alias("_best"))
-    return attach_single_row(sized, common).where(F.col("_len") == F.col("_best")).select(
-        "vec_id", "label", "features")
+    best = lengths.agg(F.max_by("_len", F.struct(F.col("_n"), -F.col("_len")))).first()[0]
+    return sized.where(F.col("_len") == F.lit(best)).select("vec_id", "label", "features")
 
 
-def position_stats(vectors: DataFrame) -> DataFrame:
-    """One row: per-position means and population standard deviations as arrays."""
+def position_stats(vectors: DataFrame) -> tuple[list[float], list[float]]:
+    """Per-position means and population standard deviations (one value per dimension)."""
     exploded = vectors.select(F.posexplode("features").alias("pos", "x"))
     per_pos = exploded.groupBy("pos").agg(F.avg("x").alias("mean"),
                                           F.stddev_pop("x").alias("std"))
-    ordered = per_pos.agg(F.sort_array(F.collect_list(F.struct("pos", "mean", "std"))).alias("s"))
-    return ordered.select(F.col("s.mean").alias("_mean"), F.col("s.std").alias("_std"))
+    rows = sorted(per_pos.collect(), key=lambda r: r["pos"])
+    return [r["mean"] for r in rows], [r["std"] for r in rows]
+
+
+def _double_array(values: list[float]) -> Column:
+    return F.array(*[F.lit(v).cast("double") for v in values]) if values else \
+        F.array().cast("array<double>")
 
 
 def standardize(vectors: DataFrame) -> DataFrame:
     """Centre each position and divide by its population std (0 where the std is 0)."""
-    stats = position_stats(vectors)
+    means, stds = position_stats(vectors)
+    mean_arr, std_arr = _double_array(means), _double_array(stds)
 
     def scale(x: Column, i: Column) -> Column:
-        mean = F.element_at(F.col("_mean"), i + 1)
-        std = F.element_at(F.col("_std"), i + 1)
+        mean = F.element_at(mean_arr, i + 1)
+        std = F.element_at(std_arr, i + 1)
         return F.when(std == 0, F.lit(0.0)).otherwise((x - mean) / std)
 
-    return attach_single_row(vectors, stats).select(
-        "vec_id", "label", F.transform("features", scale).alias("features"))
+    return vectors.select("vec_id", "label", F.transform("features", scale).alias("features"))
 
 
 def _sq_distance(a: Column, b: Column) -> Column:
@@ -70,18 +73,21 @@ def class_centroid_assign(vectors: DataFrame) -> DataFrame:
     exploded = vectors.where(F.col("label").isNotNull()).select(
         "label", F.posexplode("features").alias("pos", "x"))
     per_pos = exploded.groupBy("label", "pos").agg(F.avg("x").alias("m"))
-    centroids = per_pos.groupBy("label").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "m"))).alias("c")).select(
-        "label", F.col("c.m").alias("centroid"))
-    table = centroids.agg(F.collect_list(F.struct("label", "centroid")).alias("_centroids"))
-    with_c = attach_single_row(vectors, table)
-    dists = F.transform("_centroids", lambda c: F.struct(
-        _sq_distance(F.col("features"), c["centroid"]).alias("d"), c["label"].alias("l")))
-    nearest = with_c.withColumn("_best", F.array_min(dists)).select(
+    means: dict[int, dict[int, float]] = {}
+    for r in per_pos.collect():  # one value per class and dimension
+        means.setdefault(r["label"], {})[r["pos"]] = r["m"]
+    centroids = F.array(*[
+        F.struct(F.lit(label).cast("int").alias("l"),
+                 _double_array([c[p] for p in sorted(c)]).alias("centroid"))
+        for label, c in sorted(means.items())])
+    dists = F.transform(centroids, lambda c: F.struct(
+        _sq_distance(F.col("features"), c["centroid"]).alias("d"), c["l"].alias("l")))
+    nearest = vectors.withColumn("_best", F.array_min(dists)).select(
         "vec_id", "label", F.col("_best.l").alias("nearest_label"),
         F.col("_best.d").alias("sq_distance"))
-    score = nearest.agg((-F.sum("sq_distance")).alias("score"))
-    return attach_single_row(nearest, score)
+    score = nearest.agg(F.sum("sq_distance")).first()[0]
+    return nearest.withColumn("score", F.lit(-score if score is not None else None)
+                              .cast("double"))
 
 
 def fit_kmeans(vectors: DataFrame, k: int, seed: int = SEED, init: str = "k-means||",

@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import attach_single_row, count_within, join_with_indicator
+from tablewright.operators.joins import count_within, join_with_indicator
 from tablewright.operators.stats import SUMMARY_STATS, describe_long, describe_wide, null_profile
 from tablewright.sources.tables import read_table
 
@@ -124,9 +124,9 @@ def facility_profile(facilities: DataFrame,
                                                "longitude")) -> DataFrame:
     """Summary of the numeric facility columns and the number of distinct states."""
     wide = describe_wide(facilities, list(columns))
-    states = facilities.agg(F.count_distinct("state").alias("distinct_states"))
-    return attach_single_row(wide, states).select("column_name", *SUMMARY_STATS,
-                                                  "distinct_states")
+    states = facilities.agg(F.count_distinct("state")).first()[0]
+    return wide.withColumn("distinct_states", F.lit(states).cast("bigint")).select(
+        "column_name", *SUMMARY_STATS, "distinct_states")
 
 
 # ---------------------------------------------------------------------------------------------

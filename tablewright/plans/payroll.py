@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import rank_rows
-from tablewright.operators.joins import attach_single_row
 from tablewright.operators.stats import duplicate_rows, null_counts
 
 # Readable labels for the role codes, in report order.
@@ -78,7 +77,8 @@ def salary_by_position(roster: DataFrame) -> DataFrame:
 
 def roster_quality_profile(roster: DataFrame) -> DataFrame:
     """Null count per roster column and the number of repeated rows."""
-    return attach_single_row(null_counts(roster), duplicate_rows(roster))
+    repeated = duplicate_rows(roster).first()["duplicate_rows"]
+    return null_counts(roster).withColumn("duplicate_rows", F.lit(repeated).cast("bigint"))
 
 
 def salary_vs_performance(salaries: DataFrame, performance: DataFrame) -> DataFrame:

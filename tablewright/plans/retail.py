@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import attach_single_row, small_side
+from tablewright.operators.joins import small_side
 from tablewright.operators.ordering import number_rows
 
 ARRIVAL = ["source_file", "line_no"]
@@ -157,9 +157,8 @@ def last_month(lines: DataFrame) -> DataFrame:
 
 
 def _in_last_month(lines: DataFrame) -> DataFrame:
-    marked = attach_single_row(lines, last_month(lines))
-    return marked.where((F.col("year") == F.col("last_year"))
-                        & (F.col("month") == F.col("last_month"))).drop("last_year", "last_month")
+    year, month = last_month(lines).first()
+    return lines.where((F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month)))
 
 
 def _whole_dollars(cents: str) -> Column:
@@ -360,8 +359,8 @@ def feed_constraint_counts(feed: DataFrame, states: DataFrame, zips: DataFrame,
     counts = flagged.agg(*aggs)
     detail_key = ["first", "last", "address", "zip", "date", "prod_id"]
     repeats = feed.groupBy(*detail_key).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("pk_detail"))
-    both = attach_single_row(counts, repeats)
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).first()[0]
+    both = counts.withColumn("pk_detail", F.lit(repeats).cast("bigint"))
     names = [f"not_null_{c}" for c in not_null_cols] + ["fk_state", "fk_zip",
                                                         "product_mismatch", "pk_detail"]
     stack = ", ".join(f"'{n}', cast(`{n}` as bigint)" for n in names)
