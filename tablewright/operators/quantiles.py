@@ -1,11 +1,9 @@
 """Exact quantiles (linear interpolation between order statistics) that scale with the data.
 
-Spark's ``percentile`` aggregate keeps a value -> count map, and the final merge of a global
-quantile happens in one task, so its memory grows with the number of distinct values. Here the
-distinct count is estimated first (HyperLogLog++, one pass for all columns): columns with a bounded
-number of distinct values use ``percentile``; the others are sorted across the cluster with the
-distributed numbering of :mod:`tablewright.operators.ordering`, and only the order statistics that
-the interpolation needs (two per probability) are fetched.
+Values are grouped and counted, and the counts are range-partitioned by column and value. With the
+totals of each partition, which are few, it is known which partition holds the order statistics that
+the interpolation needs (two per probability); running counts inside those partitions find them. All
+columns share one pass, and every size takes the same path.
 
 For probability p over n values the position is (n - 1) * p; the result interpolates between the
 values at its floor and ceiling (1, 2, 4, 9 give quartiles 1.75, 3 and 5.25).
@@ -14,63 +12,56 @@ values at its floor and ceiling (1, 2, 4, 9 give quartiles 1.75, 3 and 5.25).
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.ordering import number_rows
-
-# Columns estimated to hold at most this many distinct values use the in-memory aggregate.
-DISTINCT_VALUE_LIMIT = 1_000_000
+from tablewright.session import checkpoint_dir
 
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-              distinct_limit: int = DISTINCT_VALUE_LIMIT) -> dict[str, list[float | None]]:
+def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]
+              ) -> dict[str, list[float | None]]:
     """Exact quantiles of each column (nulls ignored): {column: [value per probability]}."""
     columns = list(columns)
     if not columns:
         return {}
-    estimates = df.agg(*[F.approx_count_distinct(F.col(_q(c))).alias(f"_d{i}")
-                         for i, c in enumerate(columns)]).first()
-    small = [c for i, c in enumerate(columns) if estimates[f"_d{i}"] <= distinct_limit]
-    out: dict[str, list[float | None]] = {}
-    if small:
-        row = df.agg(*[F.percentile(F.col(_q(c)).cast("double"), p).alias(f"_p{i}_{j}")
-                       for i, c in enumerate(small) for j, p in enumerate(probs)]).first()
-        for i, c in enumerate(small):
-            out[c] = [row[f"_p{i}_{j}"] for j in range(len(probs))]
-    for c in columns:
-        if c not in out:
-            out[c] = sorted_quantiles(df, c, probs)
-    return out
-
-
-def sorted_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
-    """Exact quantiles of one column through a distributed sort (any number of distinct values)."""
-    values = df.select(F.col(_q(column)).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull())
-    numbered = number_rows(values, ["_v"], "_r")
-    n = numbered.count()
-    if n == 0:
-        return [None for _ in probs]
-    spots = []
-    for p in probs:
-        pos = (n - 1) * p
-        lo = math.floor(pos)
-        spots.append((lo + 1, math.ceil(pos) + 1, pos - lo))
-    wanted = sorted({r for lo, hi, _ in spots for r in (lo, hi)})
-    found = {r["_r"]: r["_v"] for r in numbered.where(F.col("_r").isin(wanted)).collect()}
-    return [found[lo] + frac * (found[hi] - found[lo]) for lo, hi, frac in spots]
-
+    checkpoint_dir(df.sparkSession)
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("c"), F.col(_q(c)).cast("double").alias("v"))
+        for i, c in enumerate(columns)])).alias("x")).select("x.*").where("v is not null")
+    # The checkpoint fixes which partition holds which values.
+    counts = (values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+              .repartitionByRange("c", "v").withColumn("part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    parts: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    for c, part, n in counts.groupBy("c", "part").agg(F.sum("n")).collect():
+        parts[c].append((part, n))
 
-def quantile_row(df: DataFrame, column: str, probs: Sequence[float],
-                 names: Sequence[str]) -> DataFrame:
-    """A one-row frame with the quantiles of ``column`` under the given names."""
-    values = quantiles(df, [column], probs)[column]
-    return df.sparkSession.createDataFrame(
-        [tuple(values)], ", ".join(f"`{n}` double" for n in names))
+    spots, wanted = {}, []
+    for c, sizes in parts.items():
+        total = sum(n for _, n in sizes)
+        spots[c] = [(math.floor((total - 1) * p), math.ceil((total - 1) * p), (total - 1) * p)
+                    for p in probs]
+        before = 0
+        for part, n in sorted(sizes):
+            wanted += [(c, part, rank, rank - before)
+                       for rank in sorted({r for lo, hi, _ in spots[c] for r in (lo, hi)})
+                       if before <= rank < before + n]
+            before += n
+    if not wanted:
+        return {c: [None for _ in probs] for c in columns}
+    ranks = df.sparkSession.createDataFrame(wanted, "c int, part int, rank long, place long")
+    running = F.sum("n").over(Window.partitionBy("c", "part").orderBy("v"))
+    found = {(r["c"], r["rank"]): r["v"] for r in (
+        counts.join(F.broadcast(ranks.select("c", "part").distinct()), ["c", "part"])
+        .withColumn("upto", running).join(F.broadcast(ranks), ["c", "part"])
+        .where("place < upto and place >= upto - n").select("c", "rank", "v").collect())}
+    return {name: [found[c, lo] + (at - lo) * (found[c, hi] - found[c, lo])
+                   for lo, hi, at in spots[c]] if c in spots else [None for _ in probs]
+            for c, name in enumerate(columns)}

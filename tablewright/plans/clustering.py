@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 
 SEED = 146
+PARALLEL_FITS = 4
 MAX_ROUNDS = 300
 SCALINGS = ("raw", "standardised")
 
@@ -90,10 +91,18 @@ def class_centroid_assign(vectors: DataFrame) -> DataFrame:
                               .cast("double"))
 
 
+def ml_vectors(vectors: DataFrame) -> DataFrame:
+    """``vec_id`` and the features as MLlib's vectors, cached: fits read them many times."""
+    return vectors.select("vec_id", array_to_vector("features").alias("fv")).cache()
+
+
 def fit_kmeans(vectors: DataFrame, k: int, seed: int = SEED, init: str = "k-means||",
                max_rounds: int = MAX_ROUNDS):
-    """Fit MLlib k-means until no centre moves (tolerance 0) or ``max_rounds`` rounds."""
-    data = vectors.select("vec_id", array_to_vector("features").alias("fv"))
+    """Fit MLlib k-means until no centre moves (tolerance 0) or ``max_rounds`` rounds.
+
+    ``vectors`` has ``features``, or is what :func:`ml_vectors` made of such rows.
+    """
+    data = vectors if "fv" in vectors.columns else ml_vectors(vectors)
     km = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, initMode=init, featuresCol="fv",
                 predictionCol="cluster")
     model = km.fit(data)
@@ -118,8 +127,7 @@ def kmeans_cluster_assign(vectors: DataFrame) -> DataFrame:
         return lambda: fit_kmeans(data, k)[1].select(
             F.lit(scaling).alias("scaling"), "vec_id", "cluster").checkpoint(eager=True)
 
-    parts = _parallel([fit(s, d) for s, d in scaled_vectors(vectors).items()],
-                      vectors.sparkSession)
+    parts = _parallel([fit(s, d) for s, d in scaled_vectors(vectors).items()])
     return parts[0].unionByName(parts[1])
 
 
@@ -131,25 +139,24 @@ def total_sum_of_squares(vectors: DataFrame) -> float:
     return float(per_pos.agg(F.sum("ss")).first()[0] or 0.0)
 
 
-def _parallel(tasks, spark) -> list:
-    """Run independent fits concurrently: each fit is a chain of small distributed jobs, so
-    several can share the cluster (as model-selection tools do with a parallelism setting)."""
-    workers = max(1, min(len(tasks), spark.sparkContext.defaultParallelism))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+def _parallel(tasks, parallelism: int = PARALLEL_FITS) -> list:
+    """Run independent fits, at most ``parallelism`` at a time: each fit is a chain of small
+    distributed jobs, so a few can share the cluster."""
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(lambda task: task(), tasks))
 
 
-def elbow_sweep(vectors: DataFrame, k_values: range = range(1, 11)) -> DataFrame:
+def elbow_sweep(vectors: DataFrame, k_values: range = range(1, 11),
+                parallelism: int = PARALLEL_FITS) -> DataFrame:
     """Score (minus within-cluster sum of squares) for each k, and the gain over k - 1."""
-    vectors = vectors.cache()
-    spark = vectors.sparkSession
+    data, spark = ml_vectors(vectors), vectors.sparkSession
 
     def score(k: int):
         if k == 1:
             return lambda: -total_sum_of_squares(vectors)
-        return lambda: -float(fit_kmeans(vectors, k)[0].summary.trainingCost)
+        return lambda: -float(fit_kmeans(data, k)[0].summary.trainingCost)
 
-    scores = _parallel([score(k) for k in k_values], spark)
+    scores = _parallel([score(k) for k in k_values], parallelism)
     rows = list(zip(k_values, scores))
     out = [(k, s, (s - rows[i - 1][1]) if i > 0 and rows[i - 1][0] == k - 1 else None)
            for i, (k, s) in enumerate(rows)]
@@ -157,19 +164,18 @@ def elbow_sweep(vectors: DataFrame, k_values: range = range(1, 11)) -> DataFrame
 
 
 def seeding_comparison(vectors: DataFrame, k_values: range = range(2, 11),
-                       starts: int = 10) -> DataFrame:
+                       starts: int = 10, parallelism: int = PARALLEL_FITS) -> DataFrame:
     """Per k: best score of ``starts`` random-start fits against one spread-out-seeded fit."""
-    vectors = vectors.cache()
-    spark = vectors.sparkSession
+    data, spark = ml_vectors(vectors), vectors.sparkSession
 
     def cost(k: int, seed: int, init: str):
-        return lambda: -float(fit_kmeans(vectors, k, seed=seed, init=init)[0]
+        return lambda: -float(fit_kmeans(data, k, seed=seed, init=init)[0]
                               .summary.trainingCost)
 
     plan = [(k, i) for k in k_values for i in range(starts + 1)]
     tasks = [cost(k, SEED + i, "random") if i < starts else cost(k, SEED, "k-means||")
              for k, i in plan]
-    results = _parallel(tasks, spark)
+    results = _parallel(tasks, parallelism)
     rows = []
     for k in k_values:
         mine = [r for (kk, i), r in zip(plan, results) if kk == k]

@@ -71,13 +71,12 @@ def emissions_merge_check(before: DataFrame, after: DataFrame,
     b = describe_long(before, columns).withColumnRenamed("value", "before")
     a = describe_long(after, columns).withColumnRenamed("value", "after")
     both = b.join(a, ["column_name", "statistic"])
-    # Sums of doubles depend on the order rows are added in, which follows partitioning; values
-    # that differ only in the last bits (relative 1e-9) agree.
+    # Counts, extremes and quantiles must be identical. Sums of doubles depend on the order that rows
+    # are added in, so means and deviations may differ in the last bits.
     before, after = F.col("before"), F.col("after")
-    close = F.abs(before - after) <= F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(before),
-                                                               F.abs(after))
-    agree = F.when(before.isNull() | after.isNull(), before.isNull() & after.isNull()).otherwise(
-        before.eqNullSafe(after) | close)
+    close = (F.col("statistic").isin("mean", "std")
+             & (F.abs(before - after) <= F.lit(1e-9) * F.greatest(F.abs(before), F.abs(after))))
+    agree = before.eqNullSafe(after) | F.coalesce(close, F.lit(False))
     return both.select("column_name", "statistic", "before", "after", agree.alias("equal"))
 
 

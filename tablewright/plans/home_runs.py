@@ -178,9 +178,12 @@ def sky_condition_shares(merged: DataFrame, games: DataFrame, k: int = 11) -> Da
 # ---------------------------------------------------------------------------------------------
 
 def _hr(spark, folder: str) -> DataFrame:
-    """Cleaned home runs, persisted: most reports read them in more than one pass."""
-    return clean_home_runs(read_table(spark, folder, "batted_balls")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    return clean_home_runs(read_table(spark, folder, "batted_balls"))
+
+
+def _kept_hr(spark, folder: str) -> DataFrame:
+    """Cleaned home runs, persisted for reports that read them in more than one pass."""
+    return _hr(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def home_runs_clean_job(spark, folder: str) -> DataFrame:
@@ -192,7 +195,7 @@ def batter_leaderboard_job(spark, folder: str) -> DataFrame:
 
 
 def park_friendliness_job(spark, folder: str) -> DataFrame:
-    return park_friendliness(_hr(spark, folder))
+    return park_friendliness(_kept_hr(spark, folder))
 
 
 def contact_type_summary_job(spark, folder: str) -> DataFrame:
@@ -200,7 +203,7 @@ def contact_type_summary_job(spark, folder: str) -> DataFrame:
 
 
 def distance_by_velocity_job(spark, folder: str) -> DataFrame:
-    return distance_by_velocity(_hr(spark, folder))
+    return distance_by_velocity(_kept_hr(spark, folder))
 
 
 def launch_angle_histogram_job(spark, folder: str) -> DataFrame:
@@ -208,11 +211,11 @@ def launch_angle_histogram_job(spark, folder: str) -> DataFrame:
 
 
 def parks_reached_box_stats_job(spark, folder: str) -> DataFrame:
-    return parks_reached_box_stats(_hr(spark, folder))
+    return parks_reached_box_stats(_kept_hr(spark, folder))
 
 
 def exit_velocity_summary_job(spark, folder: str) -> DataFrame:
-    return exit_velocity_summary(_hr(spark, folder))
+    return exit_velocity_summary(_kept_hr(spark, folder))
 
 
 def approx_distance_deciles_by_park_job(spark, folder: str) -> DataFrame:
@@ -225,12 +228,12 @@ def home_runs_with_weather_job(spark, folder: str) -> DataFrame:
 
 def temperature_shares_job(spark, folder: str) -> DataFrame:
     games = read_table(spark, folder, "park_games")
-    return temperature_shares(attach_weather(_hr(spark, folder), games), games)
+    return temperature_shares(attach_weather(_kept_hr(spark, folder), games), games)
 
 
 def sky_condition_shares_job(spark, folder: str) -> DataFrame:
     games = read_table(spark, folder, "park_games")
-    return sky_condition_shares(attach_weather(_hr(spark, folder), games), games)
+    return sky_condition_shares(attach_weather(_kept_hr(spark, folder), games), games)
 
 
 # ---------------------------------------------------------------------------------------------

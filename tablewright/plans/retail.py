@@ -29,12 +29,16 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import small_side
 from tablewright.operators.ordering import number_rows
+from tablewright.sources.tables import read_tables
 
 ARRIVAL = ["source_file", "line_no"]
 CUSTOMER_KEY = ["first", "last", "address", "zip"]
 INVOICE_KEY = CUSTOMER_KEY + ["invoice_ts"]
 REQUIRED = ["first", "last", "address", "city", "qty"]
 
+# What a kept line carries besides its invoice and product.
+LINE_VALUES = ["qty", "unit_price", "prod_desc", "city", "state_id", "source_file", "line_no"]
+
 # Rejection reasons in the order the checks run; the first failing one is reported.
 REJECT_REASONS = ["unknown_state", "unknown_zip", "bad_product", "missing_value"]
 FEED_COLUMNS = ["date", "first", "last", "address", "city", "state_id", "zip", "prod_id",
@@ -86,12 +90,8 @@ def validate_feed(feed: DataFrame, states: DataFrame, zips: DataFrame,
 
 def classify_feed(feed: DataFrame, states: DataFrame, zips: DataFrame,
                   products: DataFrame) -> DataFrame:
-    """Every feed row with ``status``: a reject reason, 'ignored_repeat' or 'loaded'.
-
-    The validated feed is read twice (for the first rows and to mark them), so it is persisted:
-    the feed is scanned and validated once, and a lost block is rebuilt from its lineage.
-    """
-    checked = validate_feed(feed, states, zips, products).persist(StorageLevel.MEMORY_AND_DISK)
+    """Every feed row with ``status``: a reject reason, 'ignored_repeat' or 'loaded'."""
+    checked = validate_feed(feed, states, zips, products)
     accepted = checked.where(F.col("reason").isNull())
     # First accepted row of each (invoice, product): a partial aggregate, joined back on the
     # arrival position, which identifies one feed row.
@@ -117,16 +117,30 @@ def loaded_lines(classified: DataFrame) -> DataFrame:
             .withColumn("cents", F.col("qty") * F.col("unit_price")))
 
 
-def build_lines(feed: DataFrame, states: DataFrame, zips: DataFrame,
-                products: DataFrame) -> DataFrame:
-    """Shortcut: classify the feed and keep the loaded lines."""
-    return loaded_lines(classify_feed(feed, states, zips, products))
+def kept_lines(feed: DataFrame, states: DataFrame, zips: DataFrame,
+               products: DataFrame) -> DataFrame:
+    """The kept detail rows alone, each with its sales in cents.
+
+    One aggregate picks the first accepted row of every invoice and product, so the feed is read
+    and shuffled once, and columns that a report doesn't use never leave the scan. The first row of
+    a customer, invoice or zip is always a kept one.
+    """
+    accepted = validate_feed(feed, states, zips, products).where(F.col("reason").isNull())
+    firsts = accepted.groupBy(*INVOICE_KEY, "prod_id").agg(
+        *[F.min_by(c, _arrival()).alias(c) for c in LINE_VALUES])
+    return (firsts.withColumn("year", F.year("invoice_ts"))
+            .withColumn("month", F.month("invoice_ts"))
+            .withColumn("cents", F.col("qty") * F.col("unit_price")))
+
+
+def _accepted(rows: DataFrame) -> DataFrame:
+    """Rows that passed validation; kept lines, which have no reason column, all did."""
+    return rows.where(F.col("reason").isNull()) if "reason" in rows.columns else rows
 
 
 def zip_homes(classified: DataFrame) -> DataFrame:
     """Each stored zip with the city and state id of its first accepted row."""
-    accepted = classified.where(F.col("reason").isNull())
-    return (accepted.groupBy("zip")
+    return (_accepted(classified).groupBy("zip")
             .agg(F.min_by(F.struct("city", "state_id"), _arrival()).alias("_home"))
             .select("zip", F.col("_home.city").alias("city"),
                     F.col("_home.state_id").alias("state_id")))
@@ -134,8 +148,7 @@ def zip_homes(classified: DataFrame) -> DataFrame:
 
 def customer_ids(classified: DataFrame) -> DataFrame:
     """Store customers with ``cust_id`` in order of their first accepted row."""
-    accepted = classified.where(F.col("reason").isNull())
-    firsts = (accepted.groupBy(*CUSTOMER_KEY).agg(F.min(_arrival()).alias("_first"))
+    firsts = (_accepted(classified).groupBy(*CUSTOMER_KEY).agg(F.min(_arrival()).alias("_first"))
               .select(*CUSTOMER_KEY, F.col("_first.source_file").alias("first_file"),
                       F.col("_first.line_no").alias("first_line")))
     return number_rows(firsts, ["first_file", "first_line"], "cust_id")
@@ -143,8 +156,7 @@ def customer_ids(classified: DataFrame) -> DataFrame:
 
 def invoice_ids(classified: DataFrame) -> DataFrame:
     """Store invoices with ``invoice_id`` in order of their first accepted row."""
-    accepted = classified.where(F.col("reason").isNull())
-    firsts = (accepted.groupBy(*INVOICE_KEY).agg(F.min(_arrival()).alias("_first"))
+    firsts = (_accepted(classified).groupBy(*INVOICE_KEY).agg(F.min(_arrival()).alias("_first"))
               .select(*INVOICE_KEY, F.col("_first.source_file").alias("first_file"),
                       F.col("_first.line_no").alias("first_line")))
     return number_rows(firsts, ["first_file", "first_line"], "invoice_id")
@@ -272,15 +284,16 @@ def never_purchased_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every (customer, store product) pair with no kept row of that product for that customer.
 
     The result is customers x products minus purchases by definition. Each customer carries the
-    set of products it bought (at most the size of the product list), and is paired with the
-    broadcast product list, dropping bought ones in the same stage, so the full pair set is never
-    shuffled.
+    set of products it bought (at most the size of the product list), and what the product list has
+    beyond it follows from one hashed array difference, so the full pair set is never shuffled.
     """
     bought = lines.groupBy(*CUSTOMER_KEY).agg(F.collect_set("prod_id").alias("_bought"))
     catalogue = _store_products(lines, products).select("prod_id", "prod_desc")
-    pairs = bought.join(small_side(catalogue), how="cross")
-    return (pairs.where(~F.array_contains(F.col("_bought"), F.col("prod_id")))
-            .select(*CUSTOMER_KEY, "prod_id", "prod_desc"))
+    everything = catalogue.agg(F.collect_set("prod_id").alias("_all"))  # one row
+    missing = bought.join(F.broadcast(everything), how="cross").select(
+        *CUSTOMER_KEY, F.explode(F.array_except("_all", "_bought")).alias("prod_id"))
+    return missing.join(small_side(catalogue), "prod_id").select(
+        *CUSTOMER_KEY, "prod_id", "prod_desc")
 
 
 def latest_invoice_totals(lines: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -432,72 +445,70 @@ def normalize_sales(feed: DataFrame, states: DataFrame, zips: DataFrame, product
 # ---------------------------------------------------------------------------------------------
 
 def _inputs(spark, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    from tablewright.sources.tables import read_tables, spread_narrow
-    feed, states, zips, products = read_tables(
-        spark, folder, "store_feed", "store_states", "store_zips", "store_products")
-    return spread_narrow(feed), states, zips, products
+    return tuple(read_tables(spark, folder, "store_feed", "store_states", "store_zips",
+                             "store_products"))
 
 
-def _classified(spark, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The classified feed, persisted because every report reads it more than once."""
+def _lines(spark, folder: str, passes: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Kept lines and products; the lines are persisted for reports that read them repeatedly."""
     feed, states, zips, products = _inputs(spark, folder)
-    classified = classify_feed(feed, states, zips, products)
-    return classified.persist(StorageLevel.MEMORY_AND_DISK), products
+    lines = kept_lines(feed, states, zips, products)
+    return (lines.persist(StorageLevel.MEMORY_AND_DISK) if passes > 1 else lines), products
 
 
 def monthly_kpis_job(spark, folder: str) -> DataFrame:
-    classified, _ = _classified(spark, folder)
-    return monthly_kpis(loaded_lines(classified))
+    lines, _ = _lines(spark, folder)
+    return monthly_kpis(lines)
 
 
 def worst_month_per_year_job(spark, folder: str) -> DataFrame:
-    classified, _ = _classified(spark, folder)
-    return worst_month_per_year(loaded_lines(classified))
+    lines, _ = _lines(spark, folder)
+    return worst_month_per_year(lines)
 
 
 def unsold_product_months_job(spark, folder: str) -> DataFrame:
-    classified, products = _classified(spark, folder)
-    return unsold_product_months(loaded_lines(classified), products)
+    lines, products = _lines(spark, folder, passes=2)
+    return unsold_product_months(lines, products)
 
 
 def top_products_job(spark, folder: str) -> DataFrame:
-    classified, products = _classified(spark, folder)
-    return top_products(loaded_lines(classified), products)
+    lines, products = _lines(spark, folder)
+    return top_products(lines, products)
 
 
 def lapsed_customers_job(spark, folder: str) -> DataFrame:
-    classified, _ = _classified(spark, folder)
-    return lapsed_customers(loaded_lines(classified), zip_homes(classified))
+    lines, _ = _lines(spark, folder, passes=2)
+    return lapsed_customers(lines, zip_homes(lines))
 
 
 def last_month_buyer_split_job(spark, folder: str) -> DataFrame:
-    classified, _ = _classified(spark, folder)
-    return last_month_buyer_split(loaded_lines(classified))
+    lines, _ = _lines(spark, folder, passes=2)
+    return last_month_buyer_split(lines)
 
 
 def top_customer_purchases_job(spark, folder: str) -> DataFrame:
-    classified, _ = _classified(spark, folder)
-    return top_customer_purchases(loaded_lines(classified))
+    lines, _ = _lines(spark, folder, passes=2)
+    return top_customer_purchases(lines)
 
 
 def never_purchased_pairs_job(spark, folder: str) -> DataFrame:
-    classified, products = _classified(spark, folder)
-    return never_purchased_pairs(loaded_lines(classified), products)
+    lines, products = _lines(spark, folder, passes=2)
+    return never_purchased_pairs(lines, products)
 
 
 def latest_invoice_totals_job(spark, folder: str) -> DataFrame:
-    classified, _ = _classified(spark, folder)
-    return latest_invoice_totals(loaded_lines(classified), invoice_ids(classified))
+    lines, _ = _lines(spark, folder, passes=2)
+    return latest_invoice_totals(lines, invoice_ids(lines))
 
 
 def unsold_in_weakest_state_job(spark, folder: str) -> DataFrame:
-    classified, products = _classified(spark, folder)
-    return unsold_in_weakest_state(loaded_lines(classified), zip_homes(classified), products)
+    lines, products = _lines(spark, folder, passes=2)
+    return unsold_in_weakest_state(lines, zip_homes(lines), products)
 
 
 def approx_monthly_distinct_counts_job(spark, folder: str) -> DataFrame:
-    classified, _ = _classified(spark, folder)
-    return approx_monthly_distinct_counts(loaded_lines(classified))
+    lines, _ = _lines(spark, folder)
+    return approx_monthly_distinct_counts(lines)
 
 
 def feed_constraint_counts_job(spark, folder: str) -> DataFrame:
@@ -505,8 +516,8 @@ def feed_constraint_counts_job(spark, folder: str) -> DataFrame:
 
 
 def state_month_sales_job(spark, folder: str) -> DataFrame:
-    classified, _ = _classified(spark, folder)
-    return state_month_sales(loaded_lines(classified), zip_homes(classified))
+    lines, _ = _lines(spark, folder, passes=2)
+    return state_month_sales(lines, zip_homes(lines))
 
 
 def feed_rejects_by_reason_job(spark, folder: str) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import count_from_text
 from tablewright.sources.csv_files import write_csv
 from tablewright.sources.html_tables import cell_after, extract_tables
-from tablewright.sources.tables import read_table, spread_narrow
+from tablewright.sources.tables import read_table
 
 # Table id of the game table on a team page, per league; 'attendance' on season-wide pages.
-GAME_TABLE = {"MLB": "team_schedule", "NBA": "games", "NHL": "games", "NFL": "games"}
+GAME_TABLE = {"MLB": "team_schedule"}
+OTHER_GAME_TABLE = "games"
 ATTENDANCE_TABLE = "attendance"
 VENUE_TABLE = "venue_info"
 # Cells (from 0) holding venue, result, opponent and attendance in each league's game table.
@@ -40,7 +41,7 @@ def once_per_page(rows: DataFrame) -> DataFrame:
 
 
 def _game_table_id() -> Column:
-    table = F.lit(None).cast("string")
+    table = F.lit(OTHER_GAME_TABLE)
     for league, table_id in GAME_TABLE.items():
         table = F.when(F.col("league") == league, table_id).otherwise(table)
     return table
@@ -52,7 +53,7 @@ def raw_schedule_rows(pages: DataFrame) -> DataFrame:
     Team pages give their game table, season pages (no team) their attendance table.
     """
     chosen = F.when(F.col("team").isNull(), F.lit(ATTENDANCE_TABLE)).otherwise(_game_table_id())
-    rows = once_per_page(extract_tables(spread_narrow(pages), F.array(chosen), keep=PAGE_COLUMNS))
+    rows = once_per_page(extract_tables(pages, F.array(chosen), keep=PAGE_COLUMNS))
     return rows.select("page_id", "league", "team", "season", "row_no", "cells", "error")
 
 
@@ -65,7 +66,7 @@ def _team_tables(pages: DataFrame) -> DataFrame:
     """Game-table and venue-table rows of every status-200 team page, parsed in one pass."""
     team_pages = pages.where(F.col("team").isNotNull() & (F.col("http_status") == 200))
     wanted = F.array(_game_table_id(), F.lit(VENUE_TABLE))
-    rows = extract_tables(spread_narrow(team_pages), wanted, keep=PAGE_COLUMNS)
+    rows = extract_tables(team_pages, wanted, keep=PAGE_COLUMNS)
     return once_per_page(rows.where(F.col("error").isNull()))
 
 
@@ -218,7 +219,7 @@ def weekly_attendance(pages: DataFrame) -> DataFrame:
     """
     season_pages = pages.where(
         (F.col("league") == "NFL") & F.col("team").isNull() & (F.col("http_status") == 200))
-    rows = once_per_page(extract_tables(spread_narrow(season_pages),
+    rows = once_per_page(extract_tables(season_pages,
                                         F.array(F.lit(ATTENDANCE_TABLE)), keep=["season"])
                          .where(F.col("error").isNull()))
     header = rows.where(F.col("row_no") == 0).select("page_id", F.col("cells").alias("names"))
@@ -265,9 +266,11 @@ def _games_and_venues(spark, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def schedule_raw_extract_job(spark, folder: str) -> DataFrame:
     from tablewright.session import scratch_path
-    rows = raw_schedule_rows(_pages(spark, folder))
+    # Pages are parsed once; the CSV copy and the result both come from the written rows.
     path = scratch_path(spark, "schedule_raw")
-    save_raw_rows(rows, path)
+    raw_schedule_rows(_pages(spark, folder)).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    save_raw_rows(rows, f"{path}/csv")
     return rows
 
 

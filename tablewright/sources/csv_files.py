@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Keep padding and blanks as written, on both sides of the round trip.
-KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Keep padding, blanks and backslashes as written, on both sides of the round trip. A quote inside a
+# quoted field is doubled, as spreadsheets and statistics packages do.
+KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+             "escape": '"'}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,

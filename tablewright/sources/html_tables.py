@@ -116,7 +116,9 @@ def parse_tables(html: str, wanted: list[str]) -> dict[str, list[list[str]]]:
 def _extractor(keep: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield _extract_batch(pdf, keep)
+            rows = _extract_batch(pdf, keep)
+            if len(rows):  # a frame without rows has no types to convert by
+                yield rows
     return run
 
 

@@ -17,17 +17,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Read several stored tables from one folder, in the order given."""
     return [read_table(spark, folder, name) for name in names]
-
-
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan gives fewer partitions.
-
-    A table stored as one large row group is read by a single task, and every narrow step before
-    the first shuffle then runs in that task. On inputs already split into at least as many
-    partitions as there are cores (any large table) this returns ``df`` unchanged, adding no
-    shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

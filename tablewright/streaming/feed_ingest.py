@@ -19,7 +19,8 @@ same committed state and overwrites its partial output. Files are archived by th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -43,8 +44,9 @@ FEED_SCHEMA = T.StructType([
 ])
 
 # CSV options shared by the writer of feed files and the stream reader: keep blanks and padding
-# exactly as written, and tell empty text apart from a missing value.
+# exactly as written, read a doubled quote as one, and tell empty text apart from a missing value.
 CSV_OPTIONS = {
+    "escape": '"',
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -65,22 +67,37 @@ STORE_SCHEMAS = {
 }
 
 
-def _committed(spark: SparkSession, store: str) -> list[int]:
+def last_committed(spark: SparkSession, store: str) -> int:
+    """The highest committed batch, or -1 before the first.
+
+    Batches commit one after another, so all lower ones are committed too. Only a missing folder of
+    markers counts as an empty store; markers that can't be read stop the caller.
+    """
     try:
-        marks = spark.read.parquet(f"{store}/_commits")
-    except Exception:
-        return []
-    return sorted(r[0] for r in marks.select("batch_id").distinct().collect())
+        marks = spark.read.schema("batch_id int").parquet(f"{store}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+    # Reading the column itself, not only the folder names, finds damaged markers.
+    return marks.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
 
 
 def stored(spark: SparkSession, store: str, table: str,
-           committed: list[int] | None = None) -> DataFrame:
-    """A store table as of the committed batches (empty with its schema before the first)."""
-    committed = _committed(spark, store) if committed is None else committed
-    if not committed:
+           last: int | None = None) -> DataFrame:
+    """A store table up to batch ``last``, by default the last committed one (empty with its schema
+    before the first)."""
+    last = last_committed(spark, store) if last is None else last
+    if last < 0:
         return spark.createDataFrame([], STORE_SCHEMAS[table])
     rows = spark.read.schema(STORE_SCHEMAS[table] + ", batch_id int").parquet(f"{store}/{table}")
-    return rows.where(F.col("batch_id").isin(committed)).drop("batch_id")
+    return rows.where(F.col("batch_id") <= last).drop("batch_id")
+
+
+def _source_file(path: Column) -> Column:
+    """A feed file's name: its own, or that of the ``source_file=...`` folder that it lies in."""
+    return F.coalesce(F.nullif(F.regexp_extract(path, "/source_file=([^/]+)/[^/]+$", 1), F.lit("")),
+                      F.regexp_extract(path, "([^/]+)$", 1))
 
 
 def _with_line_numbers(batch: DataFrame) -> DataFrame:
@@ -114,7 +131,7 @@ def normalize_batch(batch: DataFrame, batch_id: int, store: str, states: DataFra
                     zips: DataFrame, products: DataFrame) -> None:
     """Normalise one micro-batch of feed rows into the store (see the module notes)."""
     spark = batch.sparkSession
-    committed = [b for b in _committed(spark, store) if b < batch_id]
+    last = min(last_committed(spark, store), batch_id - 1)
     rows = _with_line_numbers(batch)
     checked = validate_feed(rows, states, zips, products).checkpoint(eager=True)
     accepted = checked.where(F.col("reason").isNull())
@@ -125,8 +142,8 @@ def normalize_batch(batch: DataFrame, batch_id: int, store: str, states: DataFra
             *key, F.col("_f.source_file").alias("first_file"),
             F.col("_f.line_no").alias("first_line"))
 
-    old_customers = stored(spark, store, "customer", committed)
-    old_invoices = stored(spark, store, "invoice", committed)
+    old_customers = stored(spark, store, "customer", last)
+    old_invoices = stored(spark, store, "invoice", last)
     new_customers = _new_ids(firsts(CUSTOMER_KEY), old_customers, CUSTOMER_KEY, "cust_id")
     all_customers = old_customers.select("cust_id", *CUSTOMER_KEY).unionByName(
         new_customers.select("cust_id", *CUSTOMER_KEY))
@@ -139,17 +156,17 @@ def normalize_batch(batch: DataFrame, batch_id: int, store: str, states: DataFra
         F.min_by("qty", arrival).alias("qty"))
     details = (first_lines.join(all_invoices, INVOICE_KEY)
                .select("invoice_id", "prod_id", "qty")
-               .join(stored(spark, store, "invoice_detail", committed),
+               .join(stored(spark, store, "invoice_detail", last),
                      ["invoice_id", "prod_id"], "left_anti"))
 
     def first_values(key: str, values: list[str], table: str) -> DataFrame:
         best = accepted.groupBy(key).agg(F.min_by(F.struct(*values), arrival).alias("_v"))
         best = best.select(key, *[F.col(f"_v.{v}").alias(v) for v in values])
-        return best.join(stored(spark, store, table, committed), key, "left_anti")
+        return best.join(stored(spark, store, table, last), key, "left_anti")
 
     new_states = accepted.select("state_id").distinct().join(
         states.select("state_id", F.col("state").alias("state_name")), "state_id").join(
-        stored(spark, store, "state", committed), "state_id", "left_anti")
+        stored(spark, store, "state", last), "state_id", "left_anti")
 
     outputs = {
         "state": new_states,
@@ -182,7 +199,7 @@ def start_feed_ingest(spark: SparkSession, incoming: str, store: str, checkpoint
     reader = spark.readStream.schema(FEED_SCHEMA).options(**CSV_OPTIONS).option(
         "cleanSource", "archive").option("sourceArchiveDir", archive)
     source = reader.csv(incoming).select(
-        "*", F.col("_metadata.file_name").alias("source_file"),
+        *FEED_SCHEMA.names, _source_file(F.col("_metadata.file_path")).alias("source_file"),
         F.col("_metadata.file_block_start").alias("_split"))
 
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -25,3 +25,11 @@ def test_tagged_read_and_positional_schema(spark, tmp_path):
     assert got == [("Sales_201501.csv", 1, "a"), ("Sales_201501.csv", 2, "b"),
                    ("Sales_201502.csv", 3, "c")]
     assert rows.where(F.col("split_start") != 0).count() == 0
+
+
+def test_quotes_are_doubled_and_backslashes_kept(spark, tmp_path):
+    rows = [('3/4" bolt, black', "a\\b"), ('"', "\\")]
+    write_csv(spark.createDataFrame(rows, "a string, b string").coalesce(1), str(tmp_path / "t"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "t")).collect())) == sorted(rows)
+    text = "".join(p.read_text() for p in (tmp_path / "t").glob("*.csv"))
+    assert '"3/4"" bolt, black"' in text

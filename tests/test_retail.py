@@ -78,7 +78,7 @@ def test_whole_dollars_before_ratios_and_worst_month_tie(spark, masters):
              99, 1),
     ]
     feed = spark.createDataFrame(rows, FEED)
-    lines = retail.build_lines(feed, *masters)
+    lines = retail.kept_lines(feed, *masters)
     kpis = {(r.year, r.month): r for r in retail.monthly_kpis(lines).collect()}
     jan = kpis[(2015, 1)]
     assert (jan.sales, jan.num_invoices, jan.num_customers) == (10, 2, 1)
@@ -164,7 +164,7 @@ def test_constraint_counts_match_reference_sql(spark, sf001):
 def test_approx_distinct_counts_within_error(spark, sf001):
     tables = read_tables(spark, sf001, "store_feed", "store_states", "store_zips",
                          "store_products")
-    lines = retail.build_lines(*tables)
+    lines = retail.kept_lines(*tables)
     exact = retail.monthly_kpis(lines).select("year", "month", "num_invoices", "num_customers")
     approx = retail.approx_monthly_distinct_counts(lines)
     both = exact.join(approx, ["year", "month"], "full").collect()
@@ -195,7 +195,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, tmp_path):
             spark.conf.set("spark.sql.shuffle.partitions", n)
             feed = tables[0].repartition(int(n))
             status = retail.normalize_sales(feed, *tables[1:], out_path=str(tmp_path / n))
-            kpis = retail.monthly_kpis(retail.build_lines(feed, *tables[1:]))
+            kpis = retail.monthly_kpis(retail.kept_lines(feed, *tables[1:]))
             outs.append((sorted(map(tuple, status.collect())), sorted(map(tuple, kpis.collect()))))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -104,3 +104,12 @@ def test_nfl_weeks_and_attendance(spark):
     assert got == [(1, True, "W", "Foxes", 63697), (2, False, "L", "Foxes", None)]
     weeks = {r.week: r.attendance for r in schedules.weekly_attendance(pages).collect()}
     assert weeks == {1: 63697, 2: None, 3: 0}
+
+
+def test_a_page_with_an_empty_table_gives_no_rows(spark):
+    pages = spark.createDataFrame(
+        [(1, "MLB", "AAA", 2020, 200, '<table id="team_schedule"></table>'),
+         (2, "XFL", "BBB", 2020, 200, '<table id="games"><tr><td>1</td></tr></table>')],
+        "page_id long, league string, team string, season int, http_status int, html string")
+    rows = schedules.raw_schedule_rows(pages.repartition(2, "page_id")).collect()
+    assert [(r.page_id, r.cells, r.error) for r in rows] == [(2, ["1"], None)]
