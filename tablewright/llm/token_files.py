@@ -26,28 +26,55 @@ from tablewright.llm.text_batches import text_ranges
 from tablewright.session import scratch_path
 from tablewright.sources.tables import read_table
 
-REMEMBERED_WORDS = 500_000  # per Python worker, at about 250 bytes each
+REMEMBERED_WORDS = 400_000  # per Python worker, at about 250 bytes each
 BLOCK_BYTES = 1 << 20
 _WORD_START = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
+# Text on which this module's split equals the tokenizer's: Latin letters, digits and ASCII marks.
+_PLAIN = re.compile(r" ?[!-~À-ÖØ-öø-ʯ]+")
+_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-zÀ-ʯ]+| ?[0-9]+| ?[^ A-Za-zÀ-ʯ0-9]+")
 BLOCK_SCHEMA = ("part int, block int, first long, doc_ids array<long>, n_tokens array<long>, "
                 "payload binary, checkpoints array<long>")
 
 
 class WordTokens(dict):
-    """Maps a word with its leading space to its packed ids.
+    """Maps a word that follows a space to the packed ids of the space and the word.
 
     The tokenizer's split pattern never joins a single space and the word after it to what stands
-    before, so a text may be cut at those spaces and frequent words encoded once.
+    before, so a text may be cut at those spaces and frequent words encoded once. A new word of
+    Latin letters, digits and marks is split here and merged by the tokenizer's model; all else
+    goes through the whole tokenizer.
     """
 
     def __init__(self, tokenizer: str) -> None:
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._parts: dict[str, bytes] = {}
+        # The model's vocabulary writes every byte as a printable character.
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in visible]
+        self._letters = {b: 256 + i for i, b in enumerate(others)}
+
+    def _part(self, part: str) -> bytes:
+        packed = self._parts.get(part)
+        if packed is None:
+            written = part.encode().decode("latin-1").translate(self._letters)
+            packed = np.array([t.id for t in self._tokenizer.model.tokenize(written)],
+                              "<i4").tobytes()
+            if len(self._parts) < REMEMBERED_WORDS and len(part) < 40:
+                self._parts[part] = packed
+        return packed
+
+    def piece(self, text: str) -> bytes:
+        """Packed ids of a piece of text that was cut at such spaces."""
+        if _PLAIN.fullmatch(text) and not any(s in text for s in self._special):
+            return b"".join([self._part(p) for p in _PARTS.findall(text)])
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<i4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        packed = np.array(ids, "<i4").tobytes()
+        packed = self.piece(" " + word)
         if len(self) < REMEMBERED_WORDS and len(word) < 40:
             self[word] = packed
         return packed
@@ -56,9 +83,9 @@ class WordTokens(dict):
         """Packed ids of a whole text."""
         if _LOOSE_SPACE.search(text):
             cuts = [0, *[m.start() for m in _WORD_START.finditer(text)], len(text)]
-            return b"".join([self[text[a:b]] for a, b in zip(cuts, cuts[1:]) if b > a])
+            return b"".join([self.piece(text[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a])
         first, *others = text.split(" ")
-        return (self[first] if first else b"") + b"".join([self[" " + w] for w in others])
+        return (self.piece(first) if first else b"") + b"".join(map(self.__getitem__, others))
 
 
 @lru_cache(maxsize=1)
