@@ -68,6 +68,12 @@ def _candidates(words: Column, window: int, gram: int) -> Column:
     return F.transform(_fingerprints(words, window, gram), around)
 
 
+def _all_runs(words: Column, length: int) -> Column:
+    """Start and words of every run of ``length`` words."""
+    return _let(words, lambda h: F.transform(_positions(h, length), lambda i: F.struct(
+        i.alias("start"), F.slice(h, i + 1, length).alias("window"))))
+
+
 def _windows(items: DataFrame, window: int) -> DataFrame:
     """``item``, ``window`` (word hashes): all windows of an item, or its words if they are fewer."""
     starts = F.when(F.size("words") >= window, _positions(F.col("words"), window)).otherwise(
@@ -112,11 +118,8 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     short = [r[0] for r in windows.select(F.size("window").alias("n")).where(F.col("n") < window)
              .distinct().collect()]
     for length in sorted(short):
-        runs.append(words.select("id", "version", F.explode(_let(
-            F.col("words"), lambda h, n=length: F.transform(
-                _positions(h, n), lambda i: F.struct(i.alias("start"),
-                                                     F.slice(h, i + 1, n).alias("window")))))
-            .alias("c")).select("id", "version", "c.*"))
+        runs.append(words.select("id", "version", F.explode(_all_runs(F.col("words"), length))
+                                 .alias("c")).select("id", "version", "c.*"))
     hits = None
     for run in runs:
         found = run.join(small_side(windows), "window").select(

@@ -10,7 +10,6 @@ shards only.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,8 +74,7 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
     units = units.merge(packed[["parcel", "chunks", "part", "shard"]])
     units["first"] = units.groupby("shard")["rows"].cumsum() - units["rows"]
     placed = docs.sparkSession.createDataFrame(
-        units[["parcel", "chunks", "chunk", "shard", "first"]].astype("int64")
-        if len(units) else pd.DataFrame(),
+        units[["parcel", "chunks", "chunk", "shard", "first"]].astype("int64").values.tolist(),
         "parcel long, chunks long, chunk long, shard long, first long")
 
     order = Window.partitionBy("parcel", "chunks", "chunk").orderBy("id", "text_crc32")
