@@ -65,6 +65,22 @@ def facility_match_audit(located: DataFrame) -> DataFrame:
         "as (merge, rows)"))
 
 
+UNIT_YEAR = ["facility_id", "unit_id", "year", "state"]
+
+
+def unit_year_coverage(emissions: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Every unit and year of either table, with its months and load, and which table has it.
+
+    Shows units that report emissions without a facility record ('left_only') and recorded ones
+    without emissions ('right_only'). Identical repeated emission rows count once.
+    """
+    months = emissions.distinct().groupBy(*UNIT_YEAR).agg(
+        F.count(F.lit(1)).alias("months"), F.sum("gross_load_mwh").alias("gross_load_mwh"))
+    joined = join_with_indicator(months, facilities.select(*UNIT_YEAR).distinct(), UNIT_YEAR, "full")
+    return joined.select(*UNIT_YEAR, "merge", F.coalesce("months", F.lit(0)).alias("months"),
+                         "gross_load_mwh")
+
+
 def emissions_merge_check(before: DataFrame, after: DataFrame,
                           columns: Sequence[str] = CHECKED_COLUMNS) -> DataFrame:
     """Summaries of the original columns before and after the join, and whether they agree."""
@@ -154,6 +170,11 @@ def facility_match_audit_job(spark, folder: str) -> DataFrame:
     return facility_match_audit(_located(spark, folder))
 
 
+def unit_year_coverage_job(spark, folder: str) -> DataFrame:
+    return unit_year_coverage(read_table(spark, folder, "unit_emissions"),
+                              read_table(spark, folder, "facility_years"))
+
+
 def emissions_merge_check_job(spark, folder: str) -> DataFrame:
     # Each side is summarised in several passes (distinct estimate, quantiles, moments).
     before = emission_rows(read_table(spark, folder, "unit_emissions")).persist(
@@ -244,3 +265,15 @@ FACILITY_PROFILE_SQL = "\nUNION ALL\n".join(
        (SELECT count(DISTINCT state) FROM facility_years) AS distinct_states
 FROM facility_years"""
     for c in ("facility_id", "year", "latitude", "longitude"))
+
+UNIT_YEAR_COVERAGE_SQL = """
+WITH e AS (SELECT facility_id, unit_id, year, state, count(*) AS months,
+                  sum(gross_load_mwh) AS gross_load_mwh
+           FROM (SELECT DISTINCT * FROM unit_emissions) GROUP BY ALL),
+     f AS (SELECT DISTINCT facility_id, unit_id, year, state, TRUE AS listed FROM facility_years)
+SELECT facility_id, unit_id, year, state,
+       CASE WHEN months IS NULL THEN 'right_only' WHEN listed IS NULL THEN 'left_only'
+            ELSE 'both' END AS merge,
+       coalesce(months, 0) AS months, gross_load_mwh
+FROM e FULL JOIN f USING (facility_id, unit_id, year, state)
+"""

@@ -80,3 +80,8 @@ def test_locate_and_profile_match_reference_sql(spark, sf001):
     assert_same_as_sql(located, sf001, emissions.EMISSIONS_LOCATE_SQL)
     assert_same_as_sql(emissions.facility_profile(read_table(spark, sf001, "facility_years")),
                        sf001, emissions.FACILITY_PROFILE_SQL)
+
+
+def test_unit_year_coverage_agrees_with_sql(spark, sf001):
+    assert_same_as_sql(emissions.unit_year_coverage_job(spark, sf001), sf001,
+                       emissions.UNIT_YEAR_COVERAGE_SQL)
