@@ -7,7 +7,7 @@ a bucket. Comparing all pairs of a bucket would be quadratic, so candidates are
 1. every member against one random member of its bucket;
 2. every member against the member with most links so far, which is usually the original text;
 3. members still outside their bucket's largest component against the members of other
-   components, after a bit-sketch comparison that only pairs near the threshold pass.
+   components, after comparisons of two short summaries that only pairs near the threshold pass.
 
 The third step finds the links that the stars missed; links inside one component change nothing.
 All links are confirmed on the full sets. Sets travel only for nodes that share a bucket.
@@ -37,6 +37,7 @@ SKETCH_WORDS = 8  # 512 bits
 # Bits that may differ between the sketches of two linked sets: six standard deviations above the
 # mean at a similarity of 0.8.
 SKETCH_SLACK = 92
+PARITY_WORDS = 32  # 2048 bits, nearly exact for texts of up to some thousand words
 
 
 def _row_sets(batch: pa.RecordBatch, text: str, shingle: int, hasher: WordHasher):
@@ -89,8 +90,19 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> Dat
                                       "bands array<long>, sketch array<long>")
 
 
+def _parities(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> np.ndarray:
+    """Per set, whether an even or odd number of its elements falls on each bit.
+
+    Only elements of one of two sets make their bits differ, so no more bits differ than elements.
+    """
+    out = np.zeros((n_rows, PARITY_WORDS * 8), np.uint8)
+    bits = (hashes >> np.uint64(20)).astype(np.int64) % (PARITY_WORDS * 64)
+    np.bitwise_xor.at(out, (rows, bits >> 3), (1 << (bits & 7)).astype(np.uint8))
+    return out.view(np.uint64)
+
+
 def _full_sets(docs: DataFrame, text_col: str, shingle: int) -> DataFrame:
-    """Set digest and full set of hashed shingles per document."""
+    """Set digest, bit parities and full set of hashed shingles per document."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -99,31 +111,38 @@ def _full_sets(docs: DataFrame, text_col: str, shingle: int) -> DataFrame:
                 borders = np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x.tobytes() for x in _set_ids(rows, hashes, n)], pa.binary()),
+                     _lists(_parities(rows, hashes, n)),
                      pa.ListArray.from_arrays(borders, hashes.view(np.int64))],
-                    ["set_id", "shingles"])
+                    ["set_id", "parity", "shingles"])
 
     return docs.select(F.col(text_col).alias("text")).mapInArrow(
-        compute, "set_id binary, shingles array<long>")
+        compute, "set_id binary, parity array<long>, shingles array<long>")
+
+
+def _differing_bits(column: str, words: int) -> Column:
+    return sum((F.bit_count(F.col(f"{column}_a")[i].bitwiseXOR(F.col(f"{column}_b")[i]))
+                for i in range(words)), F.lit(0))
 
 
 def _could_link(percent: int) -> Column:
-    """Conditions that every linked pair meets: close set sizes and close bit sketches."""
-    differing = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i]))
-                     for i in range(SKETCH_WORDS)), F.lit(0))
+    """Conditions that every linked pair meets: close set sizes, bit sketches and parities."""
+    # At this similarity, at most this share of both sets' elements is in one set only.
+    apart = _differing_bits("parity", PARITY_WORDS) * (100 + percent)
     return ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-            & (differing <= SKETCH_SLACK))
+            & (_differing_bits("sketch", SKETCH_WORDS) <= SKETCH_SLACK)
+            & (apart <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
 
 
 def _side(nodes: DataFrame, side: str, *columns: str) -> DataFrame:
     names = {"set_id": side, "n_shingles": f"n_{side}", "sketch": f"sketch_{side}",
-             "shingles": f"shingles_{side}"}
+             "parity": f"parity_{side}", "shingles": f"shingles_{side}"}
     return nodes.select(*[F.col(c).alias(names.get(c, c)) for c in ("set_id", *columns)])
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach ``percent`` similarity."""
-    near = (pairs.join(_side(nodes, "a", "n_shingles", "sketch"), "a")
-            .join(_side(nodes, "b", "n_shingles", "sketch"), "b")
+    near = (pairs.join(_side(nodes, "a", "n_shingles", "sketch", "parity"), "a")
+            .join(_side(nodes, "b", "n_shingles", "sketch", "parity"), "b")
             .where(_could_link(percent)).select("a", "b", "n_a", "n_b"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (near.join(_side(nodes, "a", "shingles"), "a").join(_side(nodes, "b", "shingles"), "b")
@@ -141,7 +160,7 @@ def _stars(members: DataFrame, hub: Column) -> DataFrame:
 
 def _missed(members: DataFrame, nodes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Possible links between different components that meet in a bucket."""
-    placed = (members.join(nodes.select("set_id", "n_shingles", "sketch"), "set_id")
+    placed = (members.join(nodes.select("set_id", "n_shingles", "sketch", "parity"), "set_id")
               .join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
     sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
@@ -151,10 +170,12 @@ def _missed(members: DataFrame, nodes: DataFrame, found: DataFrame, percent: int
     mixed = stored(placed.join(largest, "bucket"), "mixed-buckets")
     outside = mixed.where("component != largest").select(
         "bucket", F.col("component").alias("part_a"), F.col("set_id").alias("a"),
-        F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"))
+        F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"),
+        F.col("parity").alias("parity_a"))
     others = mixed.select(
         "bucket", F.col("component").alias("part_b"), F.col("set_id").alias("b"),
-        F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))
+        F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"),
+        F.col("parity").alias("parity_b"))
     return (outside.join(others, (outside["bucket"] == others["bucket"])
                          & (F.col("part_a") != F.col("part_b")) & _could_link(percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
