@@ -49,6 +49,11 @@ def part_from_right(col: str | Column, n: int, separators: str = ",.",
     return F.when((F.size(parts) <= max_parts) & (part != ""), part)
 
 
-def snake_name(name: str) -> str:
-    """Lower-case a column name and replace spaces with underscores."""
-    return name.strip().lower().replace(" ", "_")
+def clean_name(heading: str | Column, position: Column) -> Column:
+    """A column name from a heading: lower case, blanks as underscores, no brackets or punctuation.
+
+    An empty heading is named after its position.
+    """
+    h = _c(heading)
+    named = F.when(h == "", F.concat(F.lit("Unnamed: "), position.cast("string"))).otherwise(h)
+    return F.regexp_replace(F.translate(F.lower(named), " ", "_"), "[()',]", "")

@@ -125,3 +125,15 @@ def interval_bins(col: Column, low: float, high: float, width: float) -> tuple[C
 def centred_bins(col: Column, width: float) -> Column:
     """Bin centre ``width * ceil(x / width - 0.5)``: each bin holds (centre - w/2, centre + w/2]."""
     return (F.lit(width) * F.ceil(col / F.lit(width) - F.lit(0.5))).cast("double")
+
+
+def correlation(a: str, b: str) -> tuple[Column, Column]:
+    """Aggregates over the rows where both columns hold a number (NaN is none): how many there are,
+    and their Pearson correlation, null with fewer than two rows or a measure that never varies."""
+    x, y = F.col(a).cast("double"), F.col(b).cast("double")
+    both = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+    x, y = F.when(both, x), F.when(both, y)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    # Rounding can carry a perfect correlation just past one.
+    return F.count(x), F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import count_within, join_with_indicator
@@ -65,9 +65,6 @@ def facility_match_audit(located: DataFrame) -> DataFrame:
         "as (merge, rows)"))
 
 
-UNIT_YEAR = ["facility_id", "unit_id", "year", "state"]
-
-
 def unit_year_coverage(emissions: DataFrame, facilities: DataFrame) -> DataFrame:
     """Every unit and year of either table, with its months and load, and which table has it.
 
@@ -81,6 +78,23 @@ def unit_year_coverage(emissions: DataFrame, facilities: DataFrame) -> DataFrame
                          "gross_load_mwh")
 
 
+def fuel_mix_trend(emissions: DataFrame) -> DataFrame:
+    """Units, load, share of load and carbon dioxide per state, year and fuel.
+
+    A unit that changes fuel within a year counts under each; rows without a fuel form a group.
+    """
+    per_fuel = ["state", "year", "primary_fuel_type"]
+    units = emission_rows(emissions).groupBy(*per_fuel, "facility_id", "unit_id").agg(
+        F.sum("gross_load_mwh").alias("load"), F.sum("co2_mass_short_tons").alias("co2"))
+    fuels = units.groupBy(*per_fuel).agg(
+        F.count(F.lit(1)).alias("units"), F.sum("load").alias("gross_load_mwh"),
+        F.sum("co2").alias("co2_mass_short_tons"))
+    # One row per fuel is left here, so the window holds a handful of rows per state and year.
+    total = F.sum("gross_load_mwh").over(Window.partitionBy("state", "year"))
+    return fuels.withColumn("load_share", F.try_divide("gross_load_mwh", total)).select(
+        *per_fuel, "units", "gross_load_mwh", "load_share", "co2_mass_short_tons")
+
+
 def emissions_merge_check(before: DataFrame, after: DataFrame,
                           columns: Sequence[str] = CHECKED_COLUMNS) -> DataFrame:
     """Summaries of the original columns before and after the join, and whether they agree."""
@@ -175,6 +189,10 @@ def unit_year_coverage_job(spark, folder: str) -> DataFrame:
                               read_table(spark, folder, "facility_years"))
 
 
+def fuel_mix_trend_job(spark, folder: str) -> DataFrame:
+    return fuel_mix_trend(read_table(spark, folder, "unit_emissions"))
+
+
 def emissions_merge_check_job(spark, folder: str) -> DataFrame:
     # Each side is summarised in several passes (distinct estimate, quantiles, moments).
     before = emission_rows(read_table(spark, folder, "unit_emissions")).persist(
@@ -266,6 +284,17 @@ FACILITY_PROFILE_SQL = "\nUNION ALL\n".join(
 FROM facility_years"""
     for c in ("facility_id", "year", "latitude", "longitude"))
 
+FUEL_MIX_TREND_SQL = """
+WITH fuels AS (
+    SELECT state, year, primary_fuel_type, count(DISTINCT (facility_id, unit_id)) AS units,
+           sum(gross_load_mwh) AS gross_load_mwh, sum(co2_mass_short_tons) AS co2_mass_short_tons
+    FROM (SELECT DISTINCT * FROM unit_emissions) GROUP BY ALL)
+SELECT state, year, primary_fuel_type, units, gross_load_mwh,
+       gross_load_mwh / nullif(sum(gross_load_mwh) OVER (PARTITION BY state, year), 0) AS load_share,
+       co2_mass_short_tons
+FROM fuels
+"""
+
 UNIT_YEAR_COVERAGE_SQL = """
 WITH e AS (SELECT facility_id, unit_id, year, state, count(*) AS months,
                   sum(gross_load_mwh) AS gross_load_mwh

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import after_first, before_first, part_from_right
-from tablewright.operators.ordering import rank_rows
+from tablewright.operators.ordering import number_rows, rank_rows
 from tablewright.sources.tables import read_table
 
 DUPLICATE_KEY = ["parcel_id", "filled_address", "sale_price", "sale_date", "legal_reference"]
@@ -104,6 +104,25 @@ def parcel_address_donors(sales: DataFrame) -> DataFrame:
                         F.col("b_address").alias("filled_address"))
 
 
+def resale_price_changes(cleaned: DataFrame) -> DataFrame:
+    """Every sale that follows an earlier one of its parcel: days held and price change.
+
+    ``cleaned`` is the cleaned table. Sales are numbered by parcel, date and id over the whole table
+    and joined with the number before, so a parcel with very many sales is spread over tasks.
+    """
+    order = ["parcel_id", "sale_date_converted", "unique_id"]
+    sales = number_rows(cleaned.select(*order, "sale_price"), order, "position")
+    earlier = sales.select(
+        (F.col("position") + 1).alias("position"), F.col("parcel_id").alias("previous_parcel"),
+        F.col("unique_id").alias("previous_id"), F.col("sale_price").alias("previous_price"),
+        F.col("sale_date_converted").alias("previous_date"))
+    pairs = sales.join(earlier, "position").where(F.col("parcel_id") == F.col("previous_parcel"))
+    return pairs.select(
+        "unique_id", "parcel_id", "previous_id",
+        F.datediff("sale_date_converted", "previous_date").alias("days_held"), "previous_price",
+        "sale_price", F.try_divide("sale_price", "previous_price").alias("price_ratio"))
+
+
 def vacant_flag_counts(sales: DataFrame) -> DataFrame:
     """Sales per raw vacancy flag value before recoding, smallest count first."""
     counts = sales.groupBy("sold_as_vacant").agg(F.count("sold_as_vacant").alias("sales"))
@@ -114,6 +133,10 @@ def vacant_flag_counts(sales: DataFrame) -> DataFrame:
 # Jobs over a folder of stored tables (parcel_sales)
 # ---------------------------------------------------------------------------------------------
 
+def resale_price_changes_job(spark, folder: str) -> DataFrame:
+    return resale_price_changes(clean_housing(read_table(spark, folder, "parcel_sales")))
+
+
 def housing_clean_job(spark, folder: str) -> DataFrame:
     from tablewright.session import scratch_path
     return publish_clean_housing(read_table(spark, folder, "parcel_sales"),
@@ -199,3 +222,15 @@ SELECT unique_id, parcel_id, land_use, sale_price, legal_reference,
        CASE WHEN len(op) <= 4 AND op[len(op)] <> '' THEN op[len(op)] END AS owner_split_state
 FROM parts
 """
+
+RESALE_PRICE_CHANGES_SQL = f"""
+WITH cleaned AS ({HOUSING_CLEAN_SQL}),
+paired AS (
+    SELECT unique_id, parcel_id, lag(unique_id) OVER sales AS previous_id,
+           date_diff('day', lag(sale_date_converted) OVER sales, sale_date_converted) AS days_held,
+           lag(sale_price) OVER sales AS previous_price, sale_price
+    FROM cleaned
+    WINDOW sales AS (PARTITION BY parcel_id ORDER BY sale_date_converted, unique_id))
+SELECT *, sale_price / nullif(previous_price, 0) AS price_ratio
+FROM paired WHERE previous_id IS NOT NULL
+"""

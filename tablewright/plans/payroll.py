@@ -1,5 +1,5 @@
 """Payroll: join pitcher salaries, player teams and team leagues into a roster, then total and
-compare salaries by team, role and league.
+compare salaries by team, role and league; relate salaries to pitching measures.
 
 A player on two teams counts in full for each of them. Role codes are ``lhp``/``rhp`` (relievers)
 and ``lhp-s``/``rhp-s`` (starters).
@@ -7,11 +7,14 @@ and ``lhp-s``/``rhp-s`` (starters).
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import rank_rows
-from tablewright.operators.stats import duplicate_rows, null_counts
+from tablewright.operators.stats import correlation, duplicate_rows, null_counts
+from tablewright.sources.tables import read_tables
 
 # Readable labels for the role codes, in report order.
 ROLE_LABELS = {"lhp": "Reliever (L)", "rhp": "Reliever (R)", "lhp-s": "Starter (L)",
@@ -20,6 +23,7 @@ ROLE_COLUMNS = {"lhp": "reliever_l", "lhp-s": "starter_l", "rhp": "reliever_r",
                 "rhp-s": "starter_r"}
 LEAGUES = {"American": "american", "National": "national"}
 ROSTER_COLUMNS = ["player_id", "name", "position", "salary", "team", "league"]
+MEASURES = ["salary", "spin_mean", "velocity_mean", "runs_scored"]
 
 
 def build_roster(salaries: DataFrame, player_teams: DataFrame, teams: DataFrame) -> DataFrame:
@@ -82,8 +86,55 @@ def roster_quality_profile(roster: DataFrame) -> DataFrame:
 
 
 def salary_vs_performance(salaries: DataFrame, performance: DataFrame) -> DataFrame:
-    """Spin, velocity and runs of players with a salary, beside salary in units of 100,000."""
-    joined = salaries.join(performance, "player_id", "left")
-    cols = ["player_id", "name", "salary", "spin_mean", "velocity_mean", "runs_scored"]
-    return joined.select(*cols).na.drop(subset=cols[2:]).withColumn(
-        "salary_100k", F.col("salary") / 100_000.0)
+    """Every payroll entry with a salary beside its player's spin, velocity and runs allowed.
+
+    Measures are null where the player has none. Repeated rows of either table count once.
+    """
+    entries = salaries.where(F.col("salary").isNotNull()).select(
+        "entry_id", "player_id", "player_name", "salary").dropDuplicates(["entry_id"])
+    measured = performance.select("player_id", *MEASURES[1:]).dropDuplicates(["player_id"])
+    return entries.join(measured, "player_id", "left").select(
+        "entry_id", "player_id", "player_name", *MEASURES,
+        (F.col("salary") / 100_000.0).alias("salary_100k"))
+
+
+def salary_performance_correlation(rows: DataFrame) -> DataFrame:
+    """Correlation of every two measures over the rows of :func:`salary_vs_performance`."""
+    pairs = [(a, b, *correlation(a, b)) for a, b in combinations(MEASURES, 2)]
+    totals = rows.agg(F.array(*[
+        F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), n.alias("entries"),
+                 r.alias("correlation")) for a, b, n, r in pairs]).alias("pairs"))
+    return totals.select(F.inline("pairs"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs over a folder of stored tables (pitcher_salaries, pitcher_performance)
+# ---------------------------------------------------------------------------------------------
+
+def salary_vs_performance_job(spark, folder: str) -> DataFrame:
+    return salary_vs_performance(*read_tables(spark, folder, "pitcher_salaries",
+                                              "pitcher_performance"))
+
+
+def salary_performance_correlation_job(spark, folder: str) -> DataFrame:
+    return salary_performance_correlation(salary_vs_performance_job(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ---------------------------------------------------------------------------------------------
+
+SALARY_VS_PERFORMANCE_SQL = """
+SELECT entry_id, player_id, s.player_name, salary, spin_mean, velocity_mean, runs_scored,
+       salary / 100000 AS salary_100k
+FROM (SELECT DISTINCT * FROM pitcher_salaries) s
+LEFT JOIN (SELECT DISTINCT * FROM pitcher_performance) p USING (player_id)
+WHERE salary IS NOT NULL
+"""
+
+SALARY_PERFORMANCE_CORRELATION_SQL = f"WITH entries AS ({SALARY_VS_PERFORMANCE_SQL})"
+SALARY_PERFORMANCE_CORRELATION_SQL += " UNION ALL ".join(
+    f"""
+SELECT '{a}' AS measure_a, '{b}' AS measure_b, count(*) AS entries, corr({a}, {b}) AS correlation
+FROM entries WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
+    for a, b in combinations(MEASURES, 2))

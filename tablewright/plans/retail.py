@@ -162,6 +162,28 @@ def invoice_ids(classified: DataFrame) -> DataFrame:
     return number_rows(firsts, ["first_file", "first_line"], "invoice_id")
 
 
+def customer_identity_merge(lines: DataFrame) -> DataFrame:
+    """People behind the store's customers, with invoices and sales restated per person.
+
+    Customers of one zip whose names and address differ only in letter case or outer blanks are one
+    person, shown as the customer with the lowest id.
+    """
+    invoices = lines.groupBy(*INVOICE_KEY).agg(F.sum("cents").alias("cents"),
+                                               F.min(_arrival()).alias("arrival"))
+    customers = number_rows(
+        invoices.groupBy(*CUSTOMER_KEY).agg(F.sum("cents").alias("cents"),
+                                            F.count(F.lit(1)).alias("invoices"),
+                                            F.min("arrival").alias("arrival")),
+        ["arrival"], "cust_id")
+    same = [F.lower(F.trim(c)).alias(f"same_{c}") for c in ("first", "last", "address")]
+    people = customers.groupBy("zip", *same).agg(
+        F.min("cust_id").alias("cust_id"),
+        *[F.min_by(c, "cust_id").alias(c) for c in ("first", "last", "address")],
+        F.count(F.lit(1)).alias("entries"), F.sum("invoices").alias("invoices"),
+        (F.sum("cents") / 100.0).cast("double").alias("total_sales"))
+    return people.select("cust_id", *CUSTOMER_KEY, "entries", "invoices", "total_sales")
+
+
 def last_month(lines: DataFrame) -> DataFrame:
     """One row: the latest (year, month) that has an invoice."""
     return lines.agg(F.max(F.struct("year", "month")).alias("_m")).select(
@@ -511,6 +533,11 @@ def approx_monthly_distinct_counts_job(spark, folder: str) -> DataFrame:
     return approx_monthly_distinct_counts(lines)
 
 
+def customer_identity_merge_job(spark, folder: str) -> DataFrame:
+    lines, _ = _lines(spark, folder)
+    return customer_identity_merge(lines)
+
+
 def feed_constraint_counts_job(spark, folder: str) -> DataFrame:
     return feed_constraint_counts(*_inputs(spark, folder))
 
@@ -626,6 +653,19 @@ SELECT first, last, address, zip, max(invoice_id) AS invoice_id,
 FROM ids GROUP BY first, last, address, zip
 """
 
+CUSTOMER_IDENTITY_MERGE_SQL = STORE_LINES_SQL + """
+, customers AS (
+    SELECT first, last, address, zip, sum(cents) AS cents, count(DISTINCT invoice_ts) AS invoices,
+           row_number() OVER (ORDER BY min((source_file, line_no))) AS cust_id
+    FROM lines GROUP BY first, last, address, zip)
+SELECT min(cust_id) AS cust_id, arg_min(first, cust_id) AS first, arg_min(last, cust_id) AS last,
+       arg_min(address, cust_id) AS address, zip, count(*) AS entries,
+       CAST(sum(invoices) AS BIGINT) AS invoices, CAST(sum(cents) AS DOUBLE) / 100 AS total_sales
+FROM customers
+GROUP BY zip, lower(trim(customers.first)), lower(trim(customers.last)),
+         lower(trim(customers.address))
+"""
+
 UNSOLD_IN_WEAKEST_STATE_SQL = STORE_LINES_SQL + _LAST_MONTH_SQL + """
 , recent AS (SELECT l.*, h.state_id AS home_state FROM lines l JOIN lm USING (year, month)
              LEFT JOIN homes h USING (zip)),

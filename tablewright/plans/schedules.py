@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import count_from_text
+from tablewright.functions.text import clean_name, count_from_text
+from tablewright.operators.stats import correlation
 from tablewright.sources.csv_files import write_csv
 from tablewright.sources.html_tables import cell_after, extract_tables
 from tablewright.sources.tables import read_table
@@ -212,6 +213,97 @@ def advantage_by_elevation(games: DataFrame, venues: DataFrame,
         "league", "team", "season", "advantage", "elevation_ft")
 
 
+def matchup_home_edge(games: DataFrame, venues: DataFrame) -> DataFrame:
+    """Each team's home and away results against every opponent, and the difference in win share.
+
+    Opponents written as team names get the code of the one team with that name in the season.
+    """
+    g = win_loss(games)
+    home, away = F.col("home"), ~F.col("home")
+    record = g.groupBy("league", "season", "team", "opponent").agg(
+        F.count_if(home & F.col("win")).alias("home_wins"),
+        F.count_if(home & F.col("loss")).alias("home_losses"),
+        F.count_if(away & F.col("win")).alias("away_wins"),
+        F.count_if(away & F.col("loss")).alias("away_losses"))
+    codes = venues.groupBy("league", "season", F.col("team_name").alias("opponent")).agg(
+        F.when(F.min("team") == F.max("team"), F.min("team")).alias("code"))
+    edge = (_share(F.col("home_wins"), F.col("home_losses"))
+            - _share(F.col("away_wins"), F.col("away_losses")))
+    return record.join(codes, ["league", "season", "opponent"], "left").select(
+        "league", "season", "team", "opponent",
+        F.when(F.col("league") == "MLB", F.col("opponent")).otherwise(F.col("code")).alias(
+            "opponent_team"),
+        "home_wins", "home_losses", "away_wins", "away_losses", edge.alias("edge"))
+
+
+def home_advantage_drivers(games: DataFrame, venues: DataFrame) -> DataFrame:
+    """Per league and season, how home advantage goes with full stadiums and with high venues."""
+    leagues = ("MLB", "NBA", "NHL")
+    teams = stadium_fill_rate(games, venues, leagues).join(
+        advantage_by_elevation(games, venues, leagues).drop("advantage"), PAGE_COLUMNS)
+    fill_teams, fill = correlation("advantage", "fill_pct")
+    elevation_teams, elevation = correlation("advantage", "elevation_ft")
+    return teams.groupBy("league", "season").agg(
+        fill_teams.alias("fill_teams"), fill.alias("fill_correlation"),
+        elevation_teams.alias("elevation_teams"), elevation.alias("elevation_correlation"))
+
+
+def schedule_column_profile(raw_rows: DataFrame) -> DataFrame:
+    """Headings of the stored tables per league, season and position, under clean column names.
+
+    ``raw_rows`` are those of :func:`raw_schedule_rows`. ``collides`` tells whether another position
+    of the same page has the same clean name, ``filled`` counts non-empty cells below the heading.
+    """
+    on_team_page = F.col("team").isNotNull()
+    rows = raw_rows.where(F.col("error").isNull()).withColumns({
+        "page_table": F.when(on_team_page, _game_table_id()).otherwise(ATTENDANCE_TABLE),
+        "heading_row": F.when(on_team_page & (F.col("league") == "NFL"), 1).otherwise(0)})
+    names = F.transform("cells", lambda heading, i: clean_name(heading, i))
+    headings = rows.where(F.col("row_no") == F.col("heading_row")).withColumn("names", names).select(
+        "page_id", "league", "season", "page_table", "names",
+        F.posexplode("cells").alias("position", "heading"))
+    headings = headings.withColumn("column_name", F.get("names", "position"))
+    headings = headings.withColumn("collides", F.expr(
+        "size(filter(names, name -> name = column_name)) > 1")).drop("names")
+    filled = (rows.where(F.col("row_no") > F.col("heading_row"))
+              .select("page_id", F.posexplode("cells").alias("position", "cell"))
+              .groupBy("page_id", "position").agg(F.count_if(F.col("cell") != "").alias("filled")))
+    return headings.join(filled, ["page_id", "position"], "left").groupBy(
+        "league", "season", "page_table", "position", "heading", "column_name").agg(
+        F.max("collides").alias("collides"), F.count(F.lit(1)).alias("pages"),
+        F.coalesce(F.sum("filled"), F.lit(0)).alias("filled")).select(
+        "league", "season", "page_table", "position", "heading", "column_name", "collides",
+        "pages", "filled")
+
+
+def attendance_cell_audit(raw_rows: DataFrame, games: DataFrame, venues: DataFrame) -> DataFrame:
+    """What became of every weekly attendance cell: the first outcome that fits of 'surplus' (beyond
+    the headings), 'blank', 'bye', 'unreadable', 'game' and 'no_game'."""
+    rows = raw_rows.where(F.col("error").isNull() & (F.col("league") == "NFL")
+                          & F.col("team").isNull())
+    heads = rows.where(F.col("row_no") == 0).select("page_id", F.col("cells").alias("names"))
+    name_at = F.array_position("names", F.lit("Tm")).cast("int")
+    cells = rows.where(F.col("row_no") > 0).join(heads, "page_id").select(
+        "page_id", "season", "row_no", "names",
+        F.when(name_at > 0, F.get("cells", name_at - 1)).alias("team_name"),
+        F.posexplode("cells").alias("position", "cell"))
+    heading = F.get("names", "position")
+    surplus = F.col("position") >= F.size("names")
+    cells = cells.where(surplus | heading.rlike("^Week [0-9]+$")).withColumns({
+        "surplus": surplus,
+        "week": F.regexp_extract(heading, "([0-9]+)$", 1).try_cast("int")}).drop("names")
+    played = nfl_team_names(games, venues).where("name is not null and week is not null").select(
+        F.col("name").alias("team_name"), "season", "week", F.lit(True).alias("played")).distinct()
+    digits = F.regexp_replace("cell", ",", "")
+    outcome = (F.when(F.col("surplus"), "surplus").when(F.col("cell") == "", "blank")
+               .when(F.col("cell") == "Bye", "bye").when(~digits.rlike("^[0-9]+$"), "unreadable")
+               .when(F.col("played"), "game").otherwise("no_game"))
+    return cells.join(played, ["team_name", "season", "week"], "left").select(
+        "page_id", "season", "row_no", "position", "team_name", "week", "cell",
+        outcome.alias("outcome"),
+        F.when(outcome.isin("game", "no_game"), digits.try_cast("bigint")).alias("attendance"))
+
+
 def weekly_attendance(pages: DataFrame) -> DataFrame:
     """Season attendance pages unpivoted to (team name, season, week, attendance).
 
@@ -239,14 +331,18 @@ def weekly_attendance(pages: DataFrame) -> DataFrame:
         F.min_by("attendance", "page_id").alias("attendance"))
 
 
-def nfl_games_with_attendance(games: DataFrame, venues: DataFrame,
-                              attendance: DataFrame) -> DataFrame:
-    """NFL games with the week's attendance, matched through the team's name on its page."""
+def nfl_team_names(games: DataFrame, venues: DataFrame) -> DataFrame:
+    """NFL games with ``name``, the team's name on its page."""
     nfl = games.where(F.col("league") == "NFL").drop("attendance")
     names = venues.where(F.col("league") == "NFL").groupBy("team", "season").agg(
         F.min_by("team_name", "page_id").alias("name"))
-    named = nfl.join(names, ["team", "season"], "left")
-    out = named.join(attendance, ["name", "season", "week"], "left")
+    return nfl.join(names, ["team", "season"], "left")
+
+
+def nfl_games_with_attendance(games: DataFrame, venues: DataFrame,
+                              attendance: DataFrame) -> DataFrame:
+    """NFL games with the week's attendance, matched through the team's name on its page."""
+    out = nfl_team_names(games, venues).join(attendance, ["name", "season", "week"], "left")
     return out.select("team", "season", "week", "home", "result", "opponent", "attendance")
 
 
@@ -302,6 +398,26 @@ def advantage_by_elevation_job(spark, folder: str) -> DataFrame:
     return advantage_by_elevation(games, venues)
 
 
+def matchup_home_edge_job(spark, folder: str) -> DataFrame:
+    games, venues = _games_and_venues(spark, folder)
+    return matchup_home_edge(games, venues)
+
+
+def home_advantage_drivers_job(spark, folder: str) -> DataFrame:
+    games, venues = _games_and_venues(spark, folder)
+    return home_advantage_drivers(games, venues)
+
+
+def schedule_column_profile_job(spark, folder: str) -> DataFrame:
+    return schedule_column_profile(raw_schedule_rows(_pages(spark, folder)).persist())
+
+
+def attendance_cell_audit_job(spark, folder: str) -> DataFrame:
+    season_pages = _pages(spark, folder).where((F.col("league") == "NFL") & F.col("team").isNull())
+    games, venues = _games_and_venues(spark, folder)
+    return attendance_cell_audit(raw_schedule_rows(season_pages).persist(), games, venues)
+
+
 def nfl_games_with_attendance_job(spark, folder: str) -> DataFrame:
     pages = _pages(spark, folder)
     tables = _team_tables(pages).persist()

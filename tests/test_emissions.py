@@ -85,3 +85,8 @@ def test_locate_and_profile_match_reference_sql(spark, sf001):
 def test_unit_year_coverage_agrees_with_sql(spark, sf001):
     assert_same_as_sql(emissions.unit_year_coverage_job(spark, sf001), sf001,
                        emissions.UNIT_YEAR_COVERAGE_SQL)
+
+
+def test_fuel_mix_trend_matches_reference_sql(spark, sf001):
+    assert_same_as_sql(emissions.fuel_mix_trend(read_table(spark, sf001, "unit_emissions")), sf001,
+                       emissions.FUEL_MIX_TREND_SQL)

@@ -73,3 +73,10 @@ def test_clean_keeps_one_row_per_group(spark, sf001, tmp_path):
 def test_clean_matches_reference_sql(spark, sf001):
     assert_same_as_sql(housing.clean_housing(read_table(spark, sf001, "parcel_sales")), sf001,
                        housing.HOUSING_CLEAN_SQL)
+
+
+def test_resale_price_changes_match_reference_sql(spark, sf001):
+    cleaned = housing.clean_housing(read_table(spark, sf001, "parcel_sales"))
+    changes = housing.resale_price_changes(cleaned)
+    assert_same_as_sql(changes, sf001, housing.RESALE_PRICE_CHANGES_SQL)
+    assert changes.count() == cleaned.count() - cleaned.select("parcel_id").distinct().count()

@@ -1,5 +1,7 @@
 """Payroll roster and salary summaries on a hand-made roster."""
 
+from helpers import assert_same_as_sql
+from tablewright.operators.stats import correlation
 from tablewright.plans import payroll
 
 
@@ -42,3 +44,22 @@ def test_floor_counts_and_profiles(spark):
     prof = {r.column_name: (r.nulls, r.duplicate_rows)
             for r in payroll.roster_quality_profile(roster).collect()}
     assert prof["salary"] == (1, 0) and prof["team"] == (1, 0)
+
+
+def test_salaries_and_measures_match_reference_sql(spark, sf001):
+    assert_same_as_sql(payroll.salary_vs_performance_job(spark, sf001), sf001,
+                       payroll.SALARY_VS_PERFORMANCE_SQL)
+    assert_same_as_sql(payroll.salary_performance_correlation_job(spark, sf001), sf001,
+                       payroll.SALARY_PERFORMANCE_CORRELATION_SQL)
+
+
+def test_correlation_needs_two_rows_and_varying_measures(spark):
+    nan = float("nan")
+    rows = spark.createDataFrame(
+        [("rising", 1.0, 2.0), ("rising", 2.0, 4.0), ("rising", nan, 9.0), ("rising", 3.0, None),
+         ("single", 1.0, 1.0), ("constant", 1.0, 5.0), ("constant", 2.0, 5.0)],
+        "kind string, a double, b double")
+    n, r = correlation("a", "b")
+    out = {x.kind: (x.n, x.r) for x in rows.groupBy("kind").agg(n.alias("n"), r.alias("r")).collect()}
+    assert out["rising"][0] == 2 and abs(out["rising"][1] - 1) < 1e-12
+    assert out["single"] == (1, None) and out["constant"] == (2, None)

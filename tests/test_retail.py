@@ -133,6 +133,9 @@ REPORTS = [
     ("unsold_in_weakest_state",
      lambda c, p: retail.unsold_in_weakest_state(retail.loaded_lines(c), retail.zip_homes(c), p),
      retail.UNSOLD_IN_WEAKEST_STATE_SQL),
+    ("customer_identity_merge",
+     lambda c, p: retail.customer_identity_merge(retail.loaded_lines(c)),
+     retail.CUSTOMER_IDENTITY_MERGE_SQL),
     ("state_month_sales",
      lambda c, p: retail.state_month_sales(retail.loaded_lines(c), retail.zip_homes(c)),
      retail.STATE_MONTH_SALES_SQL),
@@ -200,3 +203,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert outs[0] == outs[1]
+
+
+def test_letter_case_and_outer_blanks_do_not_make_new_people(spark, masters):
+    # Invented customers for the test.
+    rows = [("Ada", "1 Elm St", 3), (" ADA", "1 elm st ", 2), ("Ada", "1  Elm St", 1)]
+    lines = spark.createDataFrame(
+        [("f", n, first, "Lee", address, "10001", dt.datetime(2020, 1, n), 150)
+         for first, address, n in rows],
+        "source_file string, line_no bigint, first string, last string, address string, "
+        "zip string, invoice_ts timestamp_ntz, cents bigint")
+    out = sorted(map(tuple, retail.customer_identity_merge(lines).collect()))
+    assert out == [(1, "Ada", "Lee", "1  Elm St", "10001", 1, 1, 1.5),
+                   (2, " ADA", "Lee", "1 elm st ", "10001", 2, 2, 3.0)]

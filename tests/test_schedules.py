@@ -113,3 +113,67 @@ def test_a_page_with_an_empty_table_gives_no_rows(spark):
         "page_id long, league string, team string, season int, http_status int, html string")
     rows = schedules.raw_schedule_rows(pages.repartition(2, "page_id")).collect()
     assert [(r.page_id, r.cells, r.error) for r in rows] == [(2, ["1"], None)]
+
+
+RAW = ("page_id bigint, league string, team string, season int, row_no int, cells array<string>, "
+       "error string")
+GAMES = ("league string, team string, season int, home boolean, result string, opponent string, "
+         "week int, attendance bigint")
+VENUES = ("page_id bigint, league string, team string, season int, team_name string, "
+          "capacity bigint, elevation_ft bigint")
+
+
+def test_every_attendance_cell_has_one_outcome(spark):
+    # Invented team and figures for the test.
+    raw = spark.createDataFrame([
+        (1, "NFL", None, 2022, 0, ["Tm", "Total", *[f"Week {n}" for n in range(1, 6)]], None),
+        (1, "NFL", None, 2022, 1, ["Owls", "9", "60,000", "", "Bye", "n/a", "7", "extra"], None),
+        (2, "NFL", None, 2021, -1, None, "http_404")], RAW)
+    games = spark.createDataFrame([("NFL", "OWL", 2022, True, "W", "Elks", 1, None)], GAMES)
+    venues = spark.createDataFrame([(5, "NFL", "OWL", 2022, "Owls", None, None)], VENUES)
+    out = schedules.attendance_cell_audit(raw, games, venues).orderBy("position").collect()
+    assert [(r.position, r.week, r.outcome, r.attendance) for r in out] == [
+        (2, 1, "game", 60000), (3, 2, "blank", None), (4, 3, "bye", None),
+        (5, 4, "unreadable", None), (6, 5, "no_game", 7), (7, None, "surplus", None)]
+
+
+def test_headings_get_clean_names_and_collisions_show(spark):
+    raw = spark.createDataFrame([
+        (1, "NBA", "AAA", 2022, 0, ["Start (ET)", "", "start et", "W,L"], None),
+        (1, "NBA", "AAA", 2022, 1, ["8p", "", "x"], None),
+        (2, "NFL", "BBB", 2022, 0, ["over", "over"], None),
+        (2, "NFL", "BBB", 2022, 1, ["Week"], None)], RAW)
+    out = schedules.schedule_column_profile(raw).orderBy("league", "position").collect()
+    assert [(r.column_name, r.collides, r.pages, r.filled) for r in out] == [
+        ("start_et", True, 1, 1), ("unnamed:_1", False, 1, 0), ("start_et", True, 1, 1),
+        ("wl", False, 1, 0), ("week", False, 1, 0)]
+
+
+def test_matchups_resolve_names_that_one_team_has(spark):
+    games = spark.createDataFrame([
+        ("NBA", "AAA", 2022, True, "W", "Elks", None, None),
+        ("NBA", "AAA", 2022, False, "L", "Elks", None, None),
+        ("NBA", "AAA", 2022, True, "L", "Twins", None, None),
+        ("MLB", "CCC", 2022, False, "W", "DDD", None, None)], GAMES)
+    venues = spark.createDataFrame([
+        (1, "NBA", "ELK", 2022, "Elks", None, None), (2, "NBA", "TW1", 2022, "Twins", None, None),
+        (3, "NBA", "TW2", 2022, "Twins", None, None)], VENUES)
+    out = schedules.matchup_home_edge(games, venues).orderBy("team", "opponent").collect()
+    assert [tuple(r)[3:] for r in out] == [
+        ("Elks", "ELK", 1, 0, 0, 1, 1.0), ("Twins", None, 0, 1, 0, 0, None),
+        ("DDD", "DDD", 0, 0, 1, 0, None)]
+
+
+def test_advantage_stands_beside_its_drivers(spark):
+    # Teams that win more at home play in higher and fuller venues.
+    games, venues = [], []
+    for n, (team, results) in enumerate({"AAA": "LL", "BBB": "WL", "CCC": "WW"}.items(), 1):
+        games += [("NBA", team, 2022, True, r, "x", None, n * 100) for r in results]
+        games.append(("NBA", team, 2022, False, "L", "x", None, None))
+        venues.append((n, "NBA", team, 2022, team, 1000, n * 10))
+    games, venues = spark.createDataFrame(games, GAMES), spark.createDataFrame(venues, VENUES)
+    out = schedules.advantage_by_elevation(games, venues).orderBy("team").collect()
+    assert [(r.advantage, r.elevation_ft) for r in out] == [(0.0, 10), (0.5, 20), (1.0, 30)]
+    drivers = schedules.home_advantage_drivers(games, venues).collect()
+    assert [tuple(r) for r in drivers] == [
+        ("NBA", 2022, 3, pytest.approx(1.0), 3, pytest.approx(1.0))]
