@@ -259,8 +259,8 @@ def schedule_column_profile(raw_rows: DataFrame) -> DataFrame:
         "page_table": F.when(on_team_page, _game_table_id()).otherwise(ATTENDANCE_TABLE),
         "heading_row": F.when(on_team_page & (F.col("league") == "NFL"), 1).otherwise(0)})
     names = F.transform("cells", lambda heading, i: clean_name(heading, i))
-    headings = rows.where(F.col("row_no") == F.col("heading_row")).withColumn("names", names).select(
-        "page_id", "league", "season", "page_table", "names",
+    headings = rows.where(F.col("row_no") == F.col("heading_row")).select(
+        "page_id", "league", "season", "page_table", names.alias("names"),
         F.posexplode("cells").alias("position", "heading"))
     headings = headings.withColumn("column_name", F.get("names", "position"))
     headings = headings.withColumn("collides", F.expr(
