@@ -1,9 +1,14 @@
-"""Passages that repeat across documents, found by hashing sentences and lines.
+"""Passages that repeat an earlier text word for word, wherever they begin and end.
 
-Every text is cut at line breaks and sentence ends. The words of each unit, lower-cased and without
-punctuation, give its digest. Of the units with equal digests the earliest one, by document id and
-place, stays. The others are joined to spans where they follow each other, so that a long passage
-comes out whole, short sentences included, while a short sentence that happens to recur stays.
+A run of ``min_words`` words is repeated when the same words, lower-cased and without punctuation,
+stand at an earlier place, by document id and position. Hashing every run would cost a row per word.
+Instead each run is named after its smallest hash of a few words, its anchor, and neighbouring runs
+with the same anchor form one block. Equal runs have equal anchors, so:
+
+1. where all blocks of an anchor are equal, which is so inside long copies, blocks are compared whole;
+2. where they differ, as at the ends of a passage or around a changed word, their runs are compared.
+
+Repeated runs that overlap or touch are joined to one span.
 """
 
 from __future__ import annotations
@@ -15,17 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.text_batches import (LOWER, WHITESPACE, WordHasher, mix, powers, text_slices,
-                                          word_bounds)
+from tablewright.llm.storage import stored
+from tablewright.llm.text_batches import LOWER, WordHasher, mix, powers, text_slices, word_bounds
 from tablewright.operators.joins import small_side
 from tablewright.sources.tables import read_table
 
 MIN_WORDS = 25
+ANCHOR_WORDS = 8
 _BASE = 0xA0761D6478BD642F
 _WORD = np.zeros(256, bool)
 _WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
-_STOP = np.zeros(256, bool)
-_STOP[list(b".!?")] = True
+_CLOSING = np.zeros(256, bool)
+_CLOSING[list(b".,;:!?)]}\"'")] = True
 
 
 def _sequence_hashes(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -36,9 +42,25 @@ def _sequence_hashes(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> n
     return mix((sums[end] - sums[first]) * down[first])
 
 
-def text_units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``unit`` (0, 1, ...), ``start`` and ``stop`` (characters), ``n_words`` and
-    ``digest`` of every unit that has words."""
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the first smallest value among ``width`` values, from every place on."""
+    best, reach = np.arange(len(values)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        left, right = best[:-step], best[step:]
+        best = np.where(values[right] < values[left], right, left)
+        reach += step
+    return best
+
+
+def _blocks(docs: DataFrame, id_col: str, text_col: str, min_words: int, with_runs: bool
+            ) -> DataFrame:
+    """``id``, ``anchor`` and ``at`` (first word) of every block of runs.
+
+    With ``with_runs`` also lists of the runs' digests, ``start`` and ``stop`` (characters);
+    otherwise the block's number of words, digest, ``start`` and ``stop``.
+    """
+    anchor_words = min(ANCHOR_WORDS, min_words)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -46,32 +68,55 @@ def text_units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             for row, data, offsets in text_slices(batch, "text"):
                 lowered = LOWER[data]
                 starts, ends, first = word_bounds(_WORD[lowered], offsets)
+                if len(starts) < min_words:
+                    continue
                 rows = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-                before_space = np.concatenate((WHITESPACE[data[1:]], [True]))
-                breaks = np.flatnonzero((data == 10) | (_STOP[data] & before_space))
-                part = np.searchsorted(breaks, starts)
-                new = np.ones(len(starts), bool)
-                new[1:] = (part[1:] != part[:-1]) | (rows[1:] != rows[:-1])
-                heads = np.flatnonzero(new)
-                tails = np.concatenate((heads[1:], [len(starts)]))[:len(heads)]
-                rows = rows[heads]
-                stops = np.concatenate((breaks + 1, [len(data)]))[
-                    np.searchsorted(breaks, ends[tails - 1])]
+                words = hasher.ranges(lowered, starts, ends)
+                places = np.arange(len(words) - anchor_words + 1)
+                hashes = _sequence_hashes(words, places, places + anchor_words)
+                anchors = _smallest(hashes, min_words - anchor_words + 1)
+                runs = np.flatnonzero(rows[:len(anchors)] == rows[min_words - 1:])
+                if not len(runs):
+                    continue
+                anchors, owner = anchors[runs], rows[runs]
+                heads = np.flatnonzero(np.concatenate(
+                    ([True], (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1]))))
+                tails = np.concatenate((heads[1:], [len(runs)]))
+                # Punctuation that closes the last word belongs to the span.
+                others = np.concatenate((np.flatnonzero(~_CLOSING[data]), [len(data)]))
+                closed = np.minimum(others[np.searchsorted(others, ends)], offsets[rows + 1])
                 characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
                 origin = characters[offsets[rows]]
-                units = np.arange(len(heads)) - np.searchsorted(rows, rows)
-                digests = _sequence_hashes(hasher.ranges(lowered, starts, ends), heads, tails)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(row).take(pa.array(rows)), pa.array(units),
-                     pa.array(characters[starts[heads]] - origin),
-                     pa.array(characters[np.minimum(stops, offsets[rows + 1])] - origin),
-                     pa.array(tails - heads), pa.array(digests.view(np.int64))],
-                    ["id", "unit", "start", "stop", "n_words", "digest"])
-
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(cut, f"id {kind}, unit long, start long, stop long, n_words long, "
-                                  "digest long")
+                starts, stops = characters[starts] - origin, characters[closed] - origin
+                begin, last = runs[heads], runs[tails - 1] + min_words
+                columns = [batch.column("id").slice(row).take(pa.array(owner[heads])),
+                           pa.array(hashes[anchors[heads]].view(np.int64)),
+                           pa.array(begin - first[owner[heads]])]
+                if with_runs:
+                    borders = np.append(heads, len(runs)).astype(np.int32)
+                    digests = _sequence_hashes(words, runs, runs + min_words)
+                    columns += [pa.ListArray.from_arrays(borders, pa.array(x)) for x in (
+                        digests.view(np.int64), starts[runs], stops[runs + min_words - 1])]
+                else:
+                    digests = _sequence_hashes(words, begin, last)
+                    columns += [pa.array(x) for x in (digests.view(np.int64), starts[begin],
+                                                      stops[last - 1], last - begin)]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    source = (docs.where(F.col(id_col).isNotNull())
+              .select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    kind = "array<long>" if with_runs else "long"
+    names = ["id", "anchor", "at", "digest", "start", "stop"] + ["n_words"] * (not with_runs)
+    types = [source.schema["id"].dataType.simpleString(), "long", "long", kind, kind, kind, "long"]
+    return source.mapInArrow(cut, ", ".join(f"{n} {t}" for n, t in zip(names, types)))
+
+
+def _again(places: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
+    """The places whose ``key`` has an earlier one, with the document of the first."""
+    later = (F.col("id") != F.col("first.id")) | (F.col("at") != F.col("first.at"))
+    return places.join(small_side(firsts.select(key, "first")), key).where(later).select(
+        "id", "at", (F.col("at") + F.col("n_words")).alias("end"), "start", "stop",
+        F.col("first.id").alias("first_id"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -79,23 +124,39 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Spans to remove: ``id_col``, ``start`` and ``stop`` (0-based characters of the original
     text, end excluded), ``n_words``, and ``first_id``, where the span's beginning occurs first.
 
-    A span is a run of units that all occurred before, with ``min_words`` words or more in total.
-    Null, empty and wordless texts have no spans. Rows repeated with their id count as one document.
+    A span consists of all overlapping or touching runs of ``min_words`` words that occurred before,
+    in an earlier document or further up in the same one. Of words repeated in a loop, the first
+    round stays. Null, empty and wordless texts have no spans. Rows repeated with their id count as
+    one document.
     """
-    units = text_units(docs, id_col, text_col).where("id is not null")
-    earliest = (units.groupBy("digest", "n_words")
-                .agg(F.min(F.struct("id", "unit")).alias("first"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").drop("n"))
-    again = (units.join(small_side(earliest), ["digest", "n_words"])
-             .where((F.col("id") != F.col("first.id")) | (F.col("unit") != F.col("first.unit")))
-             .select("id", "unit", "start", "stop", "n_words", F.col("first.id").alias("first_id"))
-             .dropDuplicates(["id", "unit", "start"]))
-    in_order = Window.partitionBy("id").orderBy("unit", "start")
-    run = F.col("unit") - F.dense_rank().over(in_order)
-    return (again.withColumn("run", run).groupBy("id", "run")
+    first = F.min(F.struct("id", "at")).alias("first")
+    blocks = stored(_blocks(docs, id_col, text_col, min_words, False), "blocks")
+    anchors = stored(
+        blocks.groupBy("anchor").agg(first, F.count(F.lit(1)).alias("n"),
+                                     (F.min("digest") != F.max("digest")).alias("differ"))
+        .where("n > 1").drop("n"), "anchors")
+    whole = _again(blocks, anchors.where("not differ"), "anchor")
+
+    runs = stored(
+        _blocks(docs, id_col, text_col, min_words, True)
+        .join(small_side(anchors.where("differ").select("anchor")), "anchor", "left_semi")
+        .select("id", "at", F.posexplode(F.arrays_zip("digest", "start", "stop")))
+        .select("id", (F.col("at") + F.col("pos")).alias("at"), "col.*",
+                F.lit(min_words).alias("n_words")), "runs")
+    earliest = stored(runs.groupBy("digest").agg(first, F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").drop("n"), "repeated-runs")
+    pieces = whole.unionByName(_again(runs, earliest, "digest"))
+
+    before = Window.partitionBy("id").orderBy("at", "end")
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("at") > reached, F.lit(True)).cast("long")
+    return (pieces.withColumn("opens", opens)
+            .withColumn("span", F.sum("opens").over(before.rowsBetween(
+                Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("id", "span")
             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
-                 F.sum("n_words").alias("n_words"), F.min_by("first_id", "unit").alias("first_id"))
-            .where(F.col("n_words") >= min_words)
+                 (F.max("end") - F.min("at")).alias("n_words"),
+                 F.min_by("first_id", F.struct("at", "first_id")).alias("first_id"))
             .select(F.col("id").alias(id_col), "start", "stop", "n_words", "first_id"))
 
 

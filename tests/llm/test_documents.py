@@ -134,6 +134,36 @@ def test_repeated_passages(spark, no_docs):
     assert repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_equal_a_search_over_all_runs(spark):
+    rng = random.Random(5)
+    words = [[rng.choice(["a", "b", "c."]) + str(rng.randrange(90)) for _ in range(150)]
+             for _ in range(12)]
+    for later in range(4, 12):  # passages that begin and end anywhere, some with a changed word
+        for _ in range(2):
+            source, start, length = rng.randrange(later), rng.randrange(90), rng.randint(8, 60)
+            place = rng.randrange(90)
+            words[later][place:place + length] = words[source][start:start + length]
+        words[later][rng.randrange(150)] = "changed"
+    words += [["same"] * 80, words[3][10:60]]
+    seen, want = {}, {}
+    for i, text in enumerate(words):
+        spoken = re.findall(r"\w+", " ".join(text))
+        want[i] = set()
+        for at in range(len(spoken) - 24):
+            first = seen.setdefault(tuple(spoken[at:at + 25]), (i, at))
+            if first != (i, at):
+                want[i].update(range(at, at + 25))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(words)],
+                                 "doc_id long, text string").repartition(3)
+    got = {i: set() for i in want}
+    for r in repeated_passages(docs).collect():
+        text = " ".join(words[r.doc_id])
+        before = len(re.findall(r"\w+", text[:r.start]))
+        assert len(re.findall(r"\w+", text[r.start:r.stop])) == r.n_words >= 25
+        got[r.doc_id].update(range(before, before + r.n_words))
+    assert got == want and sum(map(bool, want.values())) > 5
+
+
 def test_shards_are_even_and_slots_gapless(spark, docs, no_docs, rows):
     got = assign_shards(docs, 4).toPandas()
     assert sorted(got["doc_id"]) == [r[0] for r in rows]
