@@ -239,3 +239,16 @@ def test_page_rules_and_reputation(spark):
         6: ("bad.org", "/1", None, "block"), 7: ("good.org", "/", None, "allow")}
     assert judge_pages(pages, outcomes.limit(0)).where("rule is null and verdict = 'block'"
                                                        ).count() == 0
+
+
+def test_hosts_without_outcomes_are_judged_by_domain_and_suffix(spark):
+    outcomes = [(f"h{i}.bad.org", 0) for i in range(8)] * 20 + [("a.good.org", 1)] * 160
+    outcomes += [(f"www.site{i}.biz", 0) for i in range(40)] * 5
+    outcomes += [(f"www.site{i}.com", 1) for i in range(40)] * 5
+    hosts = {"new.bad.org": "block", "bad.org": "block", "new.good.org": "allow",
+             "new.biz": "block", "new.com": "allow", "new.net": "allow", "h1.bad.org": "block"}
+    pages = spark.createDataFrame([(h, f"http://{h}/") for h in hosts], "page_id string, url string")
+    got = judge_pages(pages, spark.createDataFrame(outcomes, "host string, good int"), rules=())
+    rows = {r.page_id: r for r in got.collect()}
+    assert {h: r.verdict for h, r in rows.items()} == hosts
+    assert rows["new.bad.org"].reputation < 0.1 < 0.9 < rows["new.good.org"].reputation
