@@ -2,6 +2,7 @@
 
 Each stage takes all documents that the stage before kept and returns those that it keeps, with
 unchanged columns; the last one adds tokens. Stage results are written as Parquet in between.
+Rows are told apart by a key of their own, so missing and repeated document ids do no harm.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tablewright.llm.exact_dedup import RESULT_COLUMNS, exact_duplicates
 from tablewright.llm.near_dedup import near_duplicates
 from tablewright.llm.piece_tokens import encode_pieces
 from tablewright.llm.quality import fit_quality, score_quality
-from tablewright.llm.removal import without_ids
+from tablewright.llm.removal import ROW_KEY, with_row_keys, without_ids
 from tablewright.llm.storage import stored
 from tablewright.sources.tables import read_table
 
@@ -32,18 +33,23 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return exact_duplicates(docs).where("kept").drop(*RESULT_COLUMNS)
+    keyed = with_row_keys(docs).withColumn("_place", F.struct("doc_id", ROW_KEY))
+    return exact_duplicates(keyed, "_place").where("kept").drop("_place", ROW_KEY, *RESULT_COLUMNS)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return without_ids(docs, near_duplicates(docs).where("not kept").select("doc_id"), "doc_id")
+    keyed = with_row_keys(docs)
+    found = near_duplicates(keyed.withColumn("_place", F.struct("doc_id", ROW_KEY)), "_place")
+    copies = found.where("not kept").select(f"_place.{ROW_KEY}")
+    return without_ids(keyed, copies, ROW_KEY).drop(ROW_KEY)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
-    found = benchmark_overlaps(docs, read_table(spark, folder, "benchmark"))
-    return without_ids(docs, found.where("size(hits) > 0").select("doc_id"), "doc_id")
+    keyed = with_row_keys(docs)
+    found = benchmark_overlaps(keyed, read_table(spark, folder, "benchmark"), ROW_KEY)
+    return without_ids(keyed, found.where("size(hits) > 0"), ROW_KEY).drop(ROW_KEY)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

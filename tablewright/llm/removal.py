@@ -1,4 +1,4 @@
-"""Removing documents by id."""
+"""Removing documents by id, or by a key of their own where ids are missing or repeated."""
 
 from __future__ import annotations
 
@@ -9,6 +9,14 @@ from tablewright.llm.storage import stored
 from tablewright.operators.joins import small_side
 
 
+ROW_KEY = "_row"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number per row in ``ROW_KEY``, the same in every read."""
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """``docs`` without the rows whose id is in ``ids``. Null ids never match and stay."""
     gone = stored(ids.select(F.col(id_col).alias("_gone")).distinct(), "removed-ids")

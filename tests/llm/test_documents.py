@@ -12,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tablewright.llm.decontamination import benchmark_overlaps, hit_words
 from tablewright.llm.exact_dedup import exact_duplicates
 from tablewright.llm.near_dedup import near_duplicates
@@ -252,3 +253,17 @@ def test_hosts_without_outcomes_are_judged_by_domain_and_suffix(spark):
     rows = {r.page_id: r for r in got.collect()}
     assert {h: r.verdict for h, r in rows.items()} == hosts
     assert rows["new.bad.org"].reputation < 0.1 < 0.9 < rows["new.good.org"].reputation
+
+
+def test_stages_tell_rows_without_own_id_apart(spark, tmp_path):
+    text = [" ".join(f"{kind}{i}" for i in range(60)) for kind in "abc"]
+    spark.createDataFrame([(1, text[2][:200])], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame(
+        [(None, text[0]), (None, text[0]), (None, text[0] + " more"), (7, text[1]), (7, text[1]),
+         (7, text[2]), (None, text[2] + " more")], "doc_id long, text string")
+    stages = dict(corpus_pipeline.STAGES)
+    for name, left in (("exact copies", 5), ("near copies", 3), ("benchmark text", 2)):
+        docs = stages[name](spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text"] and docs.count() == left
+    assert {r.text[:2] for r in docs.collect()} == {"a0", "b0"}
