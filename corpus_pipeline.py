@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.decontamination import benchmark_overlaps
+from tablewright.llm.decontamination import WINDOW, benchmark_overlaps
 from tablewright.llm.exact_dedup import RESULT_COLUMNS, exact_duplicates
 from tablewright.llm.near_dedup import near_duplicates
 from tablewright.llm.piece_tokens import encode_pieces
@@ -46,10 +46,15 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item."""
+    """Documents that share no passage of ``WINDOW`` words with a benchmark item.
+
+    Shorter items, such as an answer of one word, also occur in texts that have nothing to do with
+    the benchmark.
+    """
     keyed = with_row_keys(docs)
     found = benchmark_overlaps(keyed, read_table(spark, folder, "benchmark"), ROW_KEY)
-    return without_ids(keyed, found.where("size(hits) > 0"), ROW_KEY).drop(ROW_KEY)
+    passages = found.where(F.exists("hits", lambda hit: hit["length"] >= WINDOW))
+    return without_ids(keyed, passages, ROW_KEY).drop(ROW_KEY)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tablewright.sources.tables import read_table
 # A word is a run of ASCII letters or digits and non-ASCII characters.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+WINDOW = 10  # words that a document and an item share at least
 _POSITION_BITS = 30  # of a packed fingerprint; the other bits hold the hash
 
 
@@ -86,7 +87,7 @@ def _windows(items: DataFrame, window: int) -> DataFrame:
 
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text", item_col: str = "item_id",
-                       item_text_col: str = "text", window: int = 10, gram: int = 5) -> DataFrame:
+                       item_text_col: str = "text", window: int = WINDOW, gram: int = 5) -> DataFrame:
     """``id_col``, ``n_words``, ``hits`` and ``items`` for every row of ``docs``.
 
     ``hits`` lists (start, length) of each run of words that equals a window of an item: ``window``

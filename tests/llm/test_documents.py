@@ -267,3 +267,13 @@ def test_stages_tell_rows_without_own_id_apart(spark, tmp_path):
         docs = stages[name](spark, docs, str(tmp_path))
         assert docs.columns == ["doc_id", "text"] and docs.count() == left
     assert {r.text[:2] for r in docs.collect()} == {"a0", "b0"}
+
+
+def test_short_benchmark_items_remove_no_documents(spark, tmp_path):
+    long_item = " ".join(f"q{i}" for i in range(12))
+    spark.createDataFrame([(1, "the"), (2, long_item)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "the clean text"), (2, f"the {long_item}")],
+                                 "doc_id long, text string")
+    left = corpus_pipeline.without_benchmark_text(spark, docs, str(tmp_path))
+    assert [r.doc_id for r in left.collect()] == [1]
