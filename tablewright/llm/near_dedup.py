@@ -37,6 +37,7 @@ SKETCH_WORDS = 8  # 512 bits
 # Bits that may differ between the sketches of two linked sets: six standard deviations above the
 # mean at a similarity of 0.8.
 SKETCH_SLACK = 92
+SKETCH_LEAST = 50  # shingles; one of a smaller set fills many bins, so more bits may differ
 PARITY_WORDS = 32  # 2048 bits, nearly exact for texts of up to some thousand words
 
 
@@ -129,7 +130,8 @@ def _could_link(percent: int) -> Column:
     # At this similarity, at most this share of both sets' elements is in one set only.
     apart = _differing_bits("parity", PARITY_WORDS) * (100 + percent)
     return ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-            & (_differing_bits("sketch", SKETCH_WORDS) <= SKETCH_SLACK)
+            & ((F.least("n_a", "n_b") < SKETCH_LEAST)
+               | (_differing_bits("sketch", SKETCH_WORDS) <= SKETCH_SLACK))
             & (apart <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
 
 

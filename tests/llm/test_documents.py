@@ -97,6 +97,13 @@ def test_near_duplicates(docs, no_docs, rows, percent):
         assert near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_of_a_few_words(spark):
+    texts = [" ".join(f"{i}w{k}" for k in range(n)) for i in range(600) for n in (9, 8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(1200)}  # 4 of 5 word sequences in common
+
+
 def test_benchmark_overlaps(spark, docs, no_docs, rows):
     items = [(0, " ".join(rows[0][1].split()[:14])), (1, "ONE"), (2, None), (3, "..."),
              (4, rows[1][1] + " and more"), (4, rows[1][1] + " and more"), (5, "two words")]
