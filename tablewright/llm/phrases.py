@@ -5,15 +5,18 @@ shard on. A pair of words joins as soon as both have reached the threshold, and
 both of their pairs have; each then takes part in one full cycle of shards, so that its count is exact
 whenever it joined. Lengths are thus counted side by side in the same scans.
 
-Which phrases have reached the threshold is told to the tasks as bitmaps of a fixed size. A phrase that
-shares its bit with another joins too early and is sorted out in the end. Bits are never unset: a
-phrase that could join in the visit to a shard one cycle ago has been counted there.
+Scans write 64-bit keys and counts. Which phrases have reached the threshold is told to the next scan as
+bitmaps of a fixed size. A phrase that shares its bit with others may join too early and is sorted out
+in the end. Bits are never unset: a phrase that could join in the visit to a shard one cycle ago has
+been counted there. A last scan spells out the phrases that are frequent.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -24,177 +27,231 @@ from pyspark.sql import functions as F
 from tablewright.llm.storage import stored
 from tablewright.llm.text_batches import LOWER, WordHasher, mix, text_slices, word_bounds
 from tablewright.operators.joins import small_side
-from tablewright.session import scratch_path
 from tablewright.sources.tables import read_table
 
 SHARDS = 3
-BITMAP_BITS = 1 << 26
+SLOTS = 1 << 25  # of the bitmaps
 NO_LANGUAGE = "und"
+_PIECE = 1 << 15  # slots that travel together
+_HELD = 1 << 20  # keys that a task merges before it writes them
 _BREAK = np.zeros(256, bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
 _GAP = _BREAK.copy()
 _GAP[list(b" \t")] = True
-_COUNTS = "size int, a long, b long, c long, lang string, word string, n long"
-_SPELLING, _TOTAL = 0, -1  # in place of a phrase's size
 
 
-def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slots = keys & np.uint64(BITMAP_BITS - 1)
-    return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+def _keys(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Keys of phrases: a hash whose last two bits hold the number of words."""
+    return hashes & np.uint64(2**64 - 4) | np.uint64(size)
 
 
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
+def _joint(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+    return _keys(mix(first * np.uint64(0x9E3779B97F4A7C15) + second), size)
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of one occurrence of every key, and its number of occurrences."""
-    _, places, counts = np.unique(keys, return_index=True, return_counts=True)
-    return places, counts
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(2) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def _rows(size: int, counts: np.ndarray, *columns: np.ndarray, lang=None, word=None
-          ) -> pa.RecordBatch:
-    blank = pa.nulls(len(counts), pa.string())
-    numbers = [pa.array(c.view(np.int64)) for c in columns]
-    numbers += [pa.nulls(len(counts), pa.int64())] * (3 - len(columns))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(counts), size, np.int32)), *numbers,
-         blank if lang is None else pa.array(lang, pa.string()),
-         blank if word is None else pa.array(word, pa.string()), pa.array(counts.astype(np.int64))],
-        ["size", "a", "b", "c", "lang", "word", "n"])
+def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = _slots(keys)
+    return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+
+
+@dataclass
+class _Words:
+    """The words of some texts: keys (of the language and the word), rows, and bytes in ``data``."""
+
+    keys: np.ndarray
+    rows: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    joined: np.ndarray  # whether the next word follows in the same piece of text
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """First words and keys of all pairs."""
+        at = np.flatnonzero(self.joined)
+        return at, _joint(self.keys[at], self.keys[at + 1], 2)
+
+    def triples(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First words and keys of all runs of three words, and the keys of both pairs inside."""
+        at = np.flatnonzero(self.joined[:-1] & self.joined[1:])
+        first = _joint(self.keys[at], self.keys[at + 1], 2)
+        second = _joint(self.keys[at + 1], self.keys[at + 2], 2)
+        return at, _joint(first, self.keys[at + 2], 3), first, second
+
+    def spelling(self, first: int, size: int) -> str:
+        return b" ".join([self.data[self.starts[i]:self.ends[i]].tobytes()
+                          for i in range(first, first + size)]).decode()
+
+
+def _read_words(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple[list[str], _Words]]:
+    """The languages and words of runs of texts."""
+    for start, data, offsets in text_slices(batch, "text"):
+        langs = batch.column("lang").slice(start, len(offsets) - 1).to_pylist()
+        lowered = LOWER[data]
+        starts, ends, first = word_bounds(~_GAP[lowered], offsets)
+        salts = {lang: int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
+                 for lang in set(langs)}
+        rows = np.repeat(np.arange(len(langs)), np.diff(first))
+        salt = np.array([salts[lang] for lang in langs], np.uint64)[rows]
+        piece = np.concatenate(([0], np.cumsum(_BREAK[lowered])))[starts]
+        joined = (piece[1:] == piece[:-1]) & (rows[1:] == rows[:-1])
+        yield langs, _Words(_keys(mix(hasher.ranges(lowered, starts, ends) ^ salt), 1), rows, lowered,
+                            starts, ends, np.append(joined, False)[:len(rows)])
 
 
-class _Visit:
-    """What one scan of a shard counts: bitmaps of now and of one cycle ago, by phrase length."""
+def _merged(counts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of keys, added up over a task as far as memory allows."""
+    keys, sums, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
 
-    def __init__(self, cycle: int, now: dict[int, np.ndarray], before: dict[int, np.ndarray]):
-        self.cycle, self.now, self.before = cycle, now, before
+    def merge() -> tuple[np.ndarray, np.ndarray]:
+        every, place = np.unique(np.concatenate([keys, *waiting]), return_inverse=True)
+        ones = np.ones(len(place) - len(keys), np.int64)
+        return every, np.bincount(place, np.concatenate((sums, ones)), len(every)).astype(np.int64)
 
-    def _joins(self, size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Whether both parts (of ``size`` words) are frequent now and weren't one cycle ago."""
-        if size not in self.now:
-            return np.zeros(len(first), bool)
-        frequent = _has(self.now[size], first) & _has(self.now[size], second)
-        if size in self.before:
-            frequent &= ~(_has(self.before[size], first) & _has(self.before[size], second))
-        return frequent
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums)],
+                                          ["key", "n"])
 
-    def count(self, data: np.ndarray, offsets: np.ndarray, langs: list[str], hasher: WordHasher
-              ) -> Iterator[pa.RecordBatch]:
-        lowered = LOWER[data]
-        starts, ends, first = word_bounds(~_GAP[lowered], offsets)
-        if not len(starts):
-            return
-        names, lang = np.unique(np.array(langs, object), return_inverse=True)
-        salts = np.array([int.from_bytes(hashlib.blake2b(n.encode(), digest_size=8).digest())
-                          for n in names], np.uint64)
-        rows = np.repeat(np.arange(len(langs)), np.diff(first))
-        words = mix(hasher.ranges(lowered, starts, ends) ^ salts[lang[rows]])
-        if self.cycle == 0:
-            yield _rows(_TOTAL, np.bincount(lang[rows], minlength=len(names)), lang=names)
-            places, counts = _distinct(words)
-            yield _rows(1, counts, words[places])
-        elif self.cycle == 1:
-            places = np.flatnonzero(_has(self.now[1], words))
-            places = places[_distinct(words[places])[0]]
-            spelt = [lowered[a:b].tobytes().decode() for a, b in zip(starts[places], ends[places])]
-            yield _rows(_SPELLING, np.zeros(len(places)), words[places],
-                        lang=names[lang[rows[places]]], word=spelt)
+    for found in counts:
+        waiting.append(found)
+        if sum(map(len, waiting)) > _HELD:
+            keys, sums = merge()
+            waiting = []
+            if len(keys) > _HELD:
+                yield batch()
+                keys, sums = keys[:0], sums[:0]
+    keys, sums = merge()
+    yield batch()
 
-        piece = np.concatenate(([0], np.cumsum(_BREAK[lowered])))[starts]
-        joined = (piece[1:] == piece[:-1]) & (rows[1:] == rows[:-1])
-        at = np.flatnonzero(joined)
-        at = at[self._joins(1, words[at], words[at + 1])]
-        places, counts = _distinct(_pair_keys(words[at], words[at + 1]))
-        at = at[places]
-        yield _rows(2, counts, words[at], words[at + 1])
-        if 2 in self.now:
-            at = np.flatnonzero(joined[1:] & joined[:-1])
-            pairs = _pair_keys(words[:-1], words[1:])
-            at = at[self._joins(2, pairs[at], pairs[at + 1])]
-            places, counts = _distinct(_pair_keys(pairs[at], words[at + 2]))
-            at = at[places]
-            yield _rows(3, counts, words[at], words[at + 1], words[at + 2])
-
-
-def _scan(shard: DataFrame, visit: _Visit) -> DataFrame:
-    """All counts of one visit to a shard, summed."""
-    shared = shard.sparkSession.sparkContext.broadcast(visit)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(texts: DataFrame, first_cycle: bool, now: dict[int, np.ndarray],
+          before: dict[int, np.ndarray]) -> DataFrame:
+    """``key`` and ``n`` of all phrases that a visit to a shard counts.
+
+    ``now`` and ``before`` have the bitmaps of frequent words (1) and pairs (2) at the time of this
+    visit and of the one a cycle ago.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((now, before))
+
+    def joins(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether both parts are frequent now and weren't one cycle ago."""
+        inside, earlier = (
+            _has(bitmaps[size], first) & _has(bitmaps[size], second) if bitmaps
+            else np.zeros(len(first), bool) for bitmaps in shared.value)
+        return inside & ~earlier
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         hasher = WordHasher()
         for batch in batches:
-            for start, data, offsets in text_slices(batch, "text"):
-                langs = batch.column("lang").slice(start, len(offsets) - 1).to_pylist()
-                yield from shared.value.count(data, offsets, langs, hasher)
-
-    counts = shard.select("lang", "text").mapInArrow(count, _COUNTS).groupBy(
-        "size", "a", "b", "c", "lang", "word").agg(F.sum("n").alias("n"))
-    return stored(counts, "phrase-counts")
+            for _, words in _read_words(batch, hasher):
+                if first_cycle:
+                    yield words.keys
+                at, pairs = words.pairs()
+                yield pairs[joins(1, words.keys[at], words.keys[at + 1])]
+                _, triples, first, second = words.triples()
+                yield triples[joins(2, first, second)]
 
+    piece = F.shiftrightunsigned("key", 2).bitwiseAND(F.lit(SLOTS - 1)) / _PIECE
+    counts = texts.select("lang", "text").mapInArrow(
+        lambda batches: _merged(occurrences(batches)), "key long, n long")
+    # Keys of neighbouring slots stay together, for _add_counts.
+    return stored(counts.withColumn("piece", piece.cast("int")).repartition("piece")
+                  .groupBy("piece", "key").agg(F.sum("n").alias("n")).drop("piece"), "phrase-counts")
 
-def _summed(visits: list[DataFrame], size: int, min_count: int) -> DataFrame:
-    """Phrases of ``size`` words that reach ``min_count`` in all given visits together."""
-    keys = ["a", "b", "c"][:size]
-    every = reduce(DataFrame.unionByName, [v.where(F.col("size") == size) for v in visits])
-    return every.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
+def _add_counts(totals: dict[int, np.ndarray], visit: DataFrame) -> None:
+    """Add the counts of words and pairs to the totals per slot, which end at 255."""
 
-def _bitmap(phrases: DataFrame, size: int) -> np.ndarray:
-    """The phrases' bits. Its size is fixed, so the driver can hold it at any input size."""
+    def add(total: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> None:
+        slots, place = np.unique(slots, return_inverse=True)
+        total[slots] = np.minimum(total[slots] + np.bincount(place, counts), 255)
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {size: np.zeros(SLOTS, np.uint8) for size in totals}
         for batch in batches:
-            keys = [batch.column(i).to_numpy().view(np.uint64) for i in range(size)]
-            key = keys[0] if size == 1 else _pair_keys(*keys)
-            slot = (key & np.uint64(BITMAP_BITS - 1)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(slot)], ["slot"])
-
-    place = F.col("slot") + 1  # bitmap functions count from 1
-    pieces = (phrases.select(*["a", "b"][:size]).mapInArrow(slots, "slot long")
-              .groupBy(F.bitmap_bucket_number(place).alias("piece"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for row in pieces:
-        start = (row["piece"] - 1) * len(row["bits"])
-        bitmap[start:start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            counts = batch.column("n").to_numpy()
+            for size, total in sums.items():
+                here = (keys & np.uint64(3)) == size
+                add(total, _slots(keys[here]), counts[here])
+        for size, total in sums.items():
+            pieces = total.reshape(-1, _PIECE)
+            used = np.flatnonzero(pieces.any(axis=1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(used), size, np.int32)), pa.array(used),
+                 pa.array([zlib.compress(pieces[i].tobytes(), 1) for i in used], pa.binary())],
+                ["size", "piece", "counts"])
+
+    for row in visit.mapInArrow(count, "size int, piece long, counts binary").toLocalIterator():
+        part = totals[row["size"]][row["piece"] * _PIECE:(row["piece"] + 1) * _PIECE]
+        more = np.frombuffer(zlib.decompress(row["counts"]), np.uint8)
+        part[:] = np.minimum(part.astype(np.int64) + more, 255)
+
+
+def _spelt(texts: DataFrame, frequent: dict[int, np.ndarray]) -> DataFrame:
+    """``lang``, ``phrase`` and ``key`` of all phrases whose parts are frequent, with the keys of the
+    parts: ``head`` and ``rest`` before and after the first word, ``body`` and ``last`` around the last
+    cut. A row without a key has the number ``n`` of a language's words."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    names = ["lang", "phrase", "key", "head", "rest", "body", "last", "n"]
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, seen, bitmaps = WordHasher(), np.zeros(0, np.uint64), shared.value
+        for batch in batches:
+            for langs, words in _read_words(batch, hasher):
+                rows = [(lang, None, None, None, None, None, None, int(n))
+                        for lang, n in zip(langs, np.bincount(words.rows, minlength=len(langs)))]
+                at, pairs = words.pairs()
+                sides = words.keys[at], words.keys[at + 1]
+                inside = _has(bitmaps[2], pairs) & _has(bitmaps[1], sides[0]) & _has(bitmaps[1], sides[1])
+                found = [(2, at[inside], pairs[inside], *[s[inside] for s in (*sides, *sides)])]
+                at, triples, first, second = words.triples()
+                inside = _has(bitmaps[2], first) & _has(bitmaps[2], second)
+                found.append((3, at[inside], triples[inside], *[s[inside] for s in (
+                    words.keys[at], second, first, words.keys[np.minimum(at + 2, len(words.keys) - 1)])]))
+                for size, at, keys, *parts in found:
+                    fresh = np.unique(keys, return_index=True)[1]
+                    fresh = fresh[~np.isin(keys[fresh], seen)]
+                    seen = np.concatenate((seen if len(seen) < 2 * _HELD else seen[:0], keys[fresh]))
+                    columns = [c[fresh].view(np.int64).tolist() for c in (keys, *parts)]
+                    rows += [(langs[words.rows[i]], words.spelling(i, size), *numbers, None)
+                             for i, *numbers in zip(at[fresh].tolist(), *columns)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, pa.string() if i < 2 else pa.int64())
+                     for i, column in enumerate(zip(*rows))], names)
+
+    return texts.select("lang", "text").mapInArrow(
+        spell, "lang string, phrase string, " + ", ".join(f"{name} long" for name in names[2:]))
 
 
 def count_phrases(docs: DataFrame, text_col: str, lang_col: str, min_count: int, shards: int = SHARDS
-                  ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Words (with language and spelling), pairs and triples of words that occur at least
-    ``min_count`` times, and the number of words per language."""
-    spark = docs.sparkSession
-    path = scratch_path(spark, "text-shards")
+                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Counts (``key``, ``n``) of all phrases of one to three words that occur ``min_count`` times or
+    more, the spelling and parts of those of two and three words, and every language's words."""
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                         F.col(text_col).alias("text")).where("text != ''")
-    texts = texts.withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int"))
-    texts.write.partitionBy("shard").parquet(path)
-    texts = spark.read.schema(texts.schema).parquet(path)
-
+    shard = F.pmod(F.xxhash64("text"), F.lit(shards))
+    totals = {size: np.zeros(SLOTS, np.uint8) for size in (1, 2)}
     visits: list[DataFrame] = []
     known: list[dict[int, np.ndarray]] = []  # bitmaps at the start of every visit
-    for step in range(3 * shards):
-        now = dict(known[-1]) if known else {}
-        if 0 < step <= shards:
-            now[1] = _bitmap(_summed(visits, 1, min_count), 1)
-        if 1 < step <= 2 * shards:
-            now[2] = _bitmap(_summed(visits, 2, min_count), 2)
-        known.append(now)
-        before = known[step - shards] if step >= shards else {}
-        visits.append(_scan(texts.where(F.col("shard") == step % shards),
-                            _Visit(step // shards, now, before)))
-
-    spelt = reduce(DataFrame.unionByName, visits[shards:2 * shards]).where(
-        F.col("size") == _SPELLING).select("a", "lang", "word").distinct()
-    words = stored(_summed(visits[:shards], 1, min_count).join(spelt, "a"), "frequent-words")
-    pairs = stored(_summed(visits, 2, min_count), "frequent-pairs")
-    triples = stored(_summed(visits, 3, min_count), "frequent-triples")
-    totals = reduce(DataFrame.unionByName, visits[:shards]).where(
-        F.col("size") == _TOTAL).groupBy("lang").agg(F.sum("n").alias("total"))
-    return words, pairs, triples, totals
+    for step in range(3 * shards + 1):
+        if 0 < step <= 2 * shards:
+            _add_counts(totals, visits[-1])
+        known.append(known[-1] if step > 2 * shards else {
+            size: np.packbits(total >= min(min_count, 255), bitorder="little")
+            for size, total in totals.items()} if step else {})
+        if step < 3 * shards:
+            visits.append(_scan(texts.where(shard == step % shards), step < shards, known[step],
+                                known[step - shards] if step >= shards else {}))
+
+    counts = reduce(DataFrame.unionByName, visits).groupBy("key").agg(F.sum("n").alias("n"))
+    counts = stored(counts.where(F.col("n") >= min_count), "frequent-phrases")
+    spelt = stored(_spelt(texts, known[-1]), "spelt-phrases")
+    words = spelt.where("key is null").groupBy("lang").agg(F.sum("n").alias("total"))
+    return counts, spelt.where("key is not null").drop("n").distinct(), words
 
 
 def _score(whole: Column, first: Column, rest: Column) -> Column:
@@ -226,34 +283,26 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     Null and empty texts have no words, and documents without a language form the language ``und``.
     Repeated rows all count. Other columns are not used. An empty table gives no phrases.
     """
-    words, pairs, triples, totals = count_phrases(docs, text_col, lang_col, min_count)
-    known = small_side(words)
-
-    def word(side: str) -> DataFrame:
-        return known.select(F.col("a").alias(side), F.col("n").alias(f"n_{side}"),
-                            F.col("word").alias(f"word_{side}"), *["lang"] * (side == "a"))
-
-    longer = triples.select("a", "b", "n").unionByName(
-        triples.select(F.col("b").alias("a"), F.col("c").alias("b"), "n")).groupBy("a", "b").agg(
-            F.max("n").alias("longest"))
-    of_two = (pairs.join(longer, ["a", "b"], "left")
-              .where(F.coalesce(100 * F.col("longest") < covered_percent * F.col("n"), F.lit(True)))
-              .join(word("a"), "a").join(word("b"), "b")
-              .select("lang", F.concat_ws(" ", "word_a", "word_b").alias("phrase"),
-                      F.col("n").alias("a"), F.col("n_a").alias("l"), F.col("n_b").alias("r"),
-                      _score(F.col("n"), F.col("n_a"), F.col("n_b")).alias("score")))
-    cuts = [F.struct(_score(F.col("n"), left, right).alias("score"), F.lit(k).alias("k"),
+    counts, spelt, totals = count_phrases(docs, text_col, lang_col, min_count)
+    counts = small_side(counts)
+    phrases = spelt.join(counts, "key").withColumnRenamed("n", "a")
+    for part in ("head", "rest", "body", "last"):
+        phrases = phrases.join(counts.select(F.col("key").alias(part), F.col("n").alias(f"n_{part}")),
+                               part)
+    phrases = stored(phrases, "counted-phrases")
+    is_pair = F.col("key").bitwiseAND(F.lit(3)) == 2
+    covers = phrases.where(~is_pair).select(F.explode(F.array("body", "rest")).alias("key"), "a")
+    covers = covers.groupBy("key").agg(F.max("a").alias("longest"))
+    kept = F.coalesce(100 * F.col("longest") < covered_percent * F.col("a"), F.lit(True))
+    cuts = [F.struct(_score(F.col("a"), left, right).alias("score"), F.lit(k).alias("k"),
                      left.alias("l"), right.alias("r"))
-            for k, left, right in ((1, F.col("n_a"), F.col("n_bc")), (2, F.col("n_ab"), F.col("n_c")))]
-    of_three = (triples.join(pairs.withColumnRenamed("n", "n_ab"), ["a", "b"])
-                .join(pairs.select(F.col("a").alias("b"), F.col("b").alias("c"),
-                                   F.col("n").alias("n_bc")), ["b", "c"])
-                .join(word("a"), "a").join(word("b"), "b").join(word("c"), "c")
-                .select("lang", F.concat_ws(" ", "word_a", "word_b", "word_c").alias("phrase"),
-                        F.col("n").alias("a"), F.least(*cuts).alias("cut"))
-                .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
+            for k, left, right in ((1, F.col("n_head"), F.col("n_rest")),
+                                   (2, F.col("n_body"), F.col("n_last")))]
+    scored = (phrases.join(covers, "key", "left").where(kept)
+              .select("lang", "phrase", "a", F.least(*cuts).alias("cut"))
+              .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    best = _best_per_language(of_two.unionByName(of_three), order, top)
+    best = _best_per_language(scored, order, top)
     return best.join(F.broadcast(totals), "lang").select(
         "lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
 
