@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.llm.labels import fold
+from tablewright.llm.storage import stored
 from tablewright.llm.text_batches import text_ranges
+from tablewright.operators.joins import small_side
 from tablewright.sources.tables import read_table
 
 PROFILE_GRAMS = 400  # of a language; also the distance of an n-gram that its profile lacks
@@ -103,7 +105,7 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                         F.col(text_col).alias("text")).dropna()
     shares = known.groupBy("lang").agg((F.lit(float(sample_docs)) / F.count(F.lit(1))).alias("share"))
     chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = known.join(shares, "lang").where(chance < F.col("share")).select("lang", "text")
+    chosen = known.join(small_side(stored(shares, "language-shares")), "lang").where(chance < F.col("share")).select("lang", "text")
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
