@@ -58,6 +58,14 @@ def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def _packed(bitmaps: dict[int, np.ndarray]) -> dict[int, bytes]:
+    return {size: zlib.compress(bits.tobytes(), 1) for size, bits in bitmaps.items()}
+
+
+def _unpacked(bitmaps: dict[int, bytes]) -> dict[int, np.ndarray]:
+    return {size: np.frombuffer(zlib.decompress(bits), np.uint8) for size, bits in bitmaps.items()}
+
+
 @dataclass
 class _Words:
     """The words of some texts: keys (of the language and the word), rows, and bytes in ``data``."""
@@ -134,17 +142,18 @@ def _scan(texts: DataFrame, first_cycle: bool, now: dict[int, np.ndarray],
     ``now`` and ``before`` have the bitmaps of frequent words (1) and pairs (2) at the time of this
     visit and of the one a cycle ago.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((now, before))
-
-    def joins(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Whether both parts are frequent now and weren't one cycle ago."""
-        inside, earlier = (
-            _has(bitmaps[size], first) & _has(bitmaps[size], second) if bitmaps
-            else np.zeros(len(first), bool) for bitmaps in shared.value)
-        return inside & ~earlier
+    shared = texts.sparkSession.sparkContext.broadcast((_packed(now), _packed(before)))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        hasher = WordHasher()
+        hasher, times = WordHasher(), [_unpacked(bitmaps) for bitmaps in shared.value]
+
+        def joins(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+            """Whether both parts are frequent now and weren't one cycle ago."""
+            inside, earlier = (
+                _has(bitmaps[size], first) & _has(bitmaps[size], second) if bitmaps
+                else np.zeros(len(first), bool) for bitmaps in times)
+            return inside & ~earlier
+
         for batch in batches:
             for _, words in _read_words(batch, hasher):
                 if first_cycle:
@@ -158,8 +167,11 @@ def _scan(texts: DataFrame, first_cycle: bool, now: dict[int, np.ndarray],
     counts = texts.select("lang", "text").mapInArrow(
         lambda batches: _merged(occurrences(batches)), "key long, n long")
     # Keys of neighbouring slots stay together, for _add_counts.
-    return stored(counts.withColumn("piece", piece.cast("int")).repartition("piece")
-                  .groupBy("piece", "key").agg(F.sum("n").alias("n")).drop("piece"), "phrase-counts")
+    counts = counts.withColumn("piece", piece.cast("int")).repartition("piece").groupBy(
+        "piece", "key").agg(F.sum("n").alias("n"))
+    counts = stored(counts.drop("piece"), "phrase-counts")
+    shared.destroy()
+    return counts
 
 
 def _add_counts(totals: dict[int, np.ndarray], visit: DataFrame) -> None:
@@ -195,11 +207,11 @@ def _spelt(texts: DataFrame, frequent: dict[int, np.ndarray]) -> DataFrame:
     """``lang``, ``phrase`` and ``key`` of all phrases whose parts are frequent, with the keys of the
     parts: ``head`` and ``rest`` before and after the first word, ``body`` and ``last`` around the last
     cut. A row without a key has the number ``n`` of a language's words."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    shared = texts.sparkSession.sparkContext.broadcast(_packed(frequent))
     names = ["lang", "phrase", "key", "head", "rest", "body", "last", "n"]
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen, bitmaps = WordHasher(), np.zeros(0, np.uint64), shared.value
+        hasher, seen, bitmaps = WordHasher(), np.zeros(0, np.uint64), _unpacked(shared.value)
         for batch in batches:
             for langs, words in _read_words(batch, hasher):
                 rows = [(lang, None, None, None, None, None, None, int(n))
@@ -223,8 +235,11 @@ def _spelt(texts: DataFrame, frequent: dict[int, np.ndarray]) -> DataFrame:
                     [pa.array(column, pa.string() if i < 2 else pa.int64())
                      for i, column in enumerate(zip(*rows))], names)
 
-    return texts.select("lang", "text").mapInArrow(
-        spell, "lang string, phrase string, " + ", ".join(f"{name} long" for name in names[2:]))
+    spelt = stored(texts.select("lang", "text").mapInArrow(
+        spell, "lang string, phrase string, " + ", ".join(f"{name} long" for name in names[2:])),
+        "spelt-phrases")
+    shared.destroy()
+    return spelt
 
 
 def count_phrases(docs: DataFrame, text_col: str, lang_col: str, min_count: int, shards: int = SHARDS
@@ -249,7 +264,7 @@ def count_phrases(docs: DataFrame, text_col: str, lang_col: str, min_count: int,
 
     counts = reduce(DataFrame.unionByName, visits).groupBy("key").agg(F.sum("n").alias("n"))
     counts = stored(counts.where(F.col("n") >= min_count), "frequent-phrases")
-    spelt = stored(_spelt(texts, known[-1]), "spelt-phrases")
+    spelt = _spelt(texts, known[-1])
     words = spelt.where("key is null").groupBy("lang").agg(F.sum("n").alias("total"))
     return counts, spelt.where("key is not null").drop("n").distinct(), words
 
