@@ -103,9 +103,10 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
                         F.col(text_col).alias("text")).dropna()
-    shares = known.groupBy("lang").agg((F.lit(float(sample_docs)) / F.count(F.lit(1))).alias("share"))
+    share = (F.lit(float(sample_docs)) / F.count(F.lit(1))).alias("share")
+    shares = small_side(stored(known.groupBy("lang").agg(share), "language-shares"))
     chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = known.join(small_side(stored(shares, "language-shares")), "lang").where(chance < F.col("share")).select("lang", "text")
+    chosen = known.join(shares, "lang").where(chance < F.col("share")).select("lang", "text")
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -182,7 +182,7 @@ def _add_counts(totals: dict[int, np.ndarray], visit: DataFrame) -> None:
         total[slots] = np.minimum(total[slots] + np.bincount(place, counts), 255)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {size: np.zeros(SLOTS, np.uint8) for size in totals}
+        sums = {size: np.zeros(SLOTS, np.uint8) for size in (1, 2)}
         for batch in batches:
             keys = batch.column("key").to_numpy().view(np.uint64)
             counts = batch.column("n").to_numpy()
@@ -218,16 +218,17 @@ def _spelt(texts: DataFrame, frequent: dict[int, np.ndarray]) -> DataFrame:
                         for lang, n in zip(langs, np.bincount(words.rows, minlength=len(langs)))]
                 at, pairs = words.pairs()
                 sides = words.keys[at], words.keys[at + 1]
-                inside = _has(bitmaps[2], pairs) & _has(bitmaps[1], sides[0]) & _has(bitmaps[1], sides[1])
+                inside = _has(bitmaps[2], pairs) & np.logical_and(
+                    *[_has(bitmaps[1], side) for side in sides])
                 found = [(2, at[inside], pairs[inside], *[s[inside] for s in (*sides, *sides)])]
                 at, triples, first, second = words.triples()
                 inside = _has(bitmaps[2], first) & _has(bitmaps[2], second)
-                found.append((3, at[inside], triples[inside], *[s[inside] for s in (
-                    words.keys[at], second, first, words.keys[np.minimum(at + 2, len(words.keys) - 1)])]))
+                sides = words.keys[at], second, first, words.keys[at + 2]
+                found.append((3, at[inside], triples[inside], *[s[inside] for s in sides]))
                 for size, at, keys, *parts in found:
                     fresh = np.unique(keys, return_index=True)[1]
                     fresh = fresh[~np.isin(keys[fresh], seen)]
-                    seen = np.concatenate((seen if len(seen) < 2 * _HELD else seen[:0], keys[fresh]))
+                    seen = np.append(seen if len(seen) < 2 * _HELD else seen[:0], keys[fresh])
                     columns = [c[fresh].view(np.int64).tolist() for c in (keys, *parts)]
                     rows += [(langs[words.rows[i]], words.spelling(i, size), *numbers, None)
                              for i, *numbers in zip(at[fresh].tolist(), *columns)]
