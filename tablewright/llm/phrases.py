@@ -175,14 +175,15 @@ def _scan(texts: DataFrame, first_cycle: bool, now: dict[int, np.ndarray],
 
 
 def _add_counts(totals: dict[int, np.ndarray], visit: DataFrame) -> None:
-    """Add the counts of words and pairs to the totals per slot, which end at 255."""
+    """Add counts to the totals per slot, which end at 255, for the given numbers of words."""
+    sizes = tuple(totals)
 
     def add(total: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> None:
         slots, place = np.unique(slots, return_inverse=True)
         total[slots] = np.minimum(total[slots] + np.bincount(place, counts), 255)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {size: np.zeros(SLOTS, np.uint8) for size in (1, 2)}
+        sums = {size: np.zeros(SLOTS, np.uint8) for size in sizes}
         for batch in batches:
             keys = batch.column("key").to_numpy().view(np.uint64)
             counts = batch.column("n").to_numpy()
@@ -204,9 +205,8 @@ def _add_counts(totals: dict[int, np.ndarray], visit: DataFrame) -> None:
 
 
 def _spelt(texts: DataFrame, frequent: dict[int, np.ndarray]) -> DataFrame:
-    """``lang``, ``phrase`` and ``key`` of all phrases whose parts are frequent, with the keys of the
-    parts: ``head`` and ``rest`` before and after the first word, ``body`` and ``last`` around the last
-    cut. A row without a key has the number ``n`` of a language's words."""
+    """``lang``, ``phrase`` and ``key`` of all phrases with a bit in ``frequent``, with the keys of
+    their parts: ``head`` and ``rest`` around the first cut, ``body`` and ``last`` around the last. A row without a key has the number ``n`` of a language's words."""
     shared = texts.sparkSession.sparkContext.broadcast(_packed(frequent))
     names = ["lang", "phrase", "key", "head", "rest", "body", "last", "n"]
 
@@ -218,15 +218,12 @@ def _spelt(texts: DataFrame, frequent: dict[int, np.ndarray]) -> DataFrame:
                         for lang, n in zip(langs, np.bincount(words.rows, minlength=len(langs)))]
                 at, pairs = words.pairs()
                 sides = words.keys[at], words.keys[at + 1]
-                inside = _has(bitmaps[2], pairs) & np.logical_and(
-                    *[_has(bitmaps[1], side) for side in sides])
-                found = [(2, at[inside], pairs[inside], *[s[inside] for s in (*sides, *sides)])]
+                found = [(2, at, pairs, *sides, *sides)]
                 at, triples, first, second = words.triples()
-                inside = _has(bitmaps[2], first) & _has(bitmaps[2], second)
-                sides = words.keys[at], second, first, words.keys[at + 2]
-                found.append((3, at[inside], triples[inside], *[s[inside] for s in sides]))
+                found.append((3, at, triples, words.keys[at], second, first, words.keys[at + 2]))
                 for size, at, keys, *parts in found:
-                    fresh = np.unique(keys, return_index=True)[1]
+                    fresh = np.flatnonzero(_has(bitmaps[size], keys))
+                    fresh = fresh[np.unique(keys[fresh], return_index=True)[1]]
                     fresh = fresh[~np.isin(keys[fresh], seen)]
                     seen = np.append(seen if len(seen) < 2 * _HELD else seen[:0], keys[fresh])
                     columns = [c[fresh].view(np.int64).tolist() for c in (keys, *parts)]
@@ -243,6 +240,12 @@ def _spelt(texts: DataFrame, frequent: dict[int, np.ndarray]) -> DataFrame:
     return spelt
 
 
+def _reached(totals: dict[int, np.ndarray], min_count: int) -> dict[int, np.ndarray]:
+    """Bitmaps of the slots whose totals reach ``min_count``."""
+    return {size: np.packbits(total >= min(min_count, 255), bitorder="little")
+            for size, total in totals.items()}
+
+
 def count_phrases(docs: DataFrame, text_col: str, lang_col: str, min_count: int, shards: int = SHARDS
                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Counts (``key``, ``n``) of all phrases of one to three words that occur ``min_count`` times or
@@ -253,19 +256,18 @@ def count_phrases(docs: DataFrame, text_col: str, lang_col: str, min_count: int,
     totals = {size: np.zeros(SLOTS, np.uint8) for size in (1, 2)}
     visits: list[DataFrame] = []
     known: list[dict[int, np.ndarray]] = []  # bitmaps at the start of every visit
-    for step in range(3 * shards + 1):
+    for step in range(3 * shards):
         if 0 < step <= 2 * shards:
             _add_counts(totals, visits[-1])
-        known.append(known[-1] if step > 2 * shards else {
-            size: np.packbits(total >= min(min_count, 255), bitorder="little")
-            for size, total in totals.items()} if step else {})
-        if step < 3 * shards:
-            visits.append(_scan(texts.where(shard == step % shards), step < shards, known[step],
-                                known[step - shards] if step >= shards else {}))
+        known.append(known[-1] if step > 2 * shards else _reached(totals, min_count) if step else {})
+        visits.append(_scan(texts.where(shard == step % shards), step < shards, known[step],
+                            known[step - shards] if step >= shards else {}))
 
     counts = reduce(DataFrame.unionByName, visits).groupBy("key").agg(F.sum("n").alias("n"))
     counts = stored(counts.where(F.col("n") >= min_count), "frequent-phrases")
-    spelt = _spelt(texts, known[-1])
+    longer = {size: np.zeros(SLOTS, np.uint8) for size in (2, 3)}
+    _add_counts(longer, counts)
+    spelt = _spelt(texts, _reached(longer, min_count))
     words = spelt.where("key is null").groupBy("lang").agg(F.sum("n").alias("total"))
     return counts, spelt.where("key is not null").drop("n").distinct(), words
 
