@@ -2,8 +2,8 @@
 and standardised vectors, align clusters with classes and score how well they agree.
 
 Vectors are ``array<double>`` columns; statistics per position come from exploding positions and
-aggregating (map-side combined), so the work grows with the data across all executors. Fitting
-uses MLlib's distributed k-means. Only per-position statistics (one value per dimension) and the
+aggregating (map-side combined), so the work grows with the data across all executors. Single fits
+use MLlib's distributed k-means; studies of many fits run them side by side. Only per-position statistics (one value per dimension) and the
 k x k cluster/label contingency counts are ever gathered in one place.
 """
 
@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.kmeans import (fit_side_by_side, random_vectors, spread_candidates,
+                                          spread_start)
 
 SEED = 146
 PARALLEL_FITS = 4
@@ -146,43 +149,46 @@ def _parallel(tasks, parallelism: int = PARALLEL_FITS) -> list:
         return list(pool.map(lambda task: task(), tasks))
 
 
-def elbow_sweep(vectors: DataFrame, k_values: range = range(1, 11),
-                parallelism: int = PARALLEL_FITS) -> DataFrame:
-    """Score (minus within-cluster sum of squares) for each k, and the gain over k - 1."""
-    data, spark = ml_vectors(vectors), vectors.sparkSession
+def elbow_sweep(vectors: DataFrame, k_values: range = range(1, 11)) -> DataFrame:
+    """Score (minus within-cluster sum of squares) for each k, and the gain over k - 1.
 
-    def score(k: int):
-        if k == 1:
-            return lambda: -total_sum_of_squares(vectors)
-        return lambda: -float(fit_kmeans(data, k)[0].summary.trainingCost)
-
-    scores = _parallel([score(k) for k in k_values], parallelism)
-    rows = list(zip(k_values, scores))
-    out = [(k, s, (s - rows[i - 1][1]) if i > 0 and rows[i - 1][0] == k - 1 else None)
-           for i, (k, s) in enumerate(rows)]
+    All fits start from one set of far-apart candidates and share the scans of their rounds.
+    """
+    vectors, spark = vectors.cache(), vectors.sparkSession
+    scores = {1: -total_sum_of_squares(vectors)}
+    several = [k for k in k_values if k > 1]
+    candidates, weights = spread_candidates(vectors, 2 * max(k_values), SEED)
+    if len(candidates):
+        starts = [spread_start(candidates, weights, k, SEED) for k in several]
+        fits = fit_side_by_side(vectors, starts, MAX_ROUNDS)
+        scores |= {k: fit.score for k, fit in zip(several, fits)}
+    out = [(k, scores.get(k, 0.0), scores.get(k, 0.0) - scores.get(k - 1, 0.0)
+            if k - 1 in k_values else None) for k in k_values]
     return spark.createDataFrame(out, "k int, score double, gain_from_previous double")
 
 
-def seeding_comparison(vectors: DataFrame, k_values: range = range(2, 11),
-                       starts: int = 10, parallelism: int = PARALLEL_FITS) -> DataFrame:
-    """Per k: best score of ``starts`` random-start fits against one spread-out-seeded fit."""
-    data, spark = ml_vectors(vectors), vectors.sparkSession
-
-    def cost(k: int, seed: int, init: str):
-        return lambda: -float(fit_kmeans(data, k, seed=seed, init=init)[0]
-                              .summary.trainingCost)
+def seeding_comparison(vectors: DataFrame, k_values: range = range(2, 11), starts: int = 10
+                       ) -> DataFrame:
+    """Per k: best score of ``starts`` random-start fits against one spread-out-seeded fit.
 
-    plan = [(k, i) for k in k_values for i in range(starts + 1)]
-    tasks = [cost(k, SEED + i, "random") if i < starts else cost(k, SEED, "k-means||")
-             for k, i in plan]
-    results = _parallel(tasks, parallelism)
-    rows = []
+    All fits of all k share the scans of their rounds. Without vectors there are no rows.
+    """
+    vectors, spark = vectors.cache(), vectors.sparkSession
+    schema = "k int, random_best_score double, spread_score double, difference double"
+    candidates, weights = spread_candidates(vectors, 2 * max(k_values), SEED)
+    if not len(candidates):
+        return spark.createDataFrame([], schema)
+    pool = random_vectors(vectors, starts * max(k_values), SEED)
+    centres = []
     for k in k_values:
-        mine = [r for (kk, i), r in zip(plan, results) if kk == k]
-        random_best, spread = max(mine[:starts]), mine[starts]
-        rows.append((k, random_best, spread, spread - random_best))
-    return spark.createDataFrame(
-        rows, "k int, random_best_score double, spread_score double, difference double")
+        places = [(start * max(k_values) + np.arange(k)) % len(pool) for start in range(starts)]
+        centres += [pool[place] for place in places] + [spread_start(candidates, weights, k, SEED)]
+    scores = [fit.score for fit in fit_side_by_side(vectors, centres, MAX_ROUNDS)]
+    rows = []
+    for number, k in enumerate(k_values):
+        *random, spread = scores[number * (starts + 1):(number + 1) * (starts + 1)]
+        rows.append((k, max(random), spread, spread - max(random)))
+    return spark.createDataFrame(rows, schema)
 
 
 # ---------------------------------------------------------------------------------------------
