@@ -1,8 +1,10 @@
 """Incremental loading of monthly sales files into the normalised store, on Structured Streaming.
 
 Files land in an incoming folder as CSV with a header line and twelve columns in a fixed order
-(``FEED_SCHEMA``). A file-source stream picks up new files; each micro-batch is normalised with the
-store rules of :mod:`tablewright.plans.retail` against what earlier batches stored:
+(``FEED_SCHEMA``). A file-source stream picks up what has arrived. Spark orders files by their time of
+change, but ids follow file names; so each micro-batch is first landed as Parquet, and a manifest then
+admits its files in name order, in loads of bounded size. Each load is normalised with the store rules
+of :mod:`tablewright.plans.retail` against what earlier loads stored:
 
 * rows are validated against the three master tables and rejected rows are quarantined with file,
   line and reason;
@@ -10,11 +12,16 @@ store rules of :mod:`tablewright.plans.retail` against what earlier batches stor
   and invoice ids continue from the stored maxima in arrival order (file name, then line);
 * detail rows are appended only for (invoice, product) pairs that are new, first row wins.
 
-Replay safety without transactions: every table's rows from batch ``N`` are written under
+A load reads little of the store. Customers lie in hash buckets, each with a bitmap of its keys'
+hashes, and only buckets that may hold one of the load's customers are read. Invoices and their lines
+lie in folders per month, and only the load's months are read. The highest ids stand in the last commit
+marker.
+
+Replay safety without transactions: every table's rows from load ``N`` are written under
 ``batch_id=N`` with overwrite, and a commit marker for ``N`` is written last. Readers, including the
-next batch, only see batches with a marker, so a batch that failed half way is recomputed from the
+next load, only see loads with a marker, so a load that failed half way is recomputed from the
 same committed state and overwrites its partial output. Files are archived by the file source
-(``cleanSource=archive``) only after their batch commits, so a failed file stays in place.
+(``cleanSource=archive``) only after all their loads commit, so a failed file stays in place.
 """
 
 from __future__ import annotations
@@ -55,6 +62,9 @@ CSV_OPTIONS = {
     "emptyValue": "",
 }
 
+BUCKETS = 16  # of stored customers
+LOAD_ROWS = 5_000_000  # a load ends with the file that reaches this many rows
+
 STORE_SCHEMAS = {
     "state": "state_id string, state_name string",
     "zip": "zip string, city string, state_id string",
@@ -64,20 +74,32 @@ STORE_SCHEMAS = {
                 "zip string, invoice_ts timestamp_ntz, year int, month int, day int, time string"),
     "invoice_detail": "invoice_id bigint, prod_id bigint, qty bigint",
     "rejected": "source_file string, line_no bigint, reason string",
+    "customer_bits": "bits binary",
 }
+# Folders inside each load's part of a table; readers that filter on them skip the others.
+PARTITIONS = {"customer": "bucket int", "customer_bits": "bucket int", "invoice": "month_id int",
+              "invoice_detail": "month_id int"}
+COMMIT_SCHEMA = "batch_id int, customers bigint, invoices bigint"
 
 
-def last_committed(spark: SparkSession, store: str) -> int:
-    """The highest committed batch, or -1 before the first.
-
-    Batches commit one after another, so all lower ones are committed too. Only a missing folder of
-    markers counts as an empty store; markers that can't be read stop the caller.
-    """
+def _read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A Parquet folder, or None if it is missing. Files that can't be read stop the caller."""
     try:
-        marks = spark.read.schema("batch_id int").parquet(f"{store}/_commits")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        return None
+
+
+def last_committed(spark: SparkSession, store: str) -> int:
+    """The highest committed load, or -1 before the first.
+
+    Loads commit one after another, so all lower ones are committed too. Only a missing folder of
+    markers counts as an empty store.
+    """
+    marks = _read_if_there(spark, f"{store}/_commits", COMMIT_SCHEMA)
+    if marks is None:
         return -1
     # Reading the column itself, not only the folder names, finds damaged markers.
     return marks.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
@@ -85,13 +107,46 @@ def last_committed(spark: SparkSession, store: str) -> int:
 
 def stored(spark: SparkSession, store: str, table: str,
            last: int | None = None) -> DataFrame:
-    """A store table up to batch ``last``, by default the last committed one (empty with its schema
-    before the first)."""
+    """A store table up to load ``last``, by default the last committed one (empty with its schema
+    before the first). Tables of ``PARTITIONS`` have their folder's column too."""
     last = last_committed(spark, store) if last is None else last
+    schema = ", ".join(part[table] for part in (STORE_SCHEMAS, PARTITIONS) if table in part)
     if last < 0:
-        return spark.createDataFrame([], STORE_SCHEMAS[table])
-    rows = spark.read.schema(STORE_SCHEMAS[table] + ", batch_id int").parquet(f"{store}/{table}")
-    return rows.where(F.col("batch_id") <= last).drop("batch_id")
+        return spark.createDataFrame([], schema)
+    merged = _read_if_there(spark, f"{store}/_compactions", "batch_id int")
+    base = -1 if merged is None else merged.where(F.col("batch_id") <= last).agg(
+        F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    loads = spark.read.schema(f"{schema}, batch_id int").parquet(f"{store}/{table}").where(
+        (F.col("batch_id") > base) & (F.col("batch_id") <= last))
+    if base >= 0:
+        whole = spark.read.schema(f"{schema}, batch_id int").parquet(f"{store}/_compacted/{table}")
+        loads = whole.where(F.col("batch_id") == base).unionByName(loads)
+    return loads.drop("batch_id")
+
+
+def _write(table: str, rows: DataFrame, path: str) -> None:
+    """Write a part of a store table, with one file per folder of ``PARTITIONS``."""
+    if table in PARTITIONS:
+        folder = PARTITIONS[table].split()[0]
+        rows.repartition(folder).write.mode("overwrite").partitionBy(folder).parquet(path)
+    else:
+        rows.write.mode("overwrite").parquet(path)
+
+
+def compact_store(spark: SparkSession, store: str) -> int:
+    """Merge the folders of all committed loads into one per table; returns the last load merged.
+
+    Readers use the merged folders once all are written and marked, and see the same rows before,
+    meanwhile and after. The folders of single loads stay for those that still read them.
+    """
+    last = last_committed(spark, store)
+    if last >= 0:
+        for table in STORE_SCHEMAS:
+            _write(table, stored(spark, store, table, last),
+                   f"{store}/_compacted/{table}/batch_id={last}")
+        spark.createDataFrame([(last,)], "batch_id int").write.mode("overwrite").parquet(
+            f"{store}/_compactions/batch_id={last}")
+    return last
 
 
 def _source_file(path: Column) -> Column:
@@ -120,20 +175,42 @@ def _with_line_numbers(batch: DataFrame) -> DataFrame:
         "_pos", "_n", "_offset", "_split")
 
 
-def _new_ids(candidates: DataFrame, known: DataFrame, key: list[str], id_col: str) -> DataFrame:
-    """Ids for keys not yet stored, continuing from the stored maximum in arrival order."""
-    fresh = candidates.join(known.select(*key), key, "left_anti")
-    start = known.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max")).first()["_max"]
-    return number_rows(fresh, ["first_file", "first_line"], id_col, start=start + 1)
+def _customer_place() -> tuple[Column, Column]:
+    """A customer's bucket and its place among the 32,768 bits of the bucket's bitmap."""
+    key = F.xxhash64(*CUSTOMER_KEY)
+    return (F.pmod(key, F.lit(BUCKETS)).cast("int"),
+            F.pmod(F.shiftright(key, 16), F.lit(1 << 15)).cast("int"))
 
 
-def normalize_batch(batch: DataFrame, batch_id: int, store: str, states: DataFrame,
+def known_customers(customers: DataFrame, bits: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``customers`` in buckets that may hold one of the ``wanted`` keys.
+
+    ``bits`` has the bitmaps of all buckets; a bit is set where some key has that place.
+    """
+    bucket, place = _customer_place()
+    merged = bits.groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("bits"))  # 4 kB per bucket
+    byte = F.hex(F.substring("bits", (F.col("place") / 8).cast("int") + 1, F.lit(1)))
+    is_set = F.getbit(F.conv(byte, 16, 10).cast("int"), F.col("place") % 8) == 1
+    hit = (wanted.select(bucket.alias("bucket"), place.alias("place"))
+           .join(F.broadcast(merged), "bucket").where(is_set).select("bucket").distinct().collect())
+    return customers.where(F.col("bucket").isin([row["bucket"] for row in hit]))
+
+
+def in_months_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of a monthly ``table`` in the months that ``rows`` have."""
+    months = [row["month_id"] for row in rows.select("month_id").distinct().collect()]
+    return table.where(F.col("month_id").isin(months))
+
+
+def normalize_batch(rows: DataFrame, batch_id: int, store: str, states: DataFrame,
                     zips: DataFrame, products: DataFrame) -> None:
-    """Normalise one micro-batch of feed rows into the store (see the module notes)."""
-    spark = batch.sparkSession
+    """Normalise one load of feed rows, with file and line, into the store (see the module notes)."""
+    spark = rows.sparkSession
     last = min(last_committed(spark, store), batch_id - 1)
-    rows = _with_line_numbers(batch)
-    checked = validate_feed(rows, states, zips, products).checkpoint(eager=True)
+    ids = {"customers": 0, "invoices": 0} if last < 0 else spark.read.schema(COMMIT_SCHEMA).parquet(
+        f"{store}/_commits").where(F.col("batch_id") == last).first()
+    checked = validate_feed(rows, states, zips, products).withColumn(
+        "month_id", F.year("invoice_ts") * 100 + F.month("invoice_ts")).checkpoint(eager=True)
     accepted = checked.where(F.col("reason").isNull())
     arrival = F.struct("source_file", "line_no")
 
@@ -142,22 +219,33 @@ def normalize_batch(batch: DataFrame, batch_id: int, store: str, states: DataFra
             *key, F.col("_f.source_file").alias("first_file"),
             F.col("_f.line_no").alias("first_line"))
 
-    old_customers = stored(spark, store, "customer", last)
-    old_invoices = stored(spark, store, "invoice", last)
-    new_customers = _new_ids(firsts(CUSTOMER_KEY), old_customers, CUSTOMER_KEY, "cust_id")
+    def with_new_ids(seen: DataFrame, known: DataFrame, key: list[str], name: str, start: int
+                     ) -> DataFrame:
+        fresh = seen.join(known.select(*key), key, "left_anti")
+        return number_rows(fresh, ["first_file", "first_line"], name, start=start + 1)
+
+    customers = firsts(CUSTOMER_KEY)
+    old_customers = known_customers(stored(spark, store, "customer", last),
+                                    stored(spark, store, "customer_bits", last), customers)
+    new_customers = with_new_ids(customers, old_customers, CUSTOMER_KEY, "cust_id",
+                                 ids["customers"])
     all_customers = old_customers.select("cust_id", *CUSTOMER_KEY).unionByName(
         new_customers.select("cust_id", *CUSTOMER_KEY))
-    new_invoices = _new_ids(firsts(INVOICE_KEY), old_invoices, INVOICE_KEY, "invoice_id")
+    old_invoices = in_months_of(stored(spark, store, "invoice", last), accepted)
+    new_invoices = with_new_ids(firsts(INVOICE_KEY), old_invoices, INVOICE_KEY, "invoice_id",
+                                ids["invoices"])
+    highest = [table.agg(F.coalesce(F.max(name), F.lit(before))).first()[0] for table, name, before in (
+        (new_customers, "cust_id", ids["customers"]), (new_invoices, "invoice_id", ids["invoices"]))]
     new_invoices = new_invoices.join(all_customers, CUSTOMER_KEY)
     all_invoices = old_invoices.select("invoice_id", *INVOICE_KEY).unionByName(
         new_invoices.select("invoice_id", *INVOICE_KEY))
 
-    first_lines = accepted.groupBy(*INVOICE_KEY, "prod_id").agg(
+    first_lines = accepted.groupBy(*INVOICE_KEY, "month_id", "prod_id").agg(
         F.min_by("qty", arrival).alias("qty"))
     details = (first_lines.join(all_invoices, INVOICE_KEY)
-               .select("invoice_id", "prod_id", "qty")
-               .join(stored(spark, store, "invoice_detail", last),
-                     ["invoice_id", "prod_id"], "left_anti"))
+               .select("month_id", "invoice_id", "prod_id", "qty")
+               .join(in_months_of(stored(spark, store, "invoice_detail", last), accepted),
+                     ["month_id", "invoice_id", "prod_id"], "left_anti"))
 
     def first_values(key: str, values: list[str], table: str) -> DataFrame:
         best = accepted.groupBy(key).agg(F.min_by(F.struct(*values), arrival).alias("_v"))
@@ -168,33 +256,64 @@ def normalize_batch(batch: DataFrame, batch_id: int, store: str, states: DataFra
         states.select("state_id", F.col("state").alias("state_name")), "state_id").join(
         stored(spark, store, "state", last), "state_id", "left_anti")
 
+    bucket, place = _customer_place()
     outputs = {
         "state": new_states,
         "zip": first_values("zip", ["city", "state_id"], "zip"),
         "product": first_values("prod_id", ["prod_desc", "unit_price"], "product"),
-        "customer": new_customers.select("cust_id", *CUSTOMER_KEY),
+        "customer": new_customers.select("cust_id", *CUSTOMER_KEY, bucket.alias("bucket")),
+        "customer_bits": new_customers.groupBy(bucket.alias("bucket")).agg(
+            F.bitmap_construct_agg(place).alias("bits")),
         "invoice": new_invoices.select(
             "invoice_id", "cust_id", *INVOICE_KEY, F.year("invoice_ts").alias("year"),
             F.month("invoice_ts").alias("month"), F.dayofmonth("invoice_ts").alias("day"),
-            F.date_format("invoice_ts", "HH:mm:ss").alias("time")),
+            F.date_format("invoice_ts", "HH:mm:ss").alias("time"),
+            (F.year("invoice_ts") * 100 + F.month("invoice_ts")).alias("month_id")),
         "invoice_detail": details,
         "rejected": checked.where(F.col("reason").isNotNull()).select(
             "source_file", "line_no", "reason"),
     }
     for table, df in outputs.items():
-        # The batch id lives in the folder name only; readers see it as a partition column.
-        df.write.mode("overwrite").parquet(f"{store}/{table}/batch_id={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("overwrite").parquet(
+        # The load's number lives in the folder name only; readers see it as a partition column.
+        _write(table, df, f"{store}/{table}/batch_id={batch_id}")
+    spark.createDataFrame([(batch_id, *highest)], COMMIT_SCHEMA).write.mode("overwrite").parquet(
         f"{store}/_commits/batch_id={batch_id}")
 
 
+def admitted_loads(spark: SparkSession, store: str, stream_batch: int, landed: DataFrame,
+                   load_rows: int) -> list[tuple[int, str, str]]:
+    """Number, first and last file of each load of a micro-batch, in file name order.
+
+    They are written to the store's manifest once, so that a repeated micro-batch has the same loads.
+    """
+    schema = "load int, first_file string, last_file string"
+    path = f"{store}/_manifest"
+    known = _read_if_there(spark, path, f"{schema}, stream_batch int")
+    found = [] if known is None else known.where(F.col("stream_batch") == stream_batch).collect()
+    if found:
+        return sorted((row["load"], row["first_file"], row["last_file"]) for row in found)
+    loads: list[tuple[int, str, str]] = []
+    number, rows = last_committed(spark, store) + 1, load_rows
+    files = landed.groupBy("source_file").count().orderBy("source_file")
+    for file, count in files.toLocalIterator():
+        if rows >= load_rows:
+            loads.append((number + len(loads), file, file))
+            rows = 0
+        loads[-1] = (*loads[-1][:2], file)
+        rows += count
+    spark.createDataFrame(loads, schema).coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/stream_batch={stream_batch}")
+    return loads
+
+
 def start_feed_ingest(spark: SparkSession, incoming: str, store: str, checkpoint: str,
                       archive: str, states: DataFrame, zips: DataFrame, products: DataFrame,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, load_rows: int = LOAD_ROWS) -> StreamingQuery:
     """Start the stream from ``incoming`` into ``store``; ``checkpoint`` holds its progress.
 
     With ``available_now`` the query loads every pending file and stops; restarted on the same
-    checkpoint it resumes after the last committed batch without reloading.
+    checkpoint it resumes after the last committed load without reloading. ``load_rows`` bounds how
+    much is normalised at a time; a single larger file is one load.
     """
     reader = spark.readStream.schema(FEED_SCHEMA).options(**CSV_OPTIONS).option(
         "cleanSource", "archive").option("sourceArchiveDir", archive)
@@ -202,8 +321,14 @@ def start_feed_ingest(spark: SparkSession, incoming: str, store: str, checkpoint
         *FEED_SCHEMA.names, _source_file(F.col("_metadata.file_path")).alias("source_file"),
         F.col("_metadata.file_block_start").alias("_split"))
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        normalize_batch(batch, batch_id, store, states, zips, products)
+    def run(batch: DataFrame, stream_batch: int) -> None:
+        _with_line_numbers(batch).write.mode("overwrite").parquet(f"{store}/_landed")
+        landed = spark.read.parquet(f"{store}/_landed")
+        done = last_committed(spark, store)
+        for number, first, last in admitted_loads(spark, store, stream_batch, landed, load_rows):
+            if number > done:
+                rows = landed.where(F.col("source_file").between(first, last))
+                normalize_batch(rows, number, store, states, zips, products)
 
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
