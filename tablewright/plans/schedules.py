@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import clean_name, count_from_text
+from tablewright.functions.text import clean_name, count_from_text, int_from_text
 from tablewright.operators.stats import correlation
 from tablewright.sources.csv_files import write_csv
 from tablewright.sources.html_tables import cell_after, extract_tables
@@ -22,6 +22,7 @@ GAME_TABLE = {"MLB": "team_schedule"}
 OTHER_GAME_TABLE = "games"
 ATTENDANCE_TABLE = "attendance"
 VENUE_TABLE = "venue_info"
+FIRST_TABLE = "#1"  # the standings, whatever id a page gives them
 # Cells (from 0) holding venue, result, opponent and attendance in each league's game table.
 GAME_CELLS = {
     "MLB": (4, 6, 5, 10),
@@ -63,12 +64,13 @@ def save_raw_rows(rows: DataFrame, path: str) -> None:
     write_csv(rows.withColumn("cells", F.to_json("cells")), path)
 
 
-def _team_tables(pages: DataFrame) -> DataFrame:
-    """Game-table and venue-table rows of every status-200 team page, parsed in one pass."""
+def _team_tables(pages: DataFrame, *others: str) -> DataFrame:
+    """Rows of the game, venue and ``others`` tables of every status-200 team page, parsed in one
+    pass."""
     team_pages = pages.where(F.col("team").isNotNull() & (F.col("http_status") == 200))
-    wanted = F.array(_game_table_id(), F.lit(VENUE_TABLE))
+    wanted = F.array(_game_table_id(), F.lit(VENUE_TABLE), *[F.lit(name) for name in others])
     rows = extract_tables(team_pages, wanted, keep=PAGE_COLUMNS)
-    return once_per_page(rows.where(F.col("error").isNull()))
+    return once_per_page(rows.where(F.col("error").isNull() | F.col("table_id").isin(*others)))
 
 
 def _cell(i: int | None) -> Column:
@@ -168,6 +170,33 @@ def home_advantage_by_team(games: DataFrame) -> DataFrame:
     return team_records(games).withColumn("rank", F.row_number().over(w).cast("bigint"))
 
 
+def standings_places(first_tables: DataFrame) -> DataFrame:
+    """Each team's place: the number under ``Rk`` in the first table of its first page.
+
+    Pages without such a table or number give a null place.
+    """
+    def row(number: int) -> Column:
+        return F.max(F.when(F.col("row_no") == number, F.col("cells")))
+
+    pages = first_tables.groupBy("page_id", *PAGE_COLUMNS).agg(row(0).alias("headings"),
+                                                                row(1).alias("below"))
+    cell = F.get("below", (F.array_position("headings", F.lit("Rk")) - 1).cast("int"))
+    return pages.groupBy(*PAGE_COLUMNS).agg(
+        F.min_by(int_from_text(cell).cast("int"), "page_id").alias("place"))
+
+
+def home_edge_by_place(games: DataFrame, places: DataFrame) -> DataFrame:
+    """Home and away win shares and the mean advantage of the teams at each place in the standings."""
+    placed = team_records(games).join(places, PAGE_COLUMNS, "left")
+    total = placed.groupBy("league", "season", "place").agg(
+        F.count(F.lit(1)).alias("teams"), F.avg("advantage").alias("mean_advantage"),
+        *[F.sum(c).alias(c) for c in ("home_wins", "home_losses", "away_wins", "away_losses")])
+    return total.select("league", "season", "place", "teams",
+                        _share(F.col("home_wins"), F.col("home_losses")).alias("home_win_pct"),
+                        _share(F.col("away_wins"), F.col("away_losses")).alias("away_win_pct"),
+                        "mean_advantage")
+
+
 def league_home_win_summary(games: DataFrame) -> DataFrame:
     """Per league and season: overall home and away win shares, mean team advantage, and how many
     teams won more at home. Each game counts from both teams' pages."""
@@ -398,6 +427,12 @@ def advantage_by_elevation_job(spark, folder: str) -> DataFrame:
     return advantage_by_elevation(games, venues)
 
 
+def home_edge_by_place_job(spark, folder: str) -> DataFrame:
+    tables = _team_tables(_pages(spark, folder), FIRST_TABLE).persist()
+    places = standings_places(tables.where(F.col("table_id") == FIRST_TABLE))
+    return home_edge_by_place(clean_games(tables), places)
+
+
 def matchup_home_edge_job(spark, folder: str) -> DataFrame:
     games, venues = _games_and_venues(spark, folder)
     return matchup_home_edge(games, venues)

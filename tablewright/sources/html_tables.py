@@ -1,4 +1,4 @@
-"""Tables held as HTML text in a column: extract chosen ``<table id=...>`` elements into rows.
+"""Tables held as HTML text in a column: extract chosen ``<table>`` elements into rows.
 
 Spark has no HTML reader, so this is the one step that runs Python inside tasks: pages are parsed
 with the standard library's ``html.parser`` in ``mapInPandas``, Arrow batch by batch, on whatever
@@ -32,85 +32,87 @@ EXTRACT_SCHEMA = T.StructType([
 ])
 
 
+class _Capture:
+    """The rows of one table as they are read."""
+
+    def __init__(self, whole_cells: bool):
+        self.whole_cells = whole_cells  # cells have the text of tables nested in them
+        self.rows: list[list[str]] = []
+        self.row: list[str] | None = None
+        self.cell: list[str] | None = None
+
+    def start(self, tag: str) -> None:
+        if tag == "tr":
+            self.end_row()
+            self.row = []
+        else:
+            self.end_cell()
+            self.row = [] if self.row is None else self.row
+            self.cell = []
+
+    def end_cell(self) -> None:
+        if self.cell is not None:
+            self.row.append("".join(self.cell).strip())
+        self.cell = None
+
+    def end_row(self) -> None:
+        self.end_cell()
+        if self.row:
+            self.rows.append(self.row)
+        self.row = None
+
+
 class _TableRows(HTMLParser):
-    """Collects the rows of the first table with each wanted id.
+    """Collects the rows of the first table with each wanted id or position.
 
     A row is a ``tr`` with at least one ``th``/``td``; a cell's text is all text inside it with
-    entities decoded and outer white space stripped. Tables nested inside a captured table are
-    read as part of the cell that holds them.
+    entities decoded and outer white space stripped. Rows of nested tables are never rows of the
+    outer one. Their text is part of the cell that holds them if the outer table is wanted by id, and
+    isn't if it is wanted by position.
     """
 
     def __init__(self, wanted: set[str]):
         super().__init__(convert_charrefs=True)
         self.wanted = wanted
-        self.found: dict[str, list[list[str]]] = {}
-        self._current: str | None = None
-        self._depth = 0
-        self._row: list[str] | None = None
-        self._cell: list[str] | None = None
+        self.found: dict[str, _Capture] = {}
+        self.tables = 0
+        self._open: list[list[_Capture]] = []  # what is captured of each open table, innermost last
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
-            if self._current is not None:
-                self._depth += 1
-                return
-            table_id = dict(attrs).get("id")
-            if table_id in self.wanted and table_id not in self.found:
-                self._current = table_id
-                self._depth = 0
-                self.found[table_id] = []
-            return
-        if self._current is None or self._depth > 0:
-            return
-        if tag == "tr":
-            self._close_row()
-            self._row = []
-        elif tag in ("td", "th"):
-            self._close_cell()
-            if self._row is None:
-                self._row = []
-            self._cell = []
+            self.tables += 1
+            captures = {name: _Capture(name == table_id) for table_id in [dict(attrs).get("id")]
+                        for name in (f"#{self.tables}", table_id)
+                        if name in self.wanted and name not in self.found}
+            self.found |= captures
+            self._open.append(list(captures.values()))
+        elif self._open and tag in ("tr", "td", "th"):
+            for capture in self._open[-1]:
+                capture.start(tag)
 
     def handle_endtag(self, tag):
-        if self._current is None:
-            return
-        if tag == "table":
-            if self._depth > 0:
-                self._depth -= 1
-                return
-            self._close_row()
-            self._current = None
-        elif self._depth > 0:
-            return
-        elif tag in ("td", "th"):
-            self._close_cell()
-        elif tag == "tr":
-            self._close_row()
+        if self._open and tag in ("table", "tr", "td", "th"):
+            for capture in self._open.pop() if tag == "table" else self._open[-1]:
+                capture.end_cell() if tag in ("td", "th") else capture.end_row()
 
     def handle_data(self, data):
-        if self._current is not None and self._cell is not None:
-            self._cell.append(data)
-
-    def _close_cell(self):
-        if self._cell is not None and self._row is not None:
-            self._row.append("".join(self._cell).strip())
-        self._cell = None
+        for depth, captures in enumerate(self._open, 1 - len(self._open)):
+            for capture in captures:
+                if capture.cell is not None and (depth == 0 or capture.whole_cells):
+                    capture.cell.append(data)
 
-    def _close_row(self):
-        self._close_cell()
-        if self._row:
-            self.found[self._current].append(self._row)
-        self._row = None
+    def close(self):
+        super().close()
+        while self._open:
+            self.handle_endtag("table")
 
 
 def parse_tables(html: str, wanted: list[str]) -> dict[str, list[list[str]]]:
-    """Rows of the first table with each wanted id found in ``html``."""
+    """Rows of the first table with each wanted id, or position like ``#1``, found in ``html``."""
     parser = _TableRows(set(wanted))
     parser.feed(html)
     parser.close()
-    if parser._current is not None:
-        parser._close_row()
-    return parser.found
+    return {name: capture.rows for name, capture in parser.found.items()}
 
 
 def _extractor(keep: list[str]):
@@ -163,7 +165,8 @@ def extract_tables(pages: DataFrame, wanted: Column, keep: list[str] | None = No
     """Positional rows of the wanted tables of every page.
 
     ``pages`` needs ``page_id``, ``http_status`` and ``html``; ``wanted`` is an array<string>
-    column naming the table ids to read from each page. Output: one row per non-empty ``tr`` of
+    column naming the tables to read from each page: by id, or by position as ``#1`` for the one that
+    opens first, ``#2`` for the next, nested ones counted too. Output: one row per non-empty ``tr`` of
     the first table with each wanted id (``row_no`` from 0, document order, header rows included),
     or one row with ``row_no`` -1, null cells and ``error`` = ``http_<status>``, ``no_html`` or
     ``no_table`` (checked in that order) when the page cannot give that table. Columns named in
