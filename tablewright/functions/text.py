@@ -49,11 +49,12 @@ def part_from_right(col: str | Column, n: int, separators: str = ",.",
     return F.when((F.size(parts) <= max_parts) & (part != ""), part)
 
 
-def clean_name(heading: str | Column, position: Column) -> Column:
+def clean_name(heading: str | Column, position: Column | None = None) -> Column:
     """A column name from a heading: lower case, blanks as underscores, no brackets or punctuation.
 
-    An empty heading is named after its position.
+    An empty heading is named after its position, if one is given.
     """
-    h = _c(heading)
-    named = F.when(h == "", F.concat(F.lit("Unnamed: "), position.cast("string"))).otherwise(h)
+    h = named = _c(heading)
+    if position is not None:
+        named = F.when(h == "", F.concat(F.lit("Unnamed: "), position.cast("string"))).otherwise(h)
     return F.regexp_replace(F.translate(F.lower(named), " ", "_"), "[()',]", "")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import count_within, join_with_indicator
 from tablewright.operators.stats import SUMMARY_STATS, describe_long, describe_wide, null_profile
+from tablewright.session import scratch_path
+from tablewright.sources.csv_text import column_misfits, csv_records, is_whole, typed_field
 from tablewright.sources.tables import read_table
 
 UNIT_YEAR = ["facility_id", "unit_id", "year", "state"]
@@ -158,6 +160,27 @@ def facility_profile(facilities: DataFrame,
         "column_name", *SUMMARY_STATS, "distinct_states")
 
 
+# Columns of the combined export table, with their types.
+EXPORT_COLUMNS = {
+    "state": "string", "facility_name": "string", "facility_id": "bigint", "unit_id": "string",
+    "year": "int", "quarter": "int", "gross_load_mwh": "double", "so2_mass_short_tons": "double",
+    "co2_mass_short_tons": "double", "nox_mass_short_tons": "double",
+    "primary_fuel_type": "string"}
+
+
+def combined_exports(records: DataFrame) -> DataFrame:
+    """One typed table of all whole export records, each with its file and number."""
+    return records.where(is_whole(records)).select(
+        "file_name", "record_no", *[typed_field(n, kind) for n, kind in EXPORT_COLUMNS.items()])
+
+
+def save_exports(records: DataFrame, path: str) -> None:
+    """Write the combined table, and aside of it the records that don't fit their headings."""
+    combined_exports(records).write.parquet(f"{path}/records")
+    records.where(~is_whole(records)).select("file_name", "record_no", "fields").write.parquet(
+        f"{path}/set_aside")
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a folder of stored tables (unit_emissions, facility_years)
 # ---------------------------------------------------------------------------------------------
@@ -306,3 +329,18 @@ SELECT facility_id, unit_id, year, state,
        coalesce(months, 0) AS months, gross_load_mwh
 FROM e FULL JOIN f USING (facility_id, unit_id, year, state)
 """
+
+
+def _export_records(spark, folder: str) -> DataFrame:
+    files = read_table(spark, folder, "emission_exports")
+    return csv_records(files, "file_name", "content").persist()
+
+
+def emission_exports_load_job(spark, folder: str) -> DataFrame:
+    path = scratch_path(spark, "emission_exports")
+    save_exports(_export_records(spark, folder), path)
+    return spark.read.parquet(f"{path}/records")
+
+
+def emission_exports_misfits_job(spark, folder: str) -> DataFrame:
+    return column_misfits(_export_records(spark, folder), "file_name")
