@@ -114,11 +114,10 @@ def spread_candidates(vectors: DataFrame, count: int, seed: int, rounds: int = 5
                                                  [*batch.schema.names, "apart"])
 
         measured = source.mapInArrow(measure, "vec_id long, features array<double>, apart double")
-        chance = (F.shiftrightunsigned(F.xxhash64("vec_id", F.lit(seed + 1 + number)), 11) + 1) / float(
-            1 << 53)
-        # The smallest of these draws fall on vectors in proportion to their distance.
-        drawn = measured.where("apart > 0").orderBy(-F.ln(chance) / F.col("apart"), "vec_id").limit(count)
-        rows = drawn.select("features").collect()
+        drawn = F.shiftrightunsigned(F.xxhash64("vec_id", F.lit(seed + 1 + number)), 11)
+        # The smallest of these numbers fall on vectors in proportion to their distance.
+        race = -F.ln((drawn + 1) / float(1 << 53)) / F.col("apart")
+        rows = measured.where("apart > 0").orderBy(race, "vec_id").limit(count).collect()
         if not rows:
             break
         found = np.concatenate((found, np.array([row["features"] for row in rows], float)))
@@ -130,8 +129,8 @@ def spread_candidates(vectors: DataFrame, count: int, seed: int, rounds: int = 5
                                              ["place", "n"])
 
     weights = np.zeros(len(found))
-    for row in source.select("features").mapInArrow(weigh, "place long, n long").groupBy("place").agg(
-            F.sum("n").alias("n")).collect():
+    near = source.select("features").mapInArrow(weigh, "place long, n long")
+    for row in near.groupBy("place").agg(F.sum("n").alias("n")).collect():
         weights[row["place"]] = row["n"]
     return found, weights
 

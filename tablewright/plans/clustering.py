@@ -3,8 +3,9 @@ and standardised vectors, align clusters with classes and score how well they ag
 
 Vectors are ``array<double>`` columns; statistics per position come from exploding positions and
 aggregating (map-side combined), so the work grows with the data across all executors. Single fits
-use MLlib's distributed k-means; studies of many fits run them side by side. Only per-position statistics (one value per dimension) and the
-k x k cluster/label contingency counts are ever gathered in one place.
+use MLlib's distributed k-means; studies of many fits run them side by side. Only per-position
+statistics (one value per dimension), centres, their few candidates and the k x k cluster/label
+contingency counts are ever gathered in one place.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import dict_lookup
 from tablewright.operators.ordering import rank_rows
 from tablewright.operators.stats import correlation, duplicate_rows, null_counts
 from tablewright.sources.tables import read_tables
@@ -72,10 +73,8 @@ def salary_by_position(roster: DataFrame) -> DataFrame:
         aggs += [F.avg(F.when(in_league, F.col("salary"))).alias(f"{prefix}_mean"),
                  F.max(F.when(in_league, F.col("salary"))).alias(f"{prefix}_max")]
     per_role = rows.groupBy("position").agg(*aggs)
-    label = F.col("position")
-    for code, text in ROLE_LABELS.items():
-        label = F.when(F.col("position") == code, text).otherwise(label)
-    return per_role.withColumn("position", label).select(
+    labelled = dict_lookup(per_role, "position", ROLE_LABELS, "label")
+    return labelled.withColumn("position", F.coalesce("label", "position")).select(
         "position", *[f"{p}_{s}" for p in LEAGUES.values() for s in ("mean", "max")])
 
 

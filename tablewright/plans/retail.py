@@ -34,6 +34,8 @@ from tablewright.sources.tables import read_tables
 ARRIVAL = ["source_file", "line_no"]
 CUSTOMER_KEY = ["first", "last", "address", "zip"]
 INVOICE_KEY = CUSTOMER_KEY + ["invoice_ts"]
+ARRIVAL = ["source_file", "line_no"]
+ZIP_HOME = ["city", "state_id", *ARRIVAL]  # what zip_homes reads beside the zip
 REQUIRED = ["first", "last", "address", "city", "qty"]
 
 # What a kept line carries besides its invoice and product.
@@ -46,7 +48,7 @@ FEED_COLUMNS = ["date", "first", "last", "address", "city", "state_id", "zip", "
 
 
 def _arrival() -> Column:
-    return F.struct(F.col("source_file"), F.col("line_no"))
+    return F.struct(*ARRIVAL)
 
 
 def _master_flags(feed: DataFrame, states: DataFrame, zips: DataFrame,
@@ -305,16 +307,22 @@ def top_customer_purchases(lines: DataFrame) -> DataFrame:
 def never_purchased_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every (customer, store product) pair with no kept row of that product for that customer.
 
-    The result is customers x products minus purchases by definition. Each customer carries the
-    set of products it bought (at most the size of the product list), and what the product list has
-    beyond it follows from one hashed array difference, so the full pair set is never shuffled.
+    The result is customers x products minus purchases by definition. Each customer carries bitmaps of
+    the products bought, one per range of 32,768 product ids, and meets the products of a range whose
+    bits are unset, so neither the pairs nor a list of all products is ever moved or held as a whole.
     """
-    bought = lines.groupBy(*CUSTOMER_KEY).agg(F.collect_set("prod_id").alias("_bought"))
-    catalogue = _store_products(lines, products).select("prod_id", "prod_desc")
-    everything = catalogue.agg(F.collect_set("prod_id").alias("_all"))  # one row
-    missing = bought.join(F.broadcast(everything), how="cross").select(
-        *CUSTOMER_KEY, F.explode(F.array_except("_all", "_bought")).alias("prod_id"))
-    return missing.join(small_side(catalogue), "prod_id").select(
+    place = F.bitmap_bit_position("prod_id")
+    bought = lines.groupBy(*CUSTOMER_KEY, F.bitmap_bucket_number("prod_id").alias("_range")).agg(
+        F.bitmap_construct_agg(place).alias("_bits"))
+    catalogue = small_side(_store_products(lines, products).select(
+        "prod_id", "prod_desc", F.bitmap_bucket_number("prod_id").alias("_range"),
+        place.alias("_place")))
+    ranges = small_side(catalogue.select("_range").distinct())
+    known = store_customers(lines).join(ranges, how="cross").join(bought, [*CUSTOMER_KEY, "_range"],
+                                                                  "left")
+    byte = F.hex(F.substring("_bits", (F.col("_place") / 8).cast("int") + 1, F.lit(1)))
+    is_set = F.getbit(F.conv(byte, 16, 10).cast("int"), (F.col("_place") % 8).cast("int")) == 1
+    return known.join(catalogue, "_range").where(~F.coalesce(is_set, F.lit(False))).select(
         *CUSTOMER_KEY, "prod_id", "prod_desc")
 
 
@@ -471,11 +479,14 @@ def _inputs(spark, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFr
                              "store_products"))
 
 
-def _lines(spark, folder: str, passes: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Kept lines and products; the lines are persisted for reports that read them repeatedly."""
+def _lines(spark, folder: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Kept lines and products. For reports that read the lines repeatedly, the named columns are
+    persisted; the others are left out."""
     feed, states, zips, products = _inputs(spark, folder)
     lines = kept_lines(feed, states, zips, products)
-    return (lines.persist(StorageLevel.MEMORY_AND_DISK) if passes > 1 else lines), products
+    if columns:
+        lines = lines.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    return lines, products
 
 
 def monthly_kpis_job(spark, folder: str) -> DataFrame:
@@ -489,7 +500,7 @@ def worst_month_per_year_job(spark, folder: str) -> DataFrame:
 
 
 def unsold_product_months_job(spark, folder: str) -> DataFrame:
-    lines, products = _lines(spark, folder, passes=2)
+    lines, products = _lines(spark, folder, "prod_id", "year", "month")
     return unsold_product_months(lines, products)
 
 
@@ -499,32 +510,32 @@ def top_products_job(spark, folder: str) -> DataFrame:
 
 
 def lapsed_customers_job(spark, folder: str) -> DataFrame:
-    lines, _ = _lines(spark, folder, passes=2)
+    lines, _ = _lines(spark, folder, *CUSTOMER_KEY, "year", "month", *ZIP_HOME)
     return lapsed_customers(lines, zip_homes(lines))
 
 
 def last_month_buyer_split_job(spark, folder: str) -> DataFrame:
-    lines, _ = _lines(spark, folder, passes=2)
+    lines, _ = _lines(spark, folder, *CUSTOMER_KEY, "year", "month")
     return last_month_buyer_split(lines)
 
 
 def top_customer_purchases_job(spark, folder: str) -> DataFrame:
-    lines, _ = _lines(spark, folder, passes=2)
+    lines, _ = _lines(spark, folder, *CUSTOMER_KEY, "prod_id", "prod_desc", "qty", "cents", *ARRIVAL)
     return top_customer_purchases(lines)
 
 
 def never_purchased_pairs_job(spark, folder: str) -> DataFrame:
-    lines, products = _lines(spark, folder, passes=2)
+    lines, products = _lines(spark, folder, *CUSTOMER_KEY, "prod_id")
     return never_purchased_pairs(lines, products)
 
 
 def latest_invoice_totals_job(spark, folder: str) -> DataFrame:
-    lines, _ = _lines(spark, folder, passes=2)
+    lines, _ = _lines(spark, folder, *INVOICE_KEY, "cents", *ARRIVAL)
     return latest_invoice_totals(lines, invoice_ids(lines))
 
 
 def unsold_in_weakest_state_job(spark, folder: str) -> DataFrame:
-    lines, products = _lines(spark, folder, passes=2)
+    lines, products = _lines(spark, folder, "zip", "prod_id", "year", "month", "cents", *ZIP_HOME)
     return unsold_in_weakest_state(lines, zip_homes(lines), products)
 
 
@@ -543,7 +554,7 @@ def feed_constraint_counts_job(spark, folder: str) -> DataFrame:
 
 
 def state_month_sales_job(spark, folder: str) -> DataFrame:
-    lines, _ = _lines(spark, folder, passes=2)
+    lines, _ = _lines(spark, folder, *INVOICE_KEY, "year", "month", "cents", *ZIP_HOME)
     return state_month_sales(lines, zip_homes(lines))
 
 
