@@ -1,6 +1,7 @@
 """Retail store rules on hand-made feeds, and the reports against DuckDB reference SQL."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -216,3 +217,28 @@ def test_letter_case_and_outer_blanks_do_not_make_new_people(spark, masters):
     out = sorted(map(tuple, retail.customer_identity_merge(lines).collect()))
     assert out == [(1, "Ada", "Lee", "1  Elm St", "10001", 1, 1, 1.5),
                    (2, " ADA", "Lee", "1 elm st ", "10001", 2, 2, 3.0)]
+
+
+@pytest.mark.parametrize("job, cached", [
+    (retail.never_purchased_pairs_job, [*retail.CUSTOMER_KEY, "prod_id"]),
+    (retail.unsold_product_months_job, ["prod_id", "year", "month"]),
+    (retail.last_month_buyer_split_job, [*retail.CUSTOMER_KEY, "year", "month"])])
+def test_reports_cache_only_the_columns_that_they_use(spark, sf001, job, cached):
+    plan = job(spark, sf001)._jdf.queryExecution().withCachedData().toString()
+    columns = {re.sub(r"#\d+L?", "", part)
+               for part in re.findall(r"InMemoryRelation \[([^\]]*)\]", plan)}
+    assert columns == {", ".join(cached)}
+
+
+def test_never_purchased_over_several_ranges_of_product_ids(spark):
+    lines = spark.createDataFrame(
+        [("a", 1), ("a", 32768), ("b", 32769), ("b", 32769), ("c", 7_000_000_000)],
+        "name string, prod_id long").select(*[F.col("name").alias(c) for c in retail.CUSTOMER_KEY],
+                                            "prod_id")
+    ids = [1, 32768, 32769, 7_000_000_000, 5]
+    products = spark.createDataFrame([(i, str(i), 1) for i in ids],
+                                     "prod_id long, prod_desc string, unit_price long")
+    got = sorted((r["first"], r.prod_id) for r in
+                 retail.never_purchased_pairs(lines, products).collect())
+    sold = {("a", 1), ("a", 32768), ("b", 32769), ("c", 7_000_000_000)}
+    assert got == sorted({(c, i) for c in "abc" for i in ids[:4]} - sold)
