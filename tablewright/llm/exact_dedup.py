@@ -48,25 +48,26 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     stay. Columns of ``docs`` that have these three names are replaced. Texts with a unique length
     or beginning are never moved between machines.
     """
-    rows = docs.drop(*RESULT_COLUMNS)
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    # The caller's columns travel as one, so that their names can't clash with those used here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in RESULT_COLUMNS])
+                       .alias("row"))
+    key, text = F.col("row")[id_col], F.coalesce(F.col("row")[text_col], F.lit(""))
     by_length = _slot(F.octet_length(text))
     by_prefix = _slot(F.octet_length(text), F.substring(text, 1, PREFIX_CHARACTERS))
 
     lengths = _repeated(rows.select(by_length.alias("slot")))
-    prefixes = _repeated(_with_repeat_flag(rows.select(text_col), by_length, lengths, "_again")
-                         .where("_again").select(by_prefix.alias("slot")))
-    flagged = _with_repeat_flag(rows, by_prefix, prefixes, "_again")
-
-    alone = flagged.where("not _again").drop("_again").select(
-        "*", F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"))
-    others = flagged.where("_again").drop("_again").withColumn("_digest", F.sha2(text, 256))
-    groups = others.groupBy("_digest").agg(F.max(id_col).alias("keep_id"),
-                                           F.count(F.lit(1)).alias("group_size"))
-    return alone.unionByName(
-        others.join(small_side(groups), "_digest").drop("_digest")
-        .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id"))))
+    prefixes = _repeated(_with_repeat_flag(rows, by_length, lengths, "again")
+                         .where("again").select(by_prefix.alias("slot")))
+    flagged = _with_repeat_flag(rows, by_prefix, prefixes, "again")
+
+    alone = flagged.where("not again").select("row.*", key.alias("keep_id"),
+                                              F.lit(1).cast("long").alias("group_size"),
+                                              F.lit(True).alias("kept"))
+    others = flagged.where("again").select("row", F.sha2(text, 256).alias("digest"))
+    groups = others.groupBy("digest").agg(F.max(key).alias("keep_id"),
+                                          F.count(F.lit(1)).alias("group_size"))
+    return alone.unionByName(others.join(small_side(groups), "digest").select(
+        "row.*", "keep_id", "group_size", key.eqNullSafe(F.col("keep_id")).alias("kept")))
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

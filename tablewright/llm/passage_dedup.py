@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import stored
+from tablewright.llm.storage import free_name, stored
 from tablewright.llm.text_batches import LOWER, WordHasher, mix, powers, text_slices, word_bounds
 from tablewright.operators.joins import small_side
 from tablewright.sources.tables import read_table
@@ -163,20 +163,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """``docs`` with the given spans cut out of their texts."""
-    spans = passages.groupBy(F.col(id_col).alias("_id")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("_spans"))
+    key, found = free_name(docs, "span_id"), free_name(docs, "spans")
+    spans = passages.groupBy(F.col(id_col).alias(key)).agg(
+        F.array_sort(F.collect_list(F.struct("start", "stop"))).alias(found))
     begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
     text = F.col(text_col)
-    cut = F.aggregate("_spans", begin, lambda done, span: F.struct(
+    cut = F.aggregate(found, begin, lambda done, span: F.struct(
         span["stop"].alias("at"),
         F.concat(done["text"], text.substr((done["at"] + 1).cast("int"),
                                            (span["start"] - done["at"]).cast("int"))
                  ).alias("text")),
         lambda done: F.concat(done["text"], text.substr((done["at"] + 1).cast("int"),
                                                         F.length(text))))
-    return (docs.join(spans, F.col(id_col) == F.col("_id"), "left")
-            .withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(cut))
-            .drop("_id", "_spans"))
+    return (docs.join(spans, F.col(id_col) == F.col(key), "left")
+            .withColumn(text_col, F.when(F.col(found).isNull(), text).otherwise(cut))
+            .drop(key, found))
 
 
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:

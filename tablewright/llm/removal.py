@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import stored
+from tablewright.llm.storage import free_name, stored
 from tablewright.operators.joins import small_side
 
 
-ROW_KEY = "_row"
-
-
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number per row in ``ROW_KEY``, the same in every read."""
-    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique number per row, the same in every read, and that column's name."""
+    key = free_name(docs, "row_key")
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-rows"), key
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """``docs`` without the rows whose id is in ``ids``. Null ids never match and stay."""
-    gone = stored(ids.select(F.col(id_col).alias("_gone")).distinct(), "removed-ids")
-    return docs.join(small_side(gone), F.col(id_col) == F.col("_gone"), "left_anti")
+    gone = free_name(docs, "gone")
+    removed = stored(ids.select(F.col(id_col).alias(gone)).distinct(), "removed-ids")
+    return docs.join(small_side(removed), F.col(id_col) == F.col(gone), "left_anti")

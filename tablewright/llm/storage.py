@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from tablewright.session import scratch_path
 
 
+def free_name(df: DataFrame, stem: str) -> str:
+    """``stem``, with as many underscores behind it as no column of ``df`` has yet."""
+    taken = {name.lower() for name in df.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
 

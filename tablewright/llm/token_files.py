@@ -98,35 +98,54 @@ def _codebook(lengths: bytes) -> Codebook:
     return Codebook(np.frombuffer(lengths, np.uint8))
 
 
-def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``id`` and ``ids`` (packed 32-bit integers, the end id last) per document."""
+def _encoded(docs: DataFrame, tokenizer: str, end_id: int, vocabulary: int) -> DataFrame:
+    """``id`` and ``ids`` (packed integers, the end id last) per document.
+
+    Every task adds one row without ids whose ``counts`` has the occurrences of each id.
+    """
+    width = _id_type(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = _words(tokenizer), np.array([end_id], "<i4").tobytes()
+        total = np.zeros(vocabulary, np.int64)
         for batch in batches:
             for start, stop in text_ranges(batch, "text"):
                 part = batch.slice(start, stop - start)
                 packed = [words.encode(t or "") + end for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(packed, pa.binary())],
-                                                 ["id", "ids"])
+                ids = np.frombuffer(b"".join(packed), "<i4")
+                total += np.bincount(ids, minlength=vocabulary)
+                borders = np.cumsum([0, *map(len, packed)]) // 4 * width.itemsize
+                values = pa.Array.from_buffers(pa.binary(), len(packed), [
+                    None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(ids.astype(width))])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), values, pa.nulls(len(packed), pa.binary())],
+                    ["id", "ids", "counts"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total.tobytes()])],
+            ["id", "ids", "counts"])
 
-    return docs.mapInArrow(encode, "id long, ids binary")
+    return docs.mapInArrow(encode, "id long, ids binary, counts binary")
+
+
+def _id_type(vocabulary: int) -> np.dtype:
+    """The narrowest type that holds all ids."""
+    return np.dtype("<u2" if vocabulary <= 1 << 16 else "<i4")
 
 
 def _count_ids(encoded: DataFrame, vocabulary: int) -> np.ndarray:
-    """Occurrences of every id: one count per id and task, summed by Spark."""
+    """Occurrences of every id, summed by Spark from the tasks' counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for packed in batch.column("ids"):
-                total += np.bincount(np.frombuffer(packed.as_buffer(), "<i4"),
-                                     minlength=vocabulary)
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_buffer(), np.int64)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
     counts = np.zeros(vocabulary, np.int64)
-    rows = (encoded.select("ids").mapInArrow(count, "token long, n long")
+    rows = (encoded.where("counts is not null").select("counts")
+            .mapInArrow(count, "token long, n long")
             .groupBy("token").agg(F.sum("n").alias("n")).toPandas())  # at most one row per id
     counts[rows["token"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
     return counts
@@ -136,13 +155,13 @@ def _packed(encoded: DataFrame, lengths: bytes, cuts: list[float]) -> DataFrame:
     """Huffman-coded documents with the number of the partition that their id falls in."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codebook = _codebook(lengths)
+        codebook, width = _codebook(lengths), _id_type(len(lengths))
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 packed = part.column("ids").to_pylist()
-                borders = np.cumsum([0, *[len(p) // 4 for p in packed]])
-                data, edges, checkpoints = codebook.pack(np.frombuffer(b"".join(packed), "<i4"),
+                borders = np.cumsum([0, *map(len, packed)]) // width.itemsize
+                data, edges, checkpoints = codebook.pack(np.frombuffer(b"".join(packed), width),
                                                          borders)
                 keys = part.column("id").fill_null(np.iinfo(np.int64).min).to_numpy()
                 yield pa.RecordBatch.from_arrays(
@@ -163,7 +182,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def close() -> pa.RecordBatch:
         sizes = np.cumsum([0, *[len(r["payload"]) for r in rows]])
-        checkpoints = np.concatenate([np.array(r["checkpoints"], np.int64) + 8 * start
+        checkpoints = np.concatenate([r["checkpoints"] + 8 * start
                                       for r, start in zip(rows, sizes)])
         counts = [r["n_tokens"] for r in rows]
         values = [state["part"], state["block"], state["first"], [r["id"] for r in rows], counts,
@@ -179,15 +198,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     size = 0
     for batch in batches:
-        for i in range(len(batch)):
-            row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-            if rows and (row["part"] != state["part"] or size + len(row["payload"]) > BLOCK_BYTES):
+        lanes = batch.column("checkpoints")
+        borders, offsets = lanes.offsets.to_numpy(), lanes.values.to_numpy()
+        columns = [batch.column(name).to_pylist() for name in ("part", "id", "n_tokens", "payload")]
+        for part, key, count, payload, a, b in zip(*columns, borders, borders[1:]):
+            if rows and (part != state["part"] or size + len(payload) > BLOCK_BYTES):
                 yield close()
                 size = 0
-            if row["part"] != state["part"]:
-                state.update(part=row["part"], block=0, first=0)
-            rows.append(row)
-            size += len(row["payload"])
+            if part != state["part"]:
+                state.update(part=part, block=0, first=0)
+            rows.append({"id": key, "n_tokens": count, "payload": payload,
+                         "checkpoints": offsets[a:b]})
+            size += len(payload)
     if rows:
         yield close()
 
@@ -205,8 +227,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         tokenizer = file.read()
     vocabulary = max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    encoded = stored(_encoded(source, tokenizer, end_id), "token-ids")
+    encoded = stored(_encoded(source, tokenizer, end_id, vocabulary), "token-ids")
     lengths = code_lengths(_count_ids(encoded, vocabulary))
+    encoded = encoded.where("ids is not null").select("id", "ids")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = encoded.approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts)
     packed = _packed(encoded, lengths.tobytes(), sorted(set(cuts)))
