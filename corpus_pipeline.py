@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import WINDOW, benchmark_overlaps
-from tablewright.llm.exact_dedup import RESULT_COLUMNS, exact_duplicates
+from tablewright.llm.exact_dedup import exact_duplicates
 from tablewright.llm.near_dedup import near_duplicates
 from tablewright.llm.piece_tokens import encode_pieces
 from tablewright.llm.quality import fit_quality, score_quality
-from tablewright.llm.removal import ROW_KEY, with_row_keys, without_ids
-from tablewright.llm.storage import stored
+from tablewright.llm.removal import with_row_keys, without_ids
+from tablewright.llm.storage import free_name, stored
 from tablewright.sources.tables import read_table
 
 MIN_QUALITY = 0.5
@@ -26,23 +26,23 @@ MIN_QUALITY = 0.5
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    model = fit_quality(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, model, name="_score").where(F.col("_score") >= MIN_QUALITY).drop(
-        "_score")
+    model, score = fit_quality(docs, read_table(spark, folder, "labels")), free_name(docs, "score")
+    return score_quality(docs, model, name=score).where(F.col(score) >= MIN_QUALITY).drop(score)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    keyed = with_row_keys(docs).withColumn("_place", F.struct("doc_id", ROW_KEY))
-    return exact_duplicates(keyed, "_place").where("kept").drop("_place", ROW_KEY, *RESULT_COLUMNS)
+    keyed, key = with_row_keys(docs)
+    place = free_name(keyed, "place")
+    found = exact_duplicates(keyed.select("text", F.struct("doc_id", key).alias(place)), place)
+    return without_ids(keyed, found.where("not kept").select(f"{place}.{key}"), key).drop(key)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    keyed = with_row_keys(docs)
-    found = near_duplicates(keyed.withColumn("_place", F.struct("doc_id", ROW_KEY)), "_place")
-    copies = found.where("not kept").select(f"_place.{ROW_KEY}")
-    return without_ids(keyed, copies, ROW_KEY).drop(ROW_KEY)
+    keyed, key = with_row_keys(docs)
+    found = near_duplicates(keyed.select("text", F.struct("doc_id", key).alias("place")), "place")
+    return without_ids(keyed, found.where("not kept").select(f"place.{key}"), key).drop(key)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,10 +51,10 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) ->
     Shorter items, such as an answer of one word, also occur in texts that have nothing to do with
     the benchmark.
     """
-    keyed = with_row_keys(docs)
-    found = benchmark_overlaps(keyed, read_table(spark, folder, "benchmark"), ROW_KEY)
+    keyed, key = with_row_keys(docs)
+    found = benchmark_overlaps(keyed, read_table(spark, folder, "benchmark"), key)
     passages = found.where(F.exists("hits", lambda hit: hit["length"] >= WINDOW))
-    return without_ids(keyed, passages, ROW_KEY).drop(ROW_KEY)
+    return without_ids(keyed, passages, key).drop(key)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
