@@ -89,9 +89,13 @@ class _Words:
         second = _joint(self.keys[at + 1], self.keys[at + 2], 2)
         return at, _joint(first, self.keys[at + 2], 3), first, second
 
-    def spelling(self, first: int, size: int) -> str:
-        return b" ".join([self.data[self.starts[i]:self.ends[i]].tobytes()
-                          for i in range(first, first + size)]).decode()
+    def spellings(self, first: np.ndarray, size: int) -> pa.Array:
+        """The text of runs of ``size`` words as it stands, with all blanks between them."""
+        starts, lengths = self.starts[first], self.ends[first + size - 1] - self.starts[first]
+        borders = np.concatenate(([0], np.cumsum(lengths)))
+        places = np.repeat(starts - borders[:-1], lengths) + np.arange(borders[-1])
+        return pa.Array.from_buffers(pa.string(), len(first), [
+            None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(self.data[places])])
 
 
 def _read_words(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple[list[str], _Words]]:
@@ -206,7 +210,10 @@ def _add_counts(totals: dict[int, np.ndarray], visit: DataFrame) -> None:
 
 def _spelt(texts: DataFrame, frequent: dict[int, np.ndarray]) -> DataFrame:
     """``lang``, ``phrase`` and ``key`` of all phrases with a bit in ``frequent``, with the keys of
-    their parts: ``head`` and ``rest`` around the first cut, ``body`` and ``last`` around the last. A row without a key has the number ``n`` of a language's words."""
+    their parts: ``head`` and ``rest`` around the first cut, ``body`` and ``last`` around the last.
+
+    Rows without a key have the number ``n`` of a language's words.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(_packed(frequent))
     names = ["lang", "phrase", "key", "head", "rest", "body", "last", "n"]
 
@@ -214,8 +221,10 @@ def _spelt(texts: DataFrame, frequent: dict[int, np.ndarray]) -> DataFrame:
         hasher, seen, bitmaps = WordHasher(), np.zeros(0, np.uint64), _unpacked(shared.value)
         for batch in batches:
             for langs, words in _read_words(batch, hasher):
-                rows = [(lang, None, None, None, None, None, None, int(n))
-                        for lang, n in zip(langs, np.bincount(words.rows, minlength=len(langs)))]
+                langs, nothing = pa.array(langs, pa.string()), pa.nulls(len(langs), pa.int64())
+                counts = pa.array(np.bincount(words.rows, minlength=len(langs)))
+                yield pa.RecordBatch.from_arrays(
+                    [langs, nothing.cast(pa.string()), *[nothing] * 5, counts], names)
                 at, pairs = words.pairs()
                 sides = words.keys[at], words.keys[at + 1]
                 found = [(2, at, pairs, *sides, *sides)]
@@ -226,16 +235,15 @@ def _spelt(texts: DataFrame, frequent: dict[int, np.ndarray]) -> DataFrame:
                     fresh = fresh[np.unique(keys[fresh], return_index=True)[1]]
                     fresh = fresh[~np.isin(keys[fresh], seen)]
                     seen = np.append(seen if len(seen) < 2 * _HELD else seen[:0], keys[fresh])
-                    columns = [c[fresh].view(np.int64).tolist() for c in (keys, *parts)]
-                    rows += [(langs[words.rows[i]], words.spelling(i, size), *numbers, None)
-                             for i, *numbers in zip(at[fresh].tolist(), *columns)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, pa.string() if i < 2 else pa.int64())
-                     for i, column in enumerate(zip(*rows))], names)
+                    numbers = [pa.array(c[fresh].view(np.int64)) for c in (keys, *parts)]
+                    yield pa.RecordBatch.from_arrays(
+                        [langs.take(pa.array(words.rows[at[fresh]])),
+                         words.spellings(at[fresh], size), *numbers,
+                         pa.nulls(len(fresh), pa.int64())], names)
 
     spelt = stored(texts.select("lang", "text").mapInArrow(
-        spell, "lang string, phrase string, " + ", ".join(f"{name} long" for name in names[2:])),
-        "spelt-phrases")
+        spell, "lang string, phrase string, " + ", ".join(f"{name} long" for name in names[2:]))
+        .withColumn("phrase", F.regexp_replace("phrase", "[ \t]+", " ")), "spelt-phrases")
     shared.destroy()
     return spelt
 
@@ -265,9 +273,14 @@ def count_phrases(docs: DataFrame, text_col: str, lang_col: str, min_count: int,
 
     counts = reduce(DataFrame.unionByName, visits).groupBy("key").agg(F.sum("n").alias("n"))
     counts = stored(counts.where(F.col("n") >= min_count), "frequent-phrases")
-    longer = {size: np.zeros(SLOTS, np.uint8) for size in (2, 3)}
-    _add_counts(longer, counts)
-    spelt = _spelt(texts, _reached(longer, min_count))
+    # Each shard spells out only what those before it haven't.
+    parts, left = [], counts.where(F.col("key").bitwiseAND(F.lit(3)) > 1)
+    for number in range(shards):
+        longer = {size: np.zeros(SLOTS, np.uint8) for size in (2, 3)}
+        _add_counts(longer, left)
+        parts.append(_spelt(texts.where(shard == number), _reached(longer, min_count)))
+        left = stored(left.join(parts[-1].select("key"), "key", "left_anti"), "phrases-left")
+    spelt = reduce(DataFrame.unionByName, parts)
     words = spelt.where("key is null").groupBy("lang").agg(F.sum("n").alias("total"))
     return counts, spelt.where("key is not null").drop("n").distinct(), words
 
