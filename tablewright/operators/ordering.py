@@ -51,6 +51,13 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str, start:
     return numbered.drop("_part", "_offset", "_row_tag")
 
 
+def rank_ties(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
+    """Add ``name`` = 1 + the number of rows with a higher ``value``, null where ``value`` is null."""
+    numbered = number_rows(df, [F.col(value).desc_nulls_last()], name)
+    first = numbered.where(F.col(value).isNotNull()).groupBy(value).agg(F.min(name).alias(name))
+    return numbered.drop(name).join(first, value, "left")
+
+
 def rank_rows(df: DataFrame, order: Sequence[str | Column], name: str = "rank") -> DataFrame:
     """Gap-free 1..n rank over the whole frame (a distributed ``row_number``), first column."""
     out = number_rows(df, order, name)

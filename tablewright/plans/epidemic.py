@@ -7,7 +7,7 @@ with a continent; rows without one are aggregates (continents, income groups, th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import int_from_text
@@ -122,6 +122,25 @@ def rolling_doses_countries(cases: DataFrame, doses: DataFrame,
     return out
 
 
+def monthly_deaths_and_doses(cases: DataFrame, doses: DataFrame) -> DataFrame:
+    """Per country and month: new cases and deaths, deaths per case, and the vaccinated share.
+
+    The share is the last one known by the end of the month, so months without dose reports keep it.
+    """
+    month = F.trunc("date", "month").alias("month")
+    monthly = countries(typed_cases(cases)).groupBy("location", month).agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
+    shares = rolling_doses(cases, doses, countries_only=True).where(
+        "percent_vaccinated is not null").groupBy("location", month).agg(
+        F.max_by("percent_vaccinated", "date").alias("share"))
+    # One row per month is left, so a location's window is short.
+    known = F.last("share", ignorenulls=True).over(Window.partitionBy("location").orderBy("month"))
+    fatality = F.when(F.col("new_cases") > 0, F.col("new_deaths") / F.col("new_cases") * 100)
+    return monthly.join(shares, ["location", "month"], "left").select(
+        "location", "month", "new_cases", "new_deaths", fatality.alias("fatality_pct"),
+        known.alias("percent_vaccinated"))
+
+
 def rolling_doses_table(cases: DataFrame, doses: DataFrame, path: str) -> DataFrame:
     """Every location's running doses stored as a typed table at ``path`` (replacing it).
 
@@ -178,6 +197,11 @@ def rolling_doses_countries_job(spark, folder: str) -> DataFrame:
                                    read_table(spark, folder, "dose_reports"))
 
 
+def monthly_deaths_and_doses_job(spark, folder: str) -> DataFrame:
+    return monthly_deaths_and_doses(read_table(spark, folder, "case_reports"),
+                                    read_table(spark, folder, "dose_reports"))
+
+
 def rolling_doses_all_locations_job(spark, folder: str) -> DataFrame:
     from tablewright.session import scratch_path
     return rolling_doses_table(read_table(spark, folder, "case_reports"),
@@ -263,6 +287,20 @@ SELECT *, CASE WHEN population <> 0 THEN rolling_doses::DOUBLE / population * 10
 FROM j
 """
 
+MONTHLY_DEATHS_AND_DOSES_SQL = f"""
+WITH rolling AS ({ROLLING_DOSES_COUNTRIES_SQL}),
+monthly AS (
+    SELECT location, date_trunc('month', date)::DATE AS month, sum(new_cases) AS new_cases,
+           sum(new_deaths)::BIGINT AS new_deaths
+    FROM ({TYPED_CASES_SQL} SELECT * FROM countries) GROUP BY ALL)
+SELECT location, month, new_cases, new_deaths,
+       CASE WHEN new_cases > 0 THEN new_deaths / new_cases * 100 END AS fatality_pct,
+       (SELECT arg_max(percent_vaccinated, date) FROM rolling r
+        WHERE r.location = m.location AND r.date < m.month + INTERVAL 1 MONTH
+          AND percent_vaccinated IS NOT NULL) AS percent_vaccinated
+FROM monthly m
+"""
+
 ROLLING_DOSES_ALL_LOCATIONS_SQL = TYPED_CASES_SQL + """
 , d AS (SELECT DISTINCT ON (location, date) location, date,
                TRY_CAST(trim(new_vaccinations) AS BIGINT) AS new_vaccinations

@@ -7,8 +7,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.ordering import rank_rows
+from tablewright.operators.ordering import rank_rows, rank_ties
 from tablewright.operators.quantiles import quantiles
+from tablewright.operators.regression import linear_fit
 from tablewright.operators.stats import box_stats, centred_bins, interval_bins, shares
 from tablewright.sources.tables import read_table
 
@@ -173,6 +174,32 @@ def sky_condition_shares(merged: DataFrame, games: DataFrame, k: int = 11) -> Da
                        (F.col("hr_pct") - F.col("games_pct")).alias("difference"))
 
 
+def home_runs_per_game(hr: DataFrame, games: DataFrame) -> DataFrame:
+    """Parks ranked by home runs per game played there, whatever the number of seasons.
+
+    Home runs on days without a listed game at the park are counted apart. Both tables are reduced
+    to parks and days in one aggregate, without a join.
+    """
+    day = F.try_to_date(F.col("game_date"), "yyyy-MM-dd").alias("day")
+    hits = hr.select(F.lower("ballpark").alias("ballpark"), day, F.lit(0).alias("game"),
+                     F.lit(1).alias("hit"))
+    played = games.select(F.lower("venue_name").alias("ballpark"), day, F.lit(1).alias("game"),
+                          F.lit(0).alias("hit"))
+    days = hits.unionByName(played).groupBy("ballpark", "day").agg(
+        F.sum("game").alias("games"), F.sum("hit").alias("hits"))
+    matched = F.when(F.col("day").isNotNull() & (F.col("games") > 0), F.col("hits")).otherwise(0)
+    parks = days.groupBy("ballpark").agg(
+        F.sum("games").alias("games"), F.sum(matched).alias("home_runs"),
+        F.sum(F.col("hits") - matched).alias("unmatched_home_runs"))
+    rated = parks.withColumn("home_runs_per_game", F.try_divide("home_runs", "games"))
+    return rank_ties(rated, "home_runs_per_game").select(*rated.columns, "rank")
+
+
+def distance_effects(merged: DataFrame) -> DataFrame:
+    """What temperature adds to a home run's distance, exit velocity and launch angle being equal."""
+    return linear_fit(merged, "true_distance", ["exit_velocity", "launch_angle", "temperature"])
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a folder of stored tables (batted_balls, park_games)
 # ---------------------------------------------------------------------------------------------
@@ -236,6 +263,14 @@ def sky_condition_shares_job(spark, folder: str) -> DataFrame:
     return sky_condition_shares(attach_weather(_kept_hr(spark, folder), games), games)
 
 
+def home_runs_per_game_job(spark, folder: str) -> DataFrame:
+    return home_runs_per_game(_hr(spark, folder), read_table(spark, folder, "park_games"))
+
+
+def home_run_distance_effects_job(spark, folder: str) -> DataFrame:
+    return distance_effects(home_runs_with_weather_job(spark, folder))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------------------------
@@ -356,3 +391,23 @@ UNION ALL
 SELECT 'bottom', (pos - greatest(total - 5, 0))::INTEGER, ballpark, n, friendliness
 FROM b WHERE pos > total - 5
 """
+
+HOME_RUNS_PER_GAME_SQL = HOME_RUNS_SQL + """
+, g AS (SELECT lower(venue_name) AS ballpark, TRY_STRPTIME(game_date, '%Y-%m-%d')::DATE AS day
+        FROM park_games),
+  h AS (SELECT lower(ballpark) AS ballpark, EXISTS (
+            SELECT 1 FROM g WHERE g.ballpark = lower(hr.ballpark)
+            AND g.day = TRY_STRPTIME(hr.game_date, '%Y-%m-%d')::DATE) AS matched FROM hr),
+  parks AS (
+    SELECT ballpark, coalesce(games, 0) AS games, coalesce(home_runs, 0) AS home_runs,
+           coalesce(unmatched, 0) AS unmatched_home_runs
+    FROM (SELECT ballpark, count(*) AS games FROM g GROUP BY ballpark)
+    FULL JOIN (SELECT ballpark, count(*) FILTER (matched) AS home_runs,
+                      count(*) FILTER (NOT matched) AS unmatched FROM h GROUP BY ballpark)
+    USING (ballpark)),
+  rated AS (SELECT *, CASE WHEN games > 0 THEN home_runs / games END AS home_runs_per_game
+            FROM parks)
+SELECT *, CASE WHEN games > 0 THEN rank() OVER (ORDER BY home_runs_per_game DESC NULLS LAST) END
+              AS rank
+FROM rated
+"""

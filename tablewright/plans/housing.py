@@ -123,6 +123,36 @@ def resale_price_changes(cleaned: DataFrame) -> DataFrame:
         "sale_price", F.try_divide("sale_price", "previous_price").alias("price_ratio"))
 
 
+def assessment_ratios(cleaned: DataFrame) -> DataFrame:
+    """How evenly property is assessed: assessed value over sale price, per land use and year.
+
+    ``dispersion`` is the mean distance from the median ratio in percent of it, and a
+    ``price_differential`` above 1 means that dear property is assessed lower. Medians are exact:
+    sales are numbered in order of group and ratio over the whole table, so a group that holds most
+    sales is still spread over tasks.
+    """
+    group = F.struct("land_use", F.year("sale_date_converted").alias("sale_year"))
+    sales = cleaned.where("total_value > 0 and sale_price > 0").where(
+        F.col("sale_price") < float("inf")).select(
+        group.alias("group"), "unique_id", "total_value", "sale_price",
+        (F.col("total_value") / F.col("sale_price")).alias("ratio"))
+    placed = number_rows(sales, ["group", "ratio", "unique_id"], "position")
+    totals = placed.groupBy("group").agg(
+        F.count(F.lit(1)).alias("sales"), F.min("position").alias("start"),
+        F.avg("ratio").alias("mean_ratio"),
+        (F.sum("total_value") / F.sum("sale_price")).alias("weighted_ratio"))
+    middle = [F.col("start") + F.floor((F.col("sales") - F.lit(i)) / 2) for i in (1, 0)]
+    medians = placed.join(totals.select("group", "sales", "start"), "group").where(
+        F.col("position").between(*middle)).groupBy("group").agg(
+        F.avg("ratio").alias("median_ratio"))
+    distances = placed.join(medians, "group").groupBy("group", "median_ratio").agg(
+        F.avg(F.abs(F.col("ratio") - F.col("median_ratio"))).alias("distance"))
+    return totals.join(distances, "group").select(
+        "group.*", "sales", "median_ratio", "weighted_ratio",
+        (100 * F.col("distance") / F.col("median_ratio")).alias("dispersion"),
+        (F.col("mean_ratio") / F.col("weighted_ratio")).alias("price_differential"))
+
+
 def vacant_flag_counts(sales: DataFrame) -> DataFrame:
     """Sales per raw vacancy flag value before recoding, smallest count first."""
     counts = sales.groupBy("sold_as_vacant").agg(F.count("sold_as_vacant").alias("sales"))
@@ -137,6 +167,10 @@ def resale_price_changes_job(spark, folder: str) -> DataFrame:
     return resale_price_changes(clean_housing(read_table(spark, folder, "parcel_sales")))
 
 
+def assessment_ratio_study_job(spark, folder: str) -> DataFrame:
+    return assessment_ratios(clean_housing(read_table(spark, folder, "parcel_sales")))
+
+
 def housing_clean_job(spark, folder: str) -> DataFrame:
     from tablewright.session import scratch_path
     return publish_clean_housing(read_table(spark, folder, "parcel_sales"),
@@ -234,3 +268,15 @@ paired AS (
 SELECT *, sale_price / nullif(previous_price, 0) AS price_ratio
 FROM paired WHERE previous_id IS NOT NULL
 """
+
+ASSESSMENT_RATIO_STUDY_SQL = f"""
+WITH rated AS (
+    SELECT *, total_value / sale_price AS ratio, year(sale_date_converted)::INTEGER AS sale_year
+    FROM ({HOUSING_CLEAN_SQL}) WHERE total_value > 0 AND sale_price > 0 AND isfinite(sale_price)),
+medians AS (SELECT *, median(ratio) OVER (PARTITION BY land_use, sale_year) AS middle FROM rated)
+SELECT land_use, sale_year, count(*) AS sales, min(middle) AS median_ratio,
+       sum(total_value) / sum(sale_price) AS weighted_ratio,
+       100 * avg(abs(ratio - middle)) / min(middle) AS dispersion,
+       avg(ratio) / (sum(total_value) / sum(sale_price)) AS price_differential
+FROM medians GROUP BY land_use, sale_year
+"""

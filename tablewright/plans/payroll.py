@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import dict_lookup
@@ -24,6 +24,7 @@ ROLE_COLUMNS = {"lhp": "reliever_l", "lhp-s": "starter_l", "rhp": "reliever_r",
                 "rhp-s": "starter_r"}
 LEAGUES = {"American": "american", "National": "national"}
 ROSTER_COLUMNS = ["player_id", "name", "position", "salary", "team", "league"]
+TEAM = ["team", "team_name", "league"]
 MEASURES = ["salary", "spin_mean", "velocity_mean", "runs_scored"]
 
 
@@ -106,8 +107,39 @@ def salary_performance_correlation(rows: DataFrame) -> DataFrame:
     return totals.select(F.inline("pairs"))
 
 
+def team_payroll_value(salaries: DataFrame, performance: DataFrame, player_teams: DataFrame
+                       ) -> DataFrame:
+    """Per team: payroll and mean runs allowed of its pitchers, each ranked within the league.
+
+    A pitcher counts in full for each of their teams. Those without a fully named team form a row
+    with null names and ranks. Repeated rows of any table count once.
+    """
+    named = F.lit(True)
+    for column in TEAM:
+        named = named & F.col(column).isNotNull()
+    listed = player_teams.select("player_id", *[F.when(named, F.col(c)).alias(c) for c in TEAM]
+                                 ).distinct()
+    pay = salaries.where("player_id is not null").dropDuplicates(["entry_id"]).groupBy(
+        "player_id").agg(F.coalesce(F.sum("salary"), F.lit(0)).alias("salary"))
+    runs = performance.dropDuplicates(["player_id"]).select(
+        "player_id", F.nanvl("runs_scored", F.lit(None)).alias("runs"))
+    pitchers = pay.join(runs, "player_id", "left").join(listed, "player_id", "left")
+    idle = listed.where("team is not null").select(*TEAM).distinct()
+    teams = pitchers.unionByName(idle, allowMissingColumns=True).groupBy(*TEAM).agg(
+        F.count("player_id").alias("pitchers"), F.coalesce(F.sum("salary"), F.lit(0)).alias("payroll"),
+        F.avg("runs").alias("runs_allowed"))
+
+    def place(order) -> Column:
+        return F.rank().over(Window.partitionBy("league").orderBy(order)).cast("long")
+
+    return teams.select(
+        "*", F.when(F.col("team").isNotNull(), place(F.desc("payroll"))).alias("payroll_rank"),
+        F.when(F.col("team").isNotNull() & F.col("runs_allowed").isNotNull(),
+               place(F.asc_nulls_last("runs_allowed"))).alias("runs_rank"))
+
+
 # ---------------------------------------------------------------------------------------------
-# Jobs over a folder of stored tables (pitcher_salaries, pitcher_performance)
+# Jobs over a folder of stored tables (pitcher_salaries, pitcher_performance, player_teams)
 # ---------------------------------------------------------------------------------------------
 
 def salary_vs_performance_job(spark, folder: str) -> DataFrame:
@@ -115,6 +147,11 @@ def salary_vs_performance_job(spark, folder: str) -> DataFrame:
                                               "pitcher_performance"))
 
 
+def team_payroll_value_job(spark, folder: str) -> DataFrame:
+    return team_payroll_value(*read_tables(spark, folder, "pitcher_salaries", "pitcher_performance",
+                                           "player_teams"))
+
+
 def salary_performance_correlation_job(spark, folder: str) -> DataFrame:
     return salary_performance_correlation(salary_vs_performance_job(spark, folder))
 
@@ -137,3 +174,34 @@ SALARY_PERFORMANCE_CORRELATION_SQL += " UNION ALL ".join(
 SELECT '{a}' AS measure_a, '{b}' AS measure_b, count(*) AS entries, corr({a}, {b}) AS correlation
 FROM entries WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
     for a, b in combinations(MEASURES, 2))
+
+TEAM_PAYROLL_VALUE_SQL = """
+WITH listings AS (SELECT DISTINCT player_id, team, team_name, league FROM player_teams),
+named AS (SELECT * FROM listings WHERE team IS NOT NULL AND team_name IS NOT NULL
+                                   AND league IS NOT NULL),
+entries AS (SELECT DISTINCT * FROM pitcher_salaries WHERE player_id IS NOT NULL),
+placed AS (
+    SELECT e.player_id, e.salary, n.team, n.team_name, n.league
+    FROM entries e JOIN named n USING (player_id)
+    UNION ALL
+    SELECT player_id, salary, NULL, NULL, NULL FROM entries e
+    WHERE NOT EXISTS (SELECT 1 FROM listings l WHERE l.player_id = e.player_id)
+       OR EXISTS (SELECT 1 FROM listings l WHERE l.player_id = e.player_id
+                  AND (team IS NULL OR team_name IS NULL OR league IS NULL))),
+runs AS (SELECT DISTINCT player_id, runs_scored FROM pitcher_performance
+         WHERE runs_scored IS NOT NULL AND NOT isnan(runs_scored)),
+pay AS (SELECT team, team_name, league, count(DISTINCT player_id) AS pitchers,
+               coalesce(sum(salary), 0)::BIGINT AS payroll
+        FROM (SELECT * FROM placed UNION ALL
+              SELECT NULL, NULL, team, team_name, league FROM named) GROUP BY ALL),
+allowed AS (SELECT team, team_name, league, avg(runs_scored) AS runs_allowed
+            FROM (SELECT DISTINCT player_id, team, team_name, league FROM placed)
+            JOIN runs USING (player_id) GROUP BY ALL)
+SELECT p.*, runs_allowed,
+       CASE WHEN p.team IS NOT NULL THEN rank() OVER (PARTITION BY p.league ORDER BY payroll DESC) END
+           AS payroll_rank,
+       CASE WHEN p.team IS NOT NULL AND runs_allowed IS NOT NULL
+            THEN rank() OVER (PARTITION BY p.league ORDER BY runs_allowed NULLS LAST) END AS runs_rank
+FROM pay p LEFT JOIN allowed a ON p.team IS NOT DISTINCT FROM a.team
+     AND p.team_name IS NOT DISTINCT FROM a.team_name AND p.league IS NOT DISTINCT FROM a.league
+"""

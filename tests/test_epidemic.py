@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_as_sql
 from tablewright.plans import epidemic
@@ -91,3 +92,26 @@ def test_typed_table_matches_reference_sql(spark, sf001, tmp_path):
                                        read_table(spark, sf001, "dose_reports"),
                                        str(tmp_path / "doses_sql"))
     assert_same_as_sql(out, sf001, epidemic.ROLLING_DOSES_ALL_LOCATIONS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_monthly_deaths_and_doses_match_reference_sql(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    assert_same_as_sql(epidemic.monthly_deaths_and_doses_job(spark, folder), folder,
+                       epidemic.MONTHLY_DEATHS_AND_DOSES_SQL)
+
+
+def test_months_without_doses_keep_the_last_known_share(spark):
+    # Invented reports of one country.
+    cases = spark.createDataFrame(
+        [("Asia", "Oz", f"2021-0{month}-{day}", 100.0, new, "1", "1", "1")
+         for month, day, new in [(1, 10, 4.0), (2, 10, None), (2, 20, -2.0), (3, 10, None)]],
+        "continent string, location string, date string, population double, new_cases double, "
+        "total_cases string, total_deaths string, new_deaths string").withColumn(
+        "date", F.to_date("date"))
+    doses = spark.createDataFrame([("Oz", "2021-02-10", "30"), ("Oz", "2021-02-20", None)],
+                                  "location string, date string, new_vaccinations string")
+    doses = doses.withColumn("date", F.to_date("date"))
+    rows = epidemic.monthly_deaths_and_doses(cases, doses).orderBy("month").collect()
+    assert [tuple(r)[2:] for r in rows] == [
+        (4.0, 1, 25.0, None), (-2.0, 2, None, 30.0), (None, 1, None, 30.0)]

@@ -137,3 +137,31 @@ def test_shares_match_reference_sql(spark, sf001, job, sql):
 def test_park_friendliness_matches_reference_sql(spark, sf001):
     hr = home_runs.clean_home_runs(read_table(spark, sf001, "batted_balls"))
     assert_same_as_sql(home_runs.park_friendliness(hr), sf001, home_runs.PARK_FRIENDLINESS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_home_runs_per_game_match_reference_sql(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    assert_same_as_sql(home_runs.home_runs_per_game_job(spark, folder), folder,
+                       home_runs.HOME_RUNS_PER_GAME_SQL)
+
+
+def test_parks_with_equal_rates_share_a_rank(spark):
+    # Invented parks and days.
+    hits = spark.createDataFrame(
+        [("Elm", "2016-05-01"), ("ELM", "2016-05-02"), ("Oak", "2016-05-01"), ("Ash", "2016-05-01"),
+         ("Oak", "soon"), ("Fir", "2016-05-01")], "ballpark string, game_date string")
+    games = spark.createDataFrame(
+        [("elm", "2016-05-01"), ("elm", "2016-05-02"), ("Oak", "2016-05-01"), ("Ash", "2016-05-01"),
+         ("Ash", "2016-05-01"), ("Ash", "soon")], "venue_name string, game_date string")
+    rows = home_runs.home_runs_per_game(hits, games).orderBy("ballpark").collect()
+    assert [tuple(r) for r in rows] == [
+        ("ash", 3, 1, 0, pytest.approx(1 / 3), 3), ("elm", 2, 2, 0, 1.0, 1), ("fir", 0, 0, 1, None, None),
+        ("oak", 1, 1, 1, 1.0, 1)]
+
+
+def test_distance_effects_cover_all_measured_home_runs(spark, sf001):
+    rows = home_runs.home_run_distance_effects_job(spark, sf001).collect()
+    merged = home_runs.home_runs_with_weather_job(spark, sf001)
+    assert {r.observations for r in rows} == {merged.count()}
+    assert [r.term for r in rows] == ["intercept", "exit_velocity", "launch_angle", "temperature"]

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_as_sql
 from tablewright.plans import housing
@@ -80,3 +81,23 @@ def test_resale_price_changes_match_reference_sql(spark, sf001):
     changes = housing.resale_price_changes(cleaned)
     assert_same_as_sql(changes, sf001, housing.RESALE_PRICE_CHANGES_SQL)
     assert changes.count() == cleaned.count() - cleaned.select("parcel_id").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_assessment_ratios_match_reference_sql(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    assert_same_as_sql(housing.assessment_ratio_study_job(spark, folder), folder,
+                       housing.ASSESSMENT_RATIO_STUDY_SQL)
+
+
+def test_assessment_ratios_of_two_sales(spark):
+    # Invented sales; those without a price, value or finite price don't count.
+    sales = spark.createDataFrame(
+        [(1, "HOME", 50, 100.0), (2, "HOME", 300, 300.0), (3, "HOME", 5, 0.0), (4, "HOME", 0, 5.0),
+         (5, "HOME", 5, float("inf")), (6, "HOME", 5, float("nan")), (7, None, 7, 7.0)],
+        "unique_id long, land_use string, total_value long, sale_price double").withColumn(
+        "sale_date_converted", F.lit("2015-06-30").cast("date"))
+    none, home = housing.assessment_ratios(sales).orderBy("land_use").collect()
+    assert tuple(none) == (None, 2015, 1, 1.0, 1.0, 0.0, 1.0)
+    assert tuple(home) == ("HOME", 2015, 2, 0.75, 0.875, pytest.approx(100 / 3),
+                           pytest.approx(6 / 7))

@@ -1,6 +1,8 @@
 """Payroll roster and salary summaries on a hand-made roster."""
 
-from helpers import assert_same_as_sql
+import pytest
+
+from helpers import assert_same_as_sql, duckdb_rows
 from tablewright.operators.stats import correlation
 from tablewright.plans import payroll
 
@@ -63,3 +65,29 @@ def test_correlation_needs_two_rows_and_varying_measures(spark):
     out = {x.kind: (x.n, x.r) for x in rows.groupBy("kind").agg(n.alias("n"), r.alias("r")).collect()}
     assert out["rising"][0] == 2 and abs(out["rising"][1] - 1) < 1e-12
     assert out["single"] == (1, None) and out["constant"] == (2, None)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_team_payroll_value_matches_reference_sql(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    got = payroll.team_payroll_value_job(spark, folder).collect()
+    want = {row[:3]: row[3:] for row in duckdb_rows(folder, payroll.TEAM_PAYROLL_VALUE_SQL)}
+    assert len(got) == len(want)
+    for row in got:  # means of doubles may differ in their last digits
+        assert tuple(row)[3:] == pytest.approx(want[tuple(row)[:3]])
+
+
+def test_pitchers_without_a_named_team_and_teams_without_pitchers(spark):
+    # Invented pitchers and teams.
+    salaries = spark.createDataFrame(
+        [(1, 1, 10), (1, 1, 10), (2, 1, 5), (3, 2, None), (4, 3, 7), (5, None, 9)],
+        "entry_id long, player_id long, salary long")
+    runs = spark.createDataFrame([(1, 0.5), (1, 0.5), (2, float("nan")), (3, None)],
+                                 "player_id long, runs_scored double")
+    teams = spark.createDataFrame(
+        [(1, "RED", "Reds", "N"), (1, "RED", "Reds", "N"), (2, "RED", "Reds", "N"), (2, "BLU", None, "N"),
+         (9, "TAN", "Tans", "N")], "player_id long, team string, team_name string, league string")
+    rows = payroll.team_payroll_value(salaries, runs, teams).orderBy("team").collect()
+    assert [tuple(r) for r in rows] == [
+        (None, None, None, 2, 7, None, None, None), ("RED", "Reds", "N", 2, 15, 0.5, 1, 1),
+        ("TAN", "Tans", "N", 0, 0, None, 2, None)]
