@@ -112,7 +112,9 @@ def team_payroll_value(salaries: DataFrame, performance: DataFrame, player_teams
     """Per team: payroll and mean runs allowed of its pitchers, each ranked within the league.
 
     A pitcher counts in full for each of their teams. Those without a fully named team form a row
-    with null names and ranks. Repeated rows of any table count once.
+    with null names and ranks. Repeated rows of any table count once. Runs are added up as decimals,
+    so that teams with equal means share a rank whatever the order of rows; NaN and infinite values
+    are left out.
     """
     named = F.lit(True)
     for column in TEAM:
@@ -122,12 +124,12 @@ def team_payroll_value(salaries: DataFrame, performance: DataFrame, player_teams
     pay = salaries.where("player_id is not null").dropDuplicates(["entry_id"]).groupBy(
         "player_id").agg(F.coalesce(F.sum("salary"), F.lit(0)).alias("salary"))
     runs = performance.dropDuplicates(["player_id"]).select(
-        "player_id", F.nanvl("runs_scored", F.lit(None)).alias("runs"))
+        "player_id", F.col("runs_scored").try_cast("decimal(28,12)").alias("runs"))
     pitchers = pay.join(runs, "player_id", "left").join(listed, "player_id", "left")
     idle = listed.where("team is not null").select(*TEAM).distinct()
     teams = pitchers.unionByName(idle, allowMissingColumns=True).groupBy(*TEAM).agg(
         F.count("player_id").alias("pitchers"), F.coalesce(F.sum("salary"), F.lit(0)).alias("payroll"),
-        F.avg("runs").alias("runs_allowed"))
+        F.try_divide(F.sum("runs").cast("double"), F.count("runs")).alias("runs_allowed"))
 
     def place(order) -> Column:
         return F.rank().over(Window.partitionBy("league").orderBy(order)).cast("long")
@@ -188,13 +190,14 @@ placed AS (
     WHERE NOT EXISTS (SELECT 1 FROM listings l WHERE l.player_id = e.player_id)
        OR EXISTS (SELECT 1 FROM listings l WHERE l.player_id = e.player_id
                   AND (team IS NULL OR team_name IS NULL OR league IS NULL))),
-runs AS (SELECT DISTINCT player_id, runs_scored FROM pitcher_performance
-         WHERE runs_scored IS NOT NULL AND NOT isnan(runs_scored)),
+runs AS (SELECT DISTINCT player_id, TRY_CAST(runs_scored AS DECIMAL(28, 12)) AS runs_scored
+         FROM pitcher_performance),
 pay AS (SELECT team, team_name, league, count(DISTINCT player_id) AS pitchers,
                coalesce(sum(salary), 0)::BIGINT AS payroll
         FROM (SELECT * FROM placed UNION ALL
               SELECT NULL, NULL, team, team_name, league FROM named) GROUP BY ALL),
-allowed AS (SELECT team, team_name, league, avg(runs_scored) AS runs_allowed
+allowed AS (SELECT team, team_name, league,
+                   sum(runs_scored)::DOUBLE / nullif(count(runs_scored), 0) AS runs_allowed
             FROM (SELECT DISTINCT player_id, team, team_name, league FROM placed)
             JOIN runs USING (player_id) GROUP BY ALL)
 SELECT p.*, runs_allowed,

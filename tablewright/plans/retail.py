@@ -34,7 +34,6 @@ from tablewright.sources.tables import read_tables
 ARRIVAL = ["source_file", "line_no"]
 CUSTOMER_KEY = ["first", "last", "address", "zip"]
 INVOICE_KEY = CUSTOMER_KEY + ["invoice_ts"]
-ARRIVAL = ["source_file", "line_no"]
 ZIP_HOME = ["city", "state_id", *ARRIVAL]  # what zip_homes reads beside the zip
 REQUIRED = ["first", "last", "address", "city", "qty"]
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.ordering import number_rows, rank_rows
+from tablewright.operators.ordering import number_rows, rank_rows, rank_ties
 from tablewright.operators.windows import running_sum
 
 
@@ -44,3 +44,10 @@ def test_bucketed_running_sum_equals_plain_window(spark):
     plain = running_sum(df, ["loc"], "day", "v", "r")
     split = running_sum(df, ["loc"], "day", "v", "r", bucket=F.floor(F.col("day") / 10))
     assert sorted(plain.collect()) == sorted(split.select(*plain.columns).collect())
+
+
+def test_rank_ties_shares_ranks_and_skips_nulls(spark):
+    df = spark.createDataFrame([("a", None), ("b", 3), ("c", 5), ("d", 3), ("e", 1)],
+                               "name string, v int")
+    assert [tuple(r) for r in rank_ties(df, "v").select("name", "rank").orderBy("name").collect()] == [
+        ("a", None), ("b", 2), ("c", 1), ("d", 2), ("e", 4)]
