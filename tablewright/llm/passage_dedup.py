@@ -1,14 +1,16 @@
-"""Passages that repeat an earlier text word for word, wherever they begin and end.
+"""Passages that repeat an earlier text word for word, found by the hashes of their lines.
 
-A run of ``min_words`` words is repeated when the same words, lower-cased and without punctuation,
-stand at an earlier place, by document id and position. Hashing every run would cost a row per word.
-Instead each run is named after its smallest hash of a few words, its anchor, and neighbouring runs
-with the same anchor form one block. Equal runs have equal anchors, so:
+Lines are cut at punctuation marks and normalised: words in lower case, without marks. The digests of
+these pieces are grouped over all documents, and the earliest occurrence stays. Whole pieces alone
+would miss the ends of passages that begin or end inside a line, so each piece is taken together with
+its neighbouring words. Every run of ``min_words`` words belongs to the longest whole piece inside it,
+and neighbouring runs of one piece form a block:
 
-1. where all blocks of an anchor are equal, which is so inside long copies, blocks are compared whole;
+1. where all blocks of a piece are equal, which is so inside long copies, blocks are compared whole;
 2. where they differ, as at the ends of a passage or around a changed word, their runs are compared.
 
-Repeated runs that overlap or touch are joined to one span.
+Only runs inside long lines without marks contain no whole piece; they belong to the sequence of a few
+words with the smallest hash. Repeated runs that overlap or touch are joined to one span.
 """
 
 from __future__ import annotations
@@ -26,10 +28,12 @@ from tablewright.operators.joins import small_side
 from tablewright.sources.tables import read_table
 
 MIN_WORDS = 25
-ANCHOR_WORDS = 8
+UNMARKED_WORDS = 8  # of the sequences that stand in for pieces in lines without marks
 _BASE = 0xA0761D6478BD642F
 _WORD = np.zeros(256, bool)
 _WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+_MARK = np.zeros(256, bool)
+_MARK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _CLOSING = np.zeros(256, bool)
 _CLOSING[list(b".,;:!?)]}\"'")] = True
 
@@ -53,14 +57,41 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return best
 
 
+def _longest_pieces(opens: np.ndarray, words: np.ndarray, width: int
+                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all pieces, and for each run of ``width`` words whether it has a whole piece with a
+    word on both sides, and the first longest of these.
+
+    ``opens`` marks the words that a piece begins with. Words outside a run have no say in its piece.
+    """
+    first = np.flatnonzero(opens)
+    end = np.append(first[1:], len(words))
+    hashes = _sequence_hashes(words, first, end)
+    order = (np.uint64(255) - np.minimum(end - first, 255).astype(np.uint64) << np.uint64(56)
+             ) + (hashes >> np.uint64(8))
+    before = np.concatenate(([0], np.cumsum(opens)))
+    low, high = before[1:len(words) - width + 2], before[width:] - 1
+    count = high - low
+    best = np.zeros(len(low), np.int64)
+    reach, smallest = 1, np.arange(len(first))
+    while reach <= count.max(initial=0):
+        fits = np.flatnonzero((count >= reach) & (count < 2 * reach))
+        left, right = smallest[low[fits]], smallest[high[fits] - reach]
+        best[fits] = np.where(order[right] < order[left], right, left)
+        left, right = smallest[:-reach], smallest[reach:]
+        smallest = np.where(order[right] < order[left], right, left)
+        reach *= 2
+    return hashes, count > 0, best
+
+
 def _blocks(docs: DataFrame, id_col: str, text_col: str, min_words: int, with_runs: bool
             ) -> DataFrame:
-    """``id``, ``anchor`` and ``at`` (first word) of every block of runs.
+    """``id``, ``piece`` (its digest) and ``at`` (first word) of every block of runs.
 
     With ``with_runs`` also lists of the runs' digests, ``start`` and ``stop`` (characters);
     otherwise the block's number of words, digest, ``start`` and ``stop``.
     """
-    anchor_words = min(ANCHOR_WORDS, min_words)
+    unmarked = min(UNMARKED_WORDS, min_words)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -72,15 +103,20 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, min_words: int, with_ru
                     continue
                 rows = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
                 words = hasher.ranges(lowered, starts, ends)
-                places = np.arange(len(words) - anchor_words + 1)
-                hashes = _sequence_hashes(words, places, places + anchor_words)
-                anchors = _smallest(hashes, min_words - anchor_words + 1)
-                runs = np.flatnonzero(rows[:len(anchors)] == rows[min_words - 1:])
+                marks = np.concatenate(([0], np.cumsum(_MARK[data])))
+                opens = np.append(True, marks[starts[1:]] > marks[ends[:-1]])
+                hashes, marked, pieces = _longest_pieces(opens, words, min_words)
+                places = np.arange(len(words) - unmarked + 1)
+                sequences = _sequence_hashes(words, places, places + unmarked)
+                pieces = np.where(marked, pieces,
+                                  len(hashes) + _smallest(sequences, min_words - unmarked + 1))
+                hashes = np.concatenate((hashes, sequences))
+                runs = np.flatnonzero(rows[:len(pieces)] == rows[min_words - 1:])
                 if not len(runs):
                     continue
-                anchors, owner = anchors[runs], rows[runs]
+                pieces, owner = pieces[runs], rows[runs]
                 heads = np.flatnonzero(np.concatenate(
-                    ([True], (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1]))))
+                    ([True], (pieces[1:] != pieces[:-1]) | (owner[1:] != owner[:-1]))))
                 tails = np.concatenate((heads[1:], [len(runs)]))
                 # Punctuation that closes the last word belongs to the span.
                 others = np.concatenate((np.flatnonzero(~_CLOSING[data]), [len(data)]))
@@ -90,7 +126,7 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, min_words: int, with_ru
                 starts, stops = characters[starts] - origin, characters[closed] - origin
                 begin, last = runs[heads], runs[tails - 1] + min_words
                 columns = [batch.column("id").slice(row).take(pa.array(owner[heads])),
-                           pa.array(hashes[anchors[heads]].view(np.int64)),
+                           pa.array(hashes[pieces[heads]].view(np.int64)),
                            pa.array(begin - first[owner[heads]])]
                 if with_runs:
                     borders = np.append(heads, len(runs)).astype(np.int32)
@@ -106,7 +142,7 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, min_words: int, with_ru
     source = (docs.where(F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     kind = "array<long>" if with_runs else "long"
-    names = ["id", "anchor", "at", "digest", "start", "stop"] + ["n_words"] * (not with_runs)
+    names = ["id", "piece", "at", "digest", "start", "stop"] + ["n_words"] * (not with_runs)
     types = [source.schema["id"].dataType.simpleString(), "long", "long", kind, kind, kind, "long"]
     return source.mapInArrow(cut, ", ".join(f"{n} {t}" for n, t in zip(names, types)))
 
@@ -127,30 +163,30 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     A span consists of all overlapping or touching runs of ``min_words`` words that occurred before,
     in an earlier document or further up in the same one. Of words repeated in a loop, the first
     round stays. Null, empty and wordless texts have no spans. Rows repeated with their id count as
-    one document.
+    one document. A copy whose punctuation marks were changed may be missed around the changes.
     """
     first = F.min(F.struct("id", "at")).alias("first")
     blocks = stored(_blocks(docs, id_col, text_col, min_words, False), "blocks")
-    anchors = stored(
-        blocks.groupBy("anchor").agg(first, F.count(F.lit(1)).alias("n"),
+    pieces = stored(
+        blocks.groupBy("piece").agg(first, F.count(F.lit(1)).alias("n"),
                                      (F.min("digest") != F.max("digest")).alias("differ"))
-        .where("n > 1").drop("n"), "anchors")
-    whole = _again(blocks, anchors.where("not differ"), "anchor")
+        .where("n > 1").drop("n"), "repeated-pieces")
+    whole = _again(blocks, pieces.where("not differ"), "piece")
 
     runs = stored(
         _blocks(docs, id_col, text_col, min_words, True)
-        .join(small_side(anchors.where("differ").select("anchor")), "anchor", "left_semi")
+        .join(small_side(pieces.where("differ").select("piece")), "piece", "left_semi")
         .select("id", "at", F.posexplode(F.arrays_zip("digest", "start", "stop")))
         .select("id", (F.col("at") + F.col("pos")).alias("at"), "col.*",
                 F.lit(min_words).alias("n_words")), "runs")
     earliest = stored(runs.groupBy("digest").agg(first, F.count(F.lit(1)).alias("n"))
                       .where("n > 1").drop("n"), "repeated-runs")
-    pieces = whole.unionByName(_again(runs, earliest, "digest"))
+    repeats = whole.unionByName(_again(runs, earliest, "digest"))
 
     before = Window.partitionBy("id").orderBy("at", "end")
     reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("at") > reached, F.lit(True)).cast("long")
-    return (pieces.withColumn("opens", opens)
+    return (repeats.withColumn("opens", opens)
             .withColumn("span", F.sum("opens").over(before.rowsBetween(
                 Window.unboundedPreceding, Window.currentRow)))
             .groupBy("id", "span")
