@@ -15,6 +15,7 @@ from tablewright.llm.text_batches import LOWER
 
 BUCKETS = 1 << 18
 SIZES = (4, 5, 6)
+MIN_TEXTS = 30  # a subword of fewer training texts keeps a zero vector
 SMOOTHING = 100  # zero vectors in every average, so that a few subwords don't decide
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -62,20 +63,20 @@ class SubwordModel:
         return 1 / (1 + np.exp(-np.clip(mean + self.offset, -30, 30)))
 
 
-def train_subwords(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: int = 7,
-                   dimensions: int = 8, epochs: int = 6, rate: float = 10.0, batch: int = 64,
-                   min_texts: int = 30) -> SubwordModel:
+def train_subwords(texts: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndarray,
+                   seed: int = 7, dimensions: int = 8, epochs: int = 6, rate: float = 10.0,
+                   batch: int = 64) -> SubwordModel:
     """Fit vectors and softmax together by adaptive gradient steps.
 
-    ``texts`` has (distinct buckets, counts) per text. Buckets of fewer than ``min_texts`` texts
-    keep a zero vector, so that a label is not learnt from words that only one text has. Without
-    texts of both labels the model gives every text 0.5.
+    ``texts`` has (distinct buckets, counts, number of all subwords) per text. Buckets of fewer than
+    ``MIN_TEXTS`` texts may be left out: they keep a zero vector, so that a label is not learnt from
+    words that only one text has. Without texts of both labels the model gives every text 0.5.
     """
     if len(set(labels.tolist())) < 2:
         return SubwordModel(np.zeros(BUCKETS, np.float32), 0.0)
     random = np.random.default_rng(seed)
-    seen = np.bincount(np.concatenate([b for b, _ in texts]), minlength=BUCKETS)
-    known = np.cumsum(seen >= min_texts) * (seen >= min_texts)  # 0: no vector
+    seen = np.bincount(np.concatenate([b for b, _, _ in texts]), minlength=BUCKETS)
+    known = np.cumsum(seen >= MIN_TEXTS) * (seen >= MIN_TEXTS)  # 0: no vector
     vectors = random.normal(0, 0.1, (int(known.max()) + 1, dimensions)).astype(np.float32)
     vectors[0] = 0
     output = random.normal(0, 0.1, dimensions).astype(np.float32)
@@ -88,7 +89,7 @@ def train_subwords(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarra
             chosen = order[start:start + batch]
             sizes = [len(texts[i][0]) for i in chosen]
             ids = known[np.concatenate([texts[i][0] for i in chosen])]
-            share = np.concatenate([texts[i][1] / (texts[i][1].sum() + SMOOTHING) for i in chosen]
+            share = np.concatenate([texts[i][1] / (texts[i][2] + SMOOTHING) for i in chosen]
                                    ).astype(np.float32)
             rows = np.repeat(np.arange(len(chosen)), sizes)
             mean = np.stack([np.bincount(rows, share * vectors[ids, d], minlength=len(chosen))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.llm.labels import fold, labelled_sample
-from tablewright.llm.subwords import SubwordModel, subword_buckets, train_subwords
+from tablewright.llm.storage import stored
+from tablewright.llm.subwords import (BUCKETS, MIN_TEXTS, SubwordModel, subword_buckets,
+                                      train_subwords)
 from tablewright.llm.text_batches import text_slices
 from tablewright.sources.tables import read_table
 
@@ -23,6 +25,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Fit on at most ``max_rows`` labelled texts, chosen by a hash of their id.
 
     Rows with a null label or id are left out. Without labels of both kinds every text scores 0.5.
+    Only subwords that enough of these texts share are collected; no others get a vector.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,12 +42,39 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                      pa.array([n.astype("<i4").tobytes() for _, n in found], pa.binary())],
                     ["label", "buckets", "counts"])
 
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for buckets in batch.column("buckets"):
+                texts[np.frombuffer(buckets.as_buffer(), "<i4")] += 1
+        used = np.flatnonzero(texts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(texts[used])], ["bucket", "n"])
+
+    def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(np.frombuffer(b.as_buffer(), "<i4"), np.frombuffer(n.as_buffer(), "<i4"))
+                     for b, n in zip(batch.column("buckets"), batch.column("counts"))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label"),
+                 pa.array([b[shared[b]].tobytes() for b, _ in found], pa.binary()),
+                 pa.array([n[shared[b]].tobytes() for b, n in found], pa.binary()),
+                 pa.array([int(n.sum()) for _, n in found], pa.int64())],
+                ["label", "buckets", "counts", "total"])
+
     sample = labelled_sample(docs, labels, id_col, text_col, label_col, max_rows, per_class=True)
-    rows = (sample.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"))
-            .mapInArrow(count, "label int, buckets binary, counts binary")
-            .sort("label", "buckets").toPandas())
-    texts = [(np.frombuffer(b, "<i4"), np.frombuffer(n, "<i4"))
-             for b, n in zip(rows["buckets"], rows["counts"])]
+    subwords = stored(
+        sample.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"))
+        .mapInArrow(count, "label int, buckets binary, counts binary"), "subwords")
+    common = (subwords.select("buckets").mapInArrow(count_texts, "bucket long, n long")
+              .groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_TEXTS)
+              .toPandas())  # at most BUCKETS rows
+    shared = np.zeros(BUCKETS, bool)
+    shared[common["bucket"].to_numpy(np.int64)] = True
+    rows = (subwords.sort("label", "buckets", "counts")
+            .mapInArrow(keep_shared, "label int, buckets binary, counts binary, total long")
+            .toPandas())
+    texts = [(np.frombuffer(b, "<i4"), np.frombuffer(n, "<i4"), total)
+             for b, n, total in zip(rows["buckets"], rows["counts"], rows["total"])]
     return train_subwords(texts, rows["label"].to_numpy(float))
 
 
