@@ -224,15 +224,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = connected_components(missed.unionByName(
         found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
-    grouped = (rows.join(small_side(found.withColumnRenamed("node", "set_id")), "set_id", "left")
-               .select("id", "n_shingles",
-                       F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
-                       .alias("component")))
-    smallest = (grouped.where("component is not null").groupBy("component")
-                .agg(F.min("id").alias("smallest"), F.count(F.lit(1)).alias("size"))
-                .where("size > 1").drop("size"))
+    # Smallest ids are taken per set, then per component, so that no task gets all rows of either.
+    sets = (filled.groupBy("set_id").agg(F.min("id").alias("smallest"),
+                                         F.count(F.lit(1)).alias("size"))
+            .join(small_side(found.withColumnRenamed("node", "set_id")), "set_id", "left"))
+    linked = sets.where("component is not null")
+    smallest = stored(linked.groupBy("component").agg(F.min("smallest").alias("smallest")),
+                      "smallest-ids")
+    repeated = stored(
+        linked.drop("smallest").join(small_side(smallest), "component").select("set_id", "smallest")
+        .unionByName(sets.where("component is null and size > 1").select("set_id", "smallest")),
+        "repeated-sets")
     component_id = F.coalesce("smallest", "id")
-    return (grouped.join(smallest, "component", "left")
+    return (rows.join(small_side(repeated), "set_id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", component_id.alias("component_id"),
                     F.col("id").eqNullSafe(component_id).alias("kept")))
 
