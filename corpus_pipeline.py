@@ -1,13 +1,15 @@
 """A training corpus from raw documents: filter, deduplicate, decontaminate, tokenise.
 
 Each stage takes all documents that the stage before kept and returns those that it keeps, with
-unchanged columns; the last one adds tokens. Stage results are written as Parquet in between.
+unchanged columns; the last one adds tokens. Stage results are written as Parquet in between, and
+what a stage stored on its way is deleted then.
 Rows are told apart by a key of their own, so missing and repeated document ids do no harm.
 """
 
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from tablewright.llm.near_dedup import near_duplicates
 from tablewright.llm.piece_tokens import encode_pieces
 from tablewright.llm.quality import fit_quality, score_quality
 from tablewright.llm.removal import with_row_keys, without_ids
-from tablewright.llm.storage import free_name, stored
+from tablewright.llm.storage import free_name, stored_alone
 from tablewright.sources.tables import read_table
 
 MIN_QUALITY = 0.5
@@ -71,5 +73,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = stored_alone(spark, partial(stage, spark, docs, folder), name.replace(" ", "-"))
     return docs
