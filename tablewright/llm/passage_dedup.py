@@ -171,7 +171,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         blocks.groupBy("piece").agg(first, F.count(F.lit(1)).alias("n"),
                                      (F.min("digest") != F.max("digest")).alias("differ"))
         .where("n > 1").drop("n"), "repeated-pieces")
-    whole = _again(blocks, pieces.where("not differ"), "piece")
+    # Stored first, so that the driver never builds two tables of first places at a time.
+    whole = stored(_again(blocks, pieces.where("not differ"), "piece"), "repeated-blocks")
 
     runs = stored(
         _blocks(docs, id_col, text_col, min_words, True)
