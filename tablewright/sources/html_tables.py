@@ -1,7 +1,7 @@
 """Tables held as HTML text in a column: extract chosen ``<table>`` elements into rows.
 
 Spark has no HTML reader, so this is the one step that runs Python inside tasks: pages are parsed
-with the standard library's ``html.parser`` in ``mapInPandas``, Arrow batch by batch, on whatever
+with the standard library's ``html.parser`` in ``mapInPandas``, a few pages at a time, on whatever
 partitions the page table has. Each page is parsed once for all the table ids it asks for, and the
 output is plain positional rows (``row_no``, ``cells``) that the rest of the job handles with
 built-in array functions.
@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 # need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PIECE_CHARS = 1_000_000  # of HTML whose rows a task holds at once
+
 EXTRACT_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("table_id", T.StringType()),
@@ -118,13 +120,24 @@ def parse_tables(html: str, wanted: list[str]) -> dict[str, list[list[str]]]:
 def _extractor(keep: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = _extract_batch(pdf, keep)
-            if len(rows):  # a frame without rows has no types to convert by
-                yield rows
+            for pages in _pieces(pdf):
+                rows = _extract_pages(pages, keep)
+                if len(rows):  # a frame without rows has no types to convert by
+                    yield rows
     return run
 
 
-def _extract_batch(pdf: pd.DataFrame, keep: list[str]) -> pd.DataFrame:
+def _pieces(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Runs of pages, each ending with the page that reaches ``PIECE_CHARS``."""
+    start = chars = 0
+    for stop, html in enumerate(pdf["html"], 1):
+        chars += 0 if html is None else len(html)
+        if chars >= PIECE_CHARS or stop == len(pdf):
+            yield pdf.iloc[start:stop]
+            start, chars = stop, 0
+
+
+def _extract_pages(pdf: pd.DataFrame, keep: list[str]) -> pd.DataFrame:
     out: dict[str, list] = {k: [] for k in ["page_id", *keep, "table_id", "row_no", "cells",
                                             "error"]}
     kept_values = [pdf[k].tolist() for k in keep]

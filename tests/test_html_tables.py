@@ -1,6 +1,9 @@
 """Tables by position, nested tables and places in the standings. Pages are made up for the test."""
 
+import pandas as pd
+
 from tablewright.plans.schedules import home_advantage_by_team_job, home_edge_by_place_job
+from tablewright.sources import html_tables
 from tablewright.sources.html_tables import parse_tables
 
 PAGE = """<table><tr><th>Rk</th><th>Tm</th></tr>
@@ -18,6 +21,21 @@ def test_tables_by_position_count_nested_ones_apart():
     assert parse_tables("<p>no table</p>", ["#1"]) == {}
 
 
+def test_rows_leave_a_task_in_small_pieces():
+    table = "<table id='t'>" + "<tr><td>cell</td></tr>" * 10_000 + "</table>"
+    pages = pd.DataFrame({
+        "page_id": range(40), "team": ["A", None] * 20, "http_status": [200] * 38 + [404, None],
+        "html": [None, *[table] * 39], "wanted": [["t", "u"]] * 40})
+    pieces = list(html_tables._extractor(["team"])(iter([pages])))
+    assert max(map(len, pieces)) < 60_000
+    rows = pd.concat(pieces, ignore_index=True)
+    assert len(rows) == 37 * 10_001 + 3 * 2
+    assert rows["page_id"].is_monotonic_increasing
+    assert rows.groupby("page_id").size().tolist() == [2, *[10_001] * 37, 2, 2]
+    assert rows["error"].dropna().tolist() == [
+        "no_html", "no_html", *["no_table"] * 37, "http_404", "http_404", "http_none", "http_none"]
+
+
 def test_home_edge_by_place(spark, tmp_path, sf001):
     game = "<tr>" + "<td></td>" * 5 + "<td>{}</td>" + "<td></td><td>{}</td>" + "<td></td>" * 7 + "</tr>"
 
