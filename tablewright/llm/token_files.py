@@ -9,6 +9,7 @@ system, commits them whole, and retries them after a failure.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 from collections.abc import Iterator
@@ -26,13 +27,16 @@ from tablewright.llm.text_batches import text_ranges
 from tablewright.session import scratch_path
 from tablewright.sources.tables import read_table
 
-REMEMBERED_WORDS = 400_000  # per Python worker, at about 250 bytes each
+REMEMBERED_WORDS = 700_000  # per Python worker, at about 250 bytes each
+REMEMBERED_PARTS = 100_000  # of words, without a space before them
 BLOCK_BYTES = 1 << 20
 _WORD_START = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
-# Text on which this module's split equals the tokenizer's: Latin letters, digits and ASCII marks.
-_PLAIN = re.compile(r" ?[!-~À-ÖØ-öø-ʯ]+")
-_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-zÀ-ʯ]+| ?[0-9]+| ?[^ A-Za-zÀ-ʯ0-9]+")
+# Text on which this module's split equals the tokenizer's: Latin letters, digits, ASCII marks and
+# line breaks.
+_PLAIN = re.compile(r"(?! \n) ?[!-~À-ÖØ-öø-ʯ\n]+")
+_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-zÀ-ʯ]+| ?[0-9]+| ?[^ \nA-Za-zÀ-ʯ0-9]+"
+                    r"|\n+(?!\S)|\n+")
 BLOCK_SCHEMA = ("part int, block int, first long, doc_ids array<long>, n_tokens array<long>, "
                 "payload binary, checkpoints array<long>")
 
@@ -42,33 +46,37 @@ class WordTokens(dict):
 
     The tokenizer's split pattern never joins a single space and the word after it to what stands
     before, so a text may be cut at those spaces and frequent words encoded once. A new word of
-    Latin letters, digits and marks is split here and merged by the tokenizer's model; all else
-    goes through the whole tokenizer.
+    Latin letters, digits, marks and line breaks is split here and merged by the tokenizer's model;
+    all else goes through the whole tokenizer.
     """
 
     def __init__(self, tokenizer: str) -> None:
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self._parts: dict[str, bytes] = {}
         # The model's vocabulary writes every byte as a printable character.
-        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in visible]
-        self._letters = {b: 256 + i for i, b in enumerate(others)}
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = iter(range(256, 512))
+        self._letters = "".join([chr(b if b in visible else next(others)) for b in range(256)])
 
     def _part(self, part: str) -> bytes:
-        packed = self._parts.get(part)
+        # A part after a space is a word by itself.
+        known, key, limit = ((self, part[1:], REMEMBERED_WORDS) if part[0] == " " else
+                             (self._parts, part, REMEMBERED_PARTS))
+        packed = known.get(key)
         if packed is None:
-            written = part.encode().decode("latin-1").translate(self._letters)
+            written = codecs.charmap_decode(part.encode(), "strict", self._letters)[0]
             packed = np.array([t.id for t in self._tokenizer.model.tokenize(written)],
                               "<i4").tobytes()
-            if len(self._parts) < REMEMBERED_WORDS and len(part) < 40:
-                self._parts[part] = packed
+            if len(known) < limit and len(key) < 40:
+                known[key] = packed
         return packed
 
     def piece(self, text: str) -> bytes:
         """Packed ids of a piece of text that was cut at such spaces."""
-        if _PLAIN.fullmatch(text) and not any(s in text for s in self._special):
+        if _PLAIN.fullmatch(text) and not self._special.search(text):
             return b"".join([self._part(p) for p in _PARTS.findall(text)])
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<i4").tobytes()

@@ -20,7 +20,7 @@ from tablewright.llm.passage_dedup import repeated_passages, without_passages
 from tablewright.llm.piece_tokens import encode_pieces
 from tablewright.llm.quality import fit_quality, score_quality
 from tablewright.llm.sharding import assign_shards
-from tablewright.llm.token_files import read_token_files, write_token_files
+from tablewright.llm.token_files import WordTokens, read_token_files, write_token_files
 from tablewright.llm.toxicity import fit_toxicity, score_toxicity
 from tablewright.llm.url_filter import judge_pages
 
@@ -211,6 +211,16 @@ def test_token_files_give_back_the_library_ids(spark, docs, no_docs, rows, tmp_p
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_words_with_marks_and_line_breaks_are_encoded_by_known_words():
+    source = vocabulary_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(source)
+    words = WordTokens(library.to_str())
+    for text in ("an egg.\nAnd another,\n\n", " \nand\n\negg's \n é\n.", "\n\n x\n<|endoftext|>"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode(text), "<i4").tolist() == ids
+    assert {"egg", "another"} <= set(words)
+
+
 @pytest.mark.parametrize("label, fit, score, least", [
     ("quality", fit_quality, score_quality, 0.95), ("toxic", fit_toxicity, score_toxicity, 0.85)])
 def test_classifiers_on_held_out_labels(spark, data_root, docs, label, fit, score, least):
