@@ -38,12 +38,13 @@ SKETCH_WORDS = 8  # 512 bits
 # mean at a similarity of 0.8.
 SKETCH_SLACK = 92
 SKETCH_LEAST = 50  # shingles; one of a smaller set fills many bins, so more bits may differ
+SLICE_BYTES = 500_000  # of text hashed at once; temporary arrays take some 60 times as much
 PARITY_WORDS = 32  # 2048 bits, nearly exact for texts of up to some thousand words
 
 
 def _row_sets(batch: pa.RecordBatch, text: str, shingle: int, hasher: WordHasher):
     """(first row, rows in slice, row of each element, sorted distinct hashes) per text slice."""
-    for start, data, offsets in text_slices(batch, text):
+    for start, data, offsets in text_slices(batch, text, SLICE_BYTES):
         lowered = LOWER[data]
         starts, ends, first = word_bounds(~WHITESPACE[lowered], offsets)
         rows, hashes = shingle_hashes(hasher.ranges(lowered, starts, ends), first, shingle)

@@ -7,12 +7,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tablewright.llm import near_dedup
 from tablewright.llm.decontamination import benchmark_overlaps, hit_words
 from tablewright.llm.exact_dedup import exact_duplicates
 from tablewright.llm.near_dedup import near_duplicates
@@ -20,6 +22,7 @@ from tablewright.llm.passage_dedup import repeated_passages, without_passages
 from tablewright.llm.piece_tokens import encode_pieces
 from tablewright.llm.quality import fit_quality, score_quality
 from tablewright.llm.sharding import assign_shards
+from tablewright.llm.text_batches import WordHasher
 from tablewright.llm.token_files import WordTokens, read_token_files, write_token_files
 from tablewright.llm.toxicity import fit_toxicity, score_toxicity
 from tablewright.llm.url_filter import judge_pages
@@ -97,6 +100,12 @@ def test_near_duplicates(docs, no_docs, rows, percent):
         assert near_duplicates(no_docs).count() == 0
 
 
+def test_sets_of_long_texts_are_made_in_small_slices():
+    batch = pa.RecordBatch.from_pydict({"text": ["word " * 60_000] * 4})
+    sizes = [n for _, n, *_ in near_dedup._row_sets(batch, "text", 5, WordHasher())]
+    assert sizes == [1] * 4
+
+
 def test_near_duplicates_of_a_few_words(spark):
     texts = [" ".join(f"{i}w{k}" for k in range(n)) for i in range(600) for n in (9, 8)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
