@@ -2,9 +2,9 @@
 
 Files land in an incoming folder as CSV with a header line and twelve columns in a fixed order
 (``FEED_SCHEMA``). A file-source stream picks up what has arrived. Spark orders files by their time of
-change, but ids follow file names; so each micro-batch is first landed as Parquet, and a manifest then
-admits its files in name order, in loads of bounded size. Each load is normalised with the store rules
-of :mod:`tablewright.plans.retail` against what earlier loads stored:
+change, but ids follow file names; so each micro-batch is first checked and landed as Parquet, and a
+manifest then admits its files in name order, in loads of bounded size. Each load is normalised with the
+store rules of :mod:`tablewright.plans.retail` against what earlier loads stored:
 
 * rows are validated against the three master tables and rejected rows are quarantined with file,
   line and reason;
@@ -26,14 +26,19 @@ same committed state and overwrites its partial output. Files are archived by th
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.operators.joins import small_side
 from tablewright.operators.ordering import number_rows
 from tablewright.plans.retail import CUSTOMER_KEY, INVOICE_KEY, validate_feed
+from tablewright.session import checkpoint_dir
 
 FEED_SCHEMA = T.StructType([
     T.StructField("date", T.TimestampNTZType()),
@@ -155,24 +160,47 @@ def _source_file(path: Column) -> Column:
                       F.regexp_extract(path, "([^/]+)$", 1))
 
 
-def _with_line_numbers(batch: DataFrame) -> DataFrame:
-    """Line numbers from file name, split start and position inside the split.
+def file_columns() -> list[Column | str]:
+    """The feed's columns, and the file and file split that a row is read from."""
+    path = F.col("_metadata.file_path")
+    return [*FEED_SCHEMA.names, _source_file(path).alias("source_file"), path.alias("_path"),
+            F.col("_metadata.file_block_start").alias("_split")]
+
+
+def _check(rows: DataFrame, states: DataFrame, zips: DataFrame, products: DataFrame) -> DataFrame:
+    """Feed rows with ``reason`` (null when accepted), ``invoice_ts`` and ``month_id``."""
+    return validate_feed(rows, states, zips, products).withColumn(
+        "month_id", F.year("invoice_ts") * 100 + F.month("invoice_ts"))
+
 
-    Positions are numbered within each file split (bounded by the split size); each split's offset
-    within its file comes from the row counts of the file's earlier splits.
+def land_rows(batch: DataFrame, store: str, states: DataFrame, zips: DataFrame,
+              products: DataFrame) -> DataFrame:
+    """Check a micro-batch and store it as it is read; returns it with ``line_no`` and ``arrival``.
+
+    ``batch`` has the columns of :func:`file_columns`. ``arrival`` numbers all rows by file name and
+    line. A task reads each of its file splits in one go, so a row's place in its split is the distance
+    from the split's first row. What comes before a split is added up over the splits, which are few; the
+    rows themselves are neither shuffled nor sorted.
     """
+    spark = batch.sparkSession
     tagged = batch.withColumn("_pos", F.monotonically_increasing_id())
-    in_split = Window.partitionBy("source_file", "_split").orderBy("_pos")
-    numbered = tagged.withColumn("_n", F.row_number().over(in_split))
-    sizes = numbered.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_rows").over(
-            Window.partitionBy("source_file").orderBy("_split")
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = numbered.join(offsets.drop("_rows"), ["source_file", "_split"])
+    _check(tagged, states, zips, products).drop("date", "total").write.mode("overwrite").parquet(
+        f"{store}/_landed")
+    landed = spark.read.parquet(f"{store}/_landed")
+    in_file = Window.partitionBy("source_file").orderBy("_split", "_first")
+    in_all = Window.orderBy("source_file", "_split", "_first")
+    splits = landed.groupBy("source_file", "_path", "_split").agg(
+        F.min("_pos").alias("_first"), (F.max("_pos") - F.min("_pos") + 1).alias("_rows"))
+    splits.select("_path", "_split", "_first", *[
+        (F.sum("_rows").over(window) - F.col("_rows")).alias(name)
+        for name, window in (("_before_in_file", in_file), ("_before", in_all))
+    ]).write.mode("overwrite").parquet(f"{store}/_splits")
+    place = F.col("_pos") - F.col("_first")
     # The header is line 1, so the first data row is line 2.
-    return out.withColumn("line_no", F.col("_offset") + F.col("_n") + 1).drop(
-        "_pos", "_n", "_offset", "_split")
+    placed = landed.join(F.broadcast(spark.read.parquet(f"{store}/_splits")), ["_path", "_split"])
+    return placed.withColumns({
+        "line_no": F.col("_before_in_file") + place + 2, "arrival": F.col("_before") + place}).drop(
+        "_path", "_split", "_pos", "_first", "_before_in_file", "_before")
 
 
 def _customer_place() -> tuple[Column, Column]:
@@ -205,50 +233,62 @@ def in_months_of(table: DataFrame, rows: DataFrame) -> DataFrame:
 def normalize_batch(rows: DataFrame, batch_id: int, store: str, states: DataFrame,
                     zips: DataFrame, products: DataFrame) -> None:
     """Normalise one load of feed rows, with file and line, into the store (see the module notes)."""
-    spark = rows.sparkSession
+    checkpoint_dir(rows.sparkSession)
+    files = rows.select("source_file").distinct().withColumn(
+        "_file", F.row_number().over(Window.orderBy("source_file")))
+    placed = rows.join(F.broadcast(files), "source_file").withColumn(
+        "arrival", F.shiftleft(F.col("_file").cast("long"), 40) + F.col("line_no"))
+    checked = _check(placed, states, zips, products).checkpoint(eager=True)
+    normalize_checked(checked, batch_id, store, states)
+
+
+def normalize_checked(checked: DataFrame, batch_id: int, store: str, states: DataFrame) -> None:
+    """Normalise one load of checked rows into the store.
+
+    First rows are found by ``arrival``, a single number, so that Spark can aggregate by hashing.
+    """
+    spark = checked.sparkSession
+    checkpoint_dir(spark)
     last = min(last_committed(spark, store), batch_id - 1)
     ids = {"customers": 0, "invoices": 0} if last < 0 else spark.read.schema(COMMIT_SCHEMA).parquet(
         f"{store}/_commits").where(F.col("batch_id") == last).first()
-    checked = validate_feed(rows, states, zips, products).withColumn(
-        "month_id", F.year("invoice_ts") * 100 + F.month("invoice_ts")).checkpoint(eager=True)
     accepted = checked.where(F.col("reason").isNull())
-    arrival = F.struct("source_file", "line_no")
-
-    def firsts(key: list[str]) -> DataFrame:
-        return accepted.groupBy(*key).agg(F.min(arrival).alias("_f")).select(
-            *key, F.col("_f.source_file").alias("first_file"),
-            F.col("_f.line_no").alias("first_line"))
+    invoices = accepted.groupBy(*INVOICE_KEY, "month_id").agg(
+        F.min("arrival").alias("arrival")).checkpoint(eager=True)
+    customers = invoices.groupBy(*CUSTOMER_KEY).agg(F.min("arrival").alias("arrival"))
 
     def with_new_ids(seen: DataFrame, known: DataFrame, key: list[str], name: str, start: int
                      ) -> DataFrame:
         fresh = seen.join(known.select(*key), key, "left_anti")
-        return number_rows(fresh, ["first_file", "first_line"], name, start=start + 1)
+        return number_rows(fresh, ["arrival"], name, start=start + 1)
 
-    customers = firsts(CUSTOMER_KEY)
     old_customers = known_customers(stored(spark, store, "customer", last),
                                     stored(spark, store, "customer_bits", last), customers)
     new_customers = with_new_ids(customers, old_customers, CUSTOMER_KEY, "cust_id",
                                  ids["customers"])
     all_customers = old_customers.select("cust_id", *CUSTOMER_KEY).unionByName(
         new_customers.select("cust_id", *CUSTOMER_KEY))
-    old_invoices = in_months_of(stored(spark, store, "invoice", last), accepted)
-    new_invoices = with_new_ids(firsts(INVOICE_KEY), old_invoices, INVOICE_KEY, "invoice_id",
-                                ids["invoices"])
+    old_invoices = in_months_of(stored(spark, store, "invoice", last), invoices).join(
+        invoices.select(*INVOICE_KEY), INVOICE_KEY, "left_semi")
+    new_invoices = with_new_ids(invoices, old_invoices, INVOICE_KEY, "invoice_id", ids["invoices"])
     highest = [table.agg(F.coalesce(F.max(name), F.lit(before))).first()[0] for table, name, before in (
         (new_customers, "cust_id", ids["customers"]), (new_invoices, "invoice_id", ids["invoices"]))]
-    new_invoices = new_invoices.join(all_customers, CUSTOMER_KEY)
-    all_invoices = old_invoices.select("invoice_id", *INVOICE_KEY).unionByName(
-        new_invoices.select("invoice_id", *INVOICE_KEY))
-
-    first_lines = accepted.groupBy(*INVOICE_KEY, "month_id", "prod_id").agg(
-        F.min_by("qty", arrival).alias("qty"))
-    details = (first_lines.join(all_invoices, INVOICE_KEY)
+    columns = ["month_id", "invoice_id", *INVOICE_KEY]
+    all_invoices = old_invoices.select(*columns).unionByName(new_invoices.select(*columns))
+
+    first_lines = accepted.groupBy(*INVOICE_KEY, "prod_id").agg(F.min_by("qty", "arrival").alias("qty"))
+    # Only invoices that were stored before can have stored lines, which are few unless files come again.
+    old_details = in_months_of(stored(spark, store, "invoice_detail", last), invoices).join(
+        old_invoices.select("invoice_id"), "invoice_id", "left_semi").select("invoice_id", "prod_id")
+    # A load's invoices are few enough to hash, which saves sorting both sides by their long keys.
+    details = (first_lines.join(all_invoices.hint("shuffle_hash"), INVOICE_KEY)
                .select("month_id", "invoice_id", "prod_id", "qty")
-               .join(in_months_of(stored(spark, store, "invoice_detail", last), accepted),
-                     ["month_id", "invoice_id", "prod_id"], "left_anti"))
+               .join(small_side(old_details), ["invoice_id", "prod_id"], "left_anti"))
 
     def first_values(key: str, values: list[str], table: str) -> DataFrame:
-        best = accepted.groupBy(key).agg(F.min_by(F.struct(*values), arrival).alias("_v"))
+        # Equal values are merged first, which leaves few rows to compare.
+        best = accepted.groupBy(key, *values).agg(F.min("arrival").alias("_first")).groupBy(key).agg(
+            F.min_by(F.struct(*values), "_first").alias("_v"))
         best = best.select(key, *[F.col(f"_v.{v}").alias(v) for v in values])
         return best.join(stored(spark, store, table, last), key, "left_anti")
 
@@ -257,25 +297,28 @@ def normalize_batch(rows: DataFrame, batch_id: int, store: str, states: DataFram
         stored(spark, store, "state", last), "state_id", "left_anti")
 
     bucket, place = _customer_place()
-    outputs = {
+    outputs = {  # the largest first
+        "invoice_detail": details,
         "state": new_states,
         "zip": first_values("zip", ["city", "state_id"], "zip"),
         "product": first_values("prod_id", ["prod_desc", "unit_price"], "product"),
         "customer": new_customers.select("cust_id", *CUSTOMER_KEY, bucket.alias("bucket")),
         "customer_bits": new_customers.groupBy(bucket.alias("bucket")).agg(
             F.bitmap_construct_agg(place).alias("bits")),
-        "invoice": new_invoices.select(
+        "invoice": new_invoices.join(all_customers, CUSTOMER_KEY).select(
             "invoice_id", "cust_id", *INVOICE_KEY, F.year("invoice_ts").alias("year"),
             F.month("invoice_ts").alias("month"), F.dayofmonth("invoice_ts").alias("day"),
-            F.date_format("invoice_ts", "HH:mm:ss").alias("time"),
-            (F.year("invoice_ts") * 100 + F.month("invoice_ts")).alias("month_id")),
-        "invoice_detail": details,
+            F.date_format("invoice_ts", "HH:mm:ss").alias("time"), "month_id"),
         "rejected": checked.where(F.col("reason").isNotNull()).select(
             "source_file", "line_no", "reason"),
     }
-    for table, df in outputs.items():
+
+    def write(table: str) -> None:
         # The load's number lives in the folder name only; readers see it as a partition column.
-        _write(table, df, f"{store}/{table}/batch_id={batch_id}")
+        _write(table, outputs[table], f"{store}/{table}/batch_id={batch_id}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:  # most tables are small and leave cores idle
+        list(pool.map(inheritable_thread_target(spark)(write), outputs))
     spark.createDataFrame([(batch_id, *highest)], COMMIT_SCHEMA).write.mode("overwrite").parquet(
         f"{store}/_commits/batch_id={batch_id}")
 
@@ -317,18 +360,15 @@ def start_feed_ingest(spark: SparkSession, incoming: str, store: str, checkpoint
     """
     reader = spark.readStream.schema(FEED_SCHEMA).options(**CSV_OPTIONS).option(
         "cleanSource", "archive").option("sourceArchiveDir", archive)
-    source = reader.csv(incoming).select(
-        *FEED_SCHEMA.names, _source_file(F.col("_metadata.file_path")).alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_split"))
+    source = reader.csv(incoming).select(*file_columns())
 
     def run(batch: DataFrame, stream_batch: int) -> None:
-        _with_line_numbers(batch).write.mode("overwrite").parquet(f"{store}/_landed")
-        landed = spark.read.parquet(f"{store}/_landed")
+        landed = land_rows(batch, store, states, zips, products)
         done = last_committed(spark, store)
         for number, first, last in admitted_loads(spark, store, stream_batch, landed, load_rows):
             if number > done:
                 rows = landed.where(F.col("source_file").between(first, last))
-                normalize_batch(rows, number, store, states, zips, products)
+                normalize_checked(rows, number, store, states)
 
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -109,3 +109,25 @@ def test_files_are_admitted_in_name_order_in_bounded_loads(spark, tmp_path):
     # The same micro-batch again has the same loads, whatever is committed or asked for by then.
     assert ingest.admitted_loads(spark, store, 0, landed, load_rows=1) == loads
     assert ingest.admitted_loads(spark, store, 1, landed.limit(0), load_rows=4) == []
+
+
+def test_landed_rows_get_their_lines_without_a_shuffle(spark, tables, tmp_path):
+    rows = tables[0].select(*ingest.FEED_SCHEMA.names).limit(300).coalesce(1)
+    for file in ("b", "a"):  # several splits each
+        rows.write.options(**ingest.CSV_OPTIONS).option("quoteAll", "true").csv(
+            str(tmp_path / "incoming" / f"source_file={file}"))
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        batch = spark.read.schema(ingest.FEED_SCHEMA).options(**ingest.CSV_OPTIONS).csv(
+            str(tmp_path / "incoming")).select(*ingest.file_columns())
+        assert batch.select("_path", "_split").distinct().count() > 4
+        landed = ingest.land_rows(batch, str(tmp_path / "store"), *tables[1:])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    assert "hashpartitioning" not in landed._jdf.queryExecution().executedPlan().toString()
+    got = landed.orderBy("arrival").select("source_file", "line_no", "arrival", "prod_id", "qty").collect()
+    want = [(r.prod_id, r.qty) for r in rows.collect()]
+    assert [(r.source_file, r.line_no) for r in got] == [(f, n) for f in "ab" for n in range(2, 302)]
+    assert [r.arrival for r in got] == list(range(600))
+    assert [(r.prod_id, r.qty) for r in got] == want + want
